@@ -99,3 +99,149 @@ def range_assignment(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "group_members"), _t(spark, folder, "offset_commits"), _t(spark, folder, "topics"),
         _t(spark, folder, "topic_records"),
     )
+
+
+# Reference SQL (DuckDB, one view per table) stating what each group report returns.
+
+_LATEST_CTE = """
+latest AS (
+    SELECT group_id, topic, partition, committed_offset, committed_at, member_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                     ORDER BY committed_at DESC, committed_offset DESC, member_id DESC NULLS LAST) AS rn
+        FROM (SELECT DISTINCT * FROM offset_commits)) WHERE rn = 1)
+"""
+
+_LAG_CTE = _LATEST_CTE + """,
+parts AS (
+    SELECT topic, unnest(range(partitions))::INT AS partition FROM topics
+    UNION ALL
+    SELECT DISTINCT topic, partition FROM topic_records WHERE topic NOT IN (SELECT topic FROM topics)),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_records GROUP BY topic, partition),
+keys AS (SELECT DISTINCT c.group_id, c.topic, p.partition FROM offset_commits c JOIN parts p ON c.topic = p.topic),
+lag AS (
+    SELECT k.group_id, k.topic, k.partition, l.committed_offset, coalesce(e.end_offset, 0)::BIGINT AS end_offset,
+           coalesce(e.end_offset, 0) - l.committed_offset AS lag
+    FROM keys k LEFT JOIN latest l USING (group_id, topic, partition) LEFT JOIN ends e USING (topic, partition))
+"""
+
+GROUP_LAG_SQL = "WITH " + _LAG_CTE + "SELECT * FROM lag"
+
+GROUP_LAG_TOTALS_SQL = "WITH " + _LAG_CTE + """
+SELECT group_id, topic, count(*)::BIGINT AS partitions, count(committed_offset)::BIGINT AS committed,
+       coalesce(sum(lag), 0)::BIGINT AS total_lag, max(lag) AS max_lag
+FROM lag GROUP BY group_id, topic
+"""
+
+LATEST_COMMITS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_commits),
+r AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                   ORDER BY committed_at DESC, committed_offset DESC, member_id DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY group_id, topic, partition) AS commits FROM d)
+SELECT group_id, topic, partition, committed_offset, committed_at, member_id, commits::BIGINT AS commits FROM r WHERE rn = 1
+"""
+
+RESUME_GROUP_SQL = "WITH " + _LATEST_CTE + """
+SELECT DISTINCT r.topic, r.partition, r."offset", r.key, r.value, r."timestamp"
+FROM topic_records r LEFT JOIN latest l
+  ON l.group_id = 'orders-consumers' AND l.topic = r.topic AND l.partition = r.partition
+WHERE r.topic = 'orders.placed' AND (l.committed_offset IS NULL OR r."offset" >= l.committed_offset)
+"""
+
+ADVANCE_GROUP_OFFSETS_SQL = "WITH " + _LATEST_CTE + """,
+mine AS (SELECT partition, committed_offset FROM latest WHERE group_id = 'orders-consumers' AND topic = 'orders.placed'),
+returned AS (
+    SELECT r.partition, max(r."offset") + 1 AS next_offset
+    FROM topic_records r LEFT JOIN mine m ON m.partition = r.partition
+    WHERE r.topic = 'orders.placed' AND (m.committed_offset IS NULL OR r."offset" >= m.committed_offset)
+    GROUP BY r.partition),
+parts AS (SELECT partition FROM mine UNION SELECT DISTINCT partition FROM topic_records WHERE topic = 'orders.placed')
+SELECT 'orders-consumers' AS group_id, 'orders.placed' AS topic, p.partition,
+       coalesce(x.next_offset, m.committed_offset) AS committed_offset
+FROM parts p LEFT JOIN mine m USING (partition) LEFT JOIN returned x USING (partition)
+"""
+
+COMMIT_ANOMALIES_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, partition, committed_at, committed_offset FROM offset_commits),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                            ORDER BY committed_at, committed_offset) AS prev FROM d),
+listed AS (SELECT topic, unnest(range(partitions))::INT AS partition FROM topics),
+stats AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_records GROUP BY topic, partition),
+ends AS (
+    SELECT coalesce(a.topic, s.topic) AS topic, coalesce(a.partition, s.partition) AS partition,
+           coalesce(s.end_offset, 0) AS end_offset
+    FROM listed a FULL JOIN stats s ON a.topic = s.topic AND a.partition = s.partition)
+SELECT group_id, topic, partition, committed_at, 'rewind' AS kind, committed_offset, prev AS previous_offset
+FROM l WHERE committed_offset < prev
+UNION ALL
+SELECT d.group_id, d.topic, d.partition, d.committed_at, 'beyond_end', d.committed_offset, NULL::BIGINT
+FROM d JOIN ends e ON d.topic = e.topic AND d.partition = e.partition WHERE d.committed_offset > e.end_offset
+"""
+
+REBALANCE_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, partition, committed_at, committed_offset, member_id
+           FROM offset_commits WHERE member_id IS NOT NULL),
+l AS (SELECT *, lag(member_id) OVER (PARTITION BY group_id, topic, partition
+                                     ORDER BY committed_at, committed_offset, member_id) AS prev FROM d)
+SELECT group_id, topic, partition, committed_at AS "at", prev AS from_member, member_id AS to_member
+FROM l WHERE prev IS NOT NULL AND prev <> member_id
+"""
+
+MEMBER_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_commits WHERE member_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(committed_at) OVER w IS NULL
+                       OR epoch_us(committed_at) - epoch_us(lag(committed_at) OVER w) >= 900000000 THEN 1 ELSE 0 END AS new
+      FROM d WINDOW w AS (PARTITION BY group_id, member_id ORDER BY committed_at)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY group_id, member_id ORDER BY committed_at
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM g)
+SELECT group_id, member_id, min(committed_at) AS session_start, max(committed_at) AS session_end,
+       count(*)::BIGINT AS commits, count(DISTINCT (topic, partition))::BIGINT AS partitions
+FROM s GROUP BY group_id, member_id, session
+"""
+
+GROUP_MEMBERS_REPORT_SQL = "WITH " + _LATEST_CTE + """,
+owned AS (
+    SELECT group_id, member_id, count(*) AS n,
+           list(topic || ':' || partition::VARCHAR ORDER BY topic, partition) AS parts
+    FROM latest WHERE member_id IS NOT NULL GROUP BY group_id, member_id),
+everyone AS (
+    SELECT group_id, member_id FROM group_members
+    UNION SELECT group_id, member_id FROM latest WHERE member_id IS NOT NULL)
+SELECT e.group_id, e.member_id, coalesce(o.n, 0)::BIGINT AS n_partitions, coalesce(o.parts, []::VARCHAR[]) AS partitions
+FROM everyone e LEFT JOIN owned o USING (group_id, member_id)
+"""
+
+RANGE_ASSIGNMENT_SQL = """
+WITH parts AS (
+    SELECT topic, unnest(range(partitions))::INT AS partition FROM topics
+    UNION ALL
+    SELECT DISTINCT topic, partition FROM topic_records WHERE topic NOT IN (SELECT topic FROM topics)),
+gt AS (SELECT DISTINCT group_id, topic FROM offset_commits),
+mem AS (
+    SELECT group_id, member_id, row_number() OVER (PARTITION BY group_id ORDER BY member_id) - 1 AS i,
+           count(*) OVER (PARTITION BY group_id) AS m
+    FROM (SELECT DISTINCT group_id, member_id FROM group_members WHERE group_id IN (SELECT group_id FROM gt))),
+n AS (SELECT topic, count(*) AS n FROM parts GROUP BY topic),
+grid AS (
+    SELECT g.group_id, g.topic, p.partition, n.n, mm.m
+    FROM gt g JOIN parts p ON g.topic = p.topic JOIN n ON n.topic = g.topic
+    JOIN (SELECT DISTINCT group_id, m FROM mem) mm ON mm.group_id = g.group_id),
+idx AS (
+    SELECT *, n // m AS q, n % m AS r FROM grid)
+SELECT x.group_id, x.topic, x.partition, mem.member_id
+FROM idx x JOIN mem ON mem.group_id = x.group_id AND mem.i =
+    CASE WHEN x.partition < x.r * (x.q + 1) THEN x.partition // (x.q + 1)
+         ELSE x.r + (x.partition - x.r * (x.q + 1)) // x.q END
+"""
+
+REFERENCE_SQL = {
+    "group_lag": GROUP_LAG_SQL,
+    "group_lag_totals": GROUP_LAG_TOTALS_SQL,
+    "latest_commits": LATEST_COMMITS_SQL,
+    "resume_group": RESUME_GROUP_SQL,
+    "advance_group_offsets": ADVANCE_GROUP_OFFSETS_SQL,
+    "commit_anomalies": COMMIT_ANOMALIES_SQL,
+    "rebalance_events": REBALANCE_EVENTS_SQL,
+    "member_sessions": MEMBER_SESSIONS_SQL,
+    "group_members_report": GROUP_MEMBERS_REPORT_SQL,
+    "range_assignment": RANGE_ASSIGNMENT_SQL,
+}

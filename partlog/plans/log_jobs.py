@@ -42,3 +42,30 @@ def reconcile_logs_vs_topic(spark: SparkSession, folder: str, topic: str = topic
     ).select("partition", "offset", "id")
     parts = O.listed_partitions(read_table(spark, folder, "topics").where(F.col("topic") == topic)).select("partition")
     return logs.reconcile_logs(receipts, parse_receipt_log_lines(spark, folder), parts)
+
+
+# Reference SQL (DuckDB, one view per table) stating what the log reports return.
+
+SEARCH_CONSUMER_LOGS_SQL = """
+SELECT pod, logged_at, line FROM consumer_logs WHERE contains(line, 'message received')
+"""
+
+TAIL_CONSUMER_LOGS_SQL = """
+SELECT pod, rank::INT AS rank, logged_at, line FROM (
+    SELECT *, row_number() OVER (PARTITION BY pod ORDER BY logged_at DESC, line DESC) AS rank
+    FROM consumer_logs WHERE logged_at IS NOT NULL) WHERE rank <= 50
+"""
+
+LOG_LEVEL_COUNTS_SQL = """
+SELECT pod, to_timestamp((epoch_us(logged_at) // 3600000000) * 3600) AS hour,
+       regexp_extract(line, '^[^\\t]*\\t([^\\t]+)\\t', 1) AS level, count(*)::BIGINT AS lines
+FROM consumer_logs
+WHERE logged_at IS NOT NULL AND regexp_extract(line, '^[^\\t]*\\t([^\\t]+)\\t', 1) <> ''
+GROUP BY ALL
+"""
+
+REFERENCE_SQL = {
+    "search_consumer_logs": SEARCH_CONSUMER_LOGS_SQL,
+    "tail_consumer_logs": TAIL_CONSUMER_LOGS_SQL,
+    "log_level_counts": LOG_LEVEL_COUNTS_SQL,
+}

@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-TOPICS = StructType.fromDDL(
-    "topic string, partitions int, replication_factor int, cleanup_policy string, "
-    "retention_ms bigint, created_at timestamp"
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
 )
-GROUP_MEMBERS = StructType.fromDDL(
-    "group_id string, member_id string, client_id string, host string, joined_at timestamp"
+
+S, I, L, B, T, D = StringType(), IntegerType(), LongType(), BinaryType(), TimestampType(), DoubleType()
+
+
+def schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+TOPICS = schema(
+    ("topic", S), ("partitions", I), ("replication_factor", I), ("cleanup_policy", S), ("retention_ms", L),
+    ("created_at", T),
 )
-PRODUCE_REQUESTS = StructType.fromDDL(
-    "request_id bigint, received_at timestamp, remote_addr string, content_type string, body string"
+GROUP_MEMBERS = schema(("group_id", S), ("member_id", S), ("client_id", S), ("host", S), ("joined_at", T))
+PRODUCE_REQUESTS = schema(
+    ("request_id", L), ("received_at", T), ("remote_addr", S), ("content_type", S), ("body", S)
 )
-DELIVERY_OUTCOMES = StructType.fromDDL(
-    "run_id bigint, seq_number bigint, message_id string, topic string, error string, "
-    "started_at timestamp, finished_at timestamp"
+DELIVERY_OUTCOMES = schema(
+    ("run_id", L), ("seq_number", L), ("message_id", S), ("topic", S), ("error", S), ("started_at", T),
+    ("finished_at", T),
 )
-TOPIC_RECORDS = StructType.fromDDL(
-    "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
-    "received_at timestamp"
+TOPIC_RECORDS = schema(
+    ("topic", S), ("partition", I), ("offset", L), ("key", B), ("value", B), ("timestamp", T), ("received_at", T)
 )
-CONSUMER_LOGS = StructType.fromDDL("pod string, logged_at timestamp, line string")
-OFFSET_COMMITS = StructType.fromDDL(
-    "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, "
-    "member_id string, metadata string"
+CONSUMER_LOGS = schema(("pod", S), ("logged_at", T), ("line", S))
+OFFSET_COMMITS = schema(
+    ("group_id", S), ("topic", S), ("partition", I), ("committed_offset", L), ("committed_at", T),
+    ("member_id", S), ("metadata", S),
 )
-EVENTS = StructType.fromDDL(
-    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+EVENTS = schema(
+    ("event_id", L), ("ts", TimestampNTZType()), ("user_id", L), ("event_type", S), ("value", D), ("props", S)
 )
 
 SCHEMAS: dict[str, StructType] = {
@@ -43,10 +58,8 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 # Outputs.
-RECORD = StructType.fromDDL(
-    "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
-)
-RECEIPT = StructType.fromDDL(
-    "topic string, id string, seq_number bigint, partition int, offset bigint, latency_us bigint"
+RECORD = schema(("topic", S), ("partition", I), ("offset", L), ("key", B), ("value", B), ("timestamp", T))
+RECEIPT = schema(
+    ("topic", S), ("id", S), ("seq_number", L), ("partition", I), ("offset", L), ("latency_us", L)
 )
-REJECT = StructType.fromDDL("topic string, partition int, offset bigint, value binary, reason string")
+REJECT = schema(("topic", S), ("partition", I), ("offset", L), ("value", B), ("reason", S))
