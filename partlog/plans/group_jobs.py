@@ -233,7 +233,54 @@ FROM idx x JOIN mem ON mem.group_id = x.group_id AND mem.i =
          ELSE x.r + (x.partition - x.r * (x.q + 1)) // x.q END
 """
 
+STALLED_PARTITIONS_SQL = "WITH " + _LAG_CTE + """,
+d AS (SELECT DISTINCT group_id, topic, partition, committed_at, committed_offset FROM offset_commits),
+cur AS (SELECT group_id, topic, partition, arg_max(committed_offset, (committed_at, committed_offset)) AS cur_offset
+        FROM d GROUP BY ALL),
+other AS (SELECT d.group_id, d.topic, d.partition, max((d.committed_at, d.committed_offset)) AS last_other
+          FROM d JOIN cur USING (group_id, topic, partition) WHERE d.committed_offset <> cur.cur_offset GROUP BY ALL),
+since AS (SELECT d.group_id, d.topic, d.partition, min(d.committed_at) AS since
+          FROM d LEFT JOIN other o USING (group_id, topic, partition)
+          WHERE o.last_other IS NULL OR (d.committed_at, d.committed_offset) > o.last_other GROUP BY ALL)
+SELECT l.group_id, l.topic, l.partition, l.committed_offset, l.lag, s.since
+FROM lag l JOIN since s USING (group_id, topic, partition)
+WHERE l.committed_offset IS NOT NULL AND l.lag > 0
+  AND epoch_us((SELECT max(committed_at) FROM offset_commits)) - epoch_us(s.since) >= 3600000000
+"""
+
+LAG_HISTORY_HOURLY_SQL = """
+WITH keys AS (SELECT DISTINCT group_id, topic, partition FROM offset_commits),
+hours AS (SELECT TIMESTAMPTZ '2026-03-02 01:00:00+00' + INTERVAL (h) HOUR AS hour_end FROM range(168) t(h)),
+grid AS (SELECT * FROM keys, hours)
+SELECT *, end_offset - committed_offset AS lag FROM (
+    SELECT g.group_id, g.topic, g.partition, g.hour_end,
+           coalesce((SELECT max(r."offset") + 1 FROM topic_records r
+                     WHERE r.topic = g.topic AND r.partition = g.partition AND r."timestamp" <= g.hour_end), 0)::BIGINT
+               AS end_offset,
+           (SELECT arg_max(c.committed_offset, (c.committed_at, c.committed_offset)) FROM offset_commits c
+            WHERE c.group_id = g.group_id AND c.topic = g.topic AND c.partition = g.partition
+              AND c.committed_at <= g.hour_end) AS committed_offset
+    FROM grid g)
+"""
+
+RESET_OFFSETS_TO_DATETIME_SQL = """
+WITH parts AS (
+    SELECT topic, unnest(range(partitions))::INT AS partition FROM topics
+    UNION ALL
+    SELECT DISTINCT topic, partition FROM topic_records WHERE topic NOT IN (SELECT topic FROM topics)),
+mine AS (SELECT p.topic, p.partition FROM parts p
+         WHERE p.topic IN (SELECT topic FROM offset_commits WHERE group_id = 'orders-audit')),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_records GROUP BY ALL),
+later AS (SELECT topic, partition, min("offset") AS o FROM topic_records
+          WHERE "timestamp" >= TIMESTAMPTZ '2026-03-05 12:00:00+00' GROUP BY ALL)
+SELECT 'orders-audit' AS group_id, m.topic, m.partition, coalesce(l.o, e.end_offset, 0)::BIGINT AS committed_offset
+FROM mine m LEFT JOIN later l USING (topic, partition) LEFT JOIN ends e USING (topic, partition)
+"""
+
 REFERENCE_SQL = {
+    "stalled_partitions": STALLED_PARTITIONS_SQL,
+    "lag_history_hourly": LAG_HISTORY_HOURLY_SQL,
+    "reset_offsets_to_datetime": RESET_OFFSETS_TO_DATETIME_SQL,
     "group_lag": GROUP_LAG_SQL,
     "group_lag_totals": GROUP_LAG_TOTALS_SQL,
     "latest_commits": LATEST_COMMITS_SQL,

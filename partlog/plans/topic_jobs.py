@@ -214,3 +214,27 @@ def upsert_receipts(spark: SparkSession, receipts_table: str, folder: str, topic
     out = fresh_dir(spark, "receipts-version")
     write_table(merged, out)
     return read_receipts(spark, out)
+
+
+# Reference SQL (DuckDB, one view per table) for the jobs that need no message decoding.
+
+COMPACT_TOPIC_VIEW_SQL = """
+WITH d AS (
+    SELECT DISTINCT topic, partition, "offset", key, value, "timestamp" FROM topic_records
+    WHERE key IS NOT NULL AND topic IN (SELECT topic FROM topics WHERE cleanup_policy = 'compact')),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS rn FROM d)
+SELECT topic, partition, key, "offset", value, "timestamp" FROM r WHERE rn = 1 AND value IS NOT NULL
+"""
+
+PEEK_RECORDS_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value, "timestamp" FROM topic_records
+WHERE topic = 'orders.placed' ORDER BY "offset", partition LIMIT 10
+"""
+
+DEDUPE_RECORDS_SQL = "SELECT DISTINCT * FROM topic_records"
+
+REFERENCE_SQL = {
+    "compact_topic_view": COMPACT_TOPIC_VIEW_SQL,
+    "peek_records": PEEK_RECORDS_SQL,
+    "dedupe_records": DEDUPE_RECORDS_SQL,
+}
