@@ -8,8 +8,9 @@ the job processes what has arrived and stops; run again, it resumes from its
 checkpoint and handles only new files.  Each function returns the job's
 output table as a batch DataFrame.
 
-Deduplication state is bounded by event-time watermarks (``late``): copies
-and late rows are handled exactly within that delay.
+Deduplication is exact by default: copies are recognised however late they
+arrive, with the seen positions (or ids) kept in a RocksDB state store.  A
+``late`` delay bounds that state with an event-time watermark instead.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from partlog.streaming.changelog import batch_writer, read_latest
 
 MAIN_TOPIC = "orders.placed"
 MAIN_GROUP = "orders-consumers"
-DEFAULT_LATE = "1 day"
+WATERMARK_DELAY = "1 day"
 
 
 def _job_dir(spark: SparkSession, job: str, folder: str, *identity: str) -> str:
@@ -64,15 +65,38 @@ def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _stream_decoded(records: DataFrame, late: str) -> DataFrame:
-    """Decoded records of a stream, each position once (copies in later batches are dropped)."""
-    unique = records.withWatermark("timestamp", late).dropDuplicatesWithinWatermark(R.POSITION)
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB, which spills to local disk and checkpoints incrementally.
+
+    Position and id dedupe state grows with the log; the default in-memory
+    store would hold it all on the JVM heap.  A checkpoint keeps the provider
+    it was created with, so this only affects new streams.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
+def _stream_decoded(records: DataFrame, late: str | None) -> DataFrame:
+    """Decoded records of a stream, each position once, however late its copies arrive.
+
+    Without ``late`` every position ever seen is remembered (a few dozen bytes
+    each, in the state store), which is what exactly-once needs when older
+    exports can arrive after newer ones.  With ``late`` (e.g. "1 day") the
+    state is bounded by a watermark on the record time, and records older than
+    the watermark are dropped.
+    """
+    if late is None:
+        unique = records.dropDuplicates(R.POSITION)
+    else:
+        unique = records.withWatermark("timestamp", late).dropDuplicatesWithinWatermark(R.POSITION)
     d = decode_frame(unique.select(*R.POSITION, "value", "timestamp", "received_at"))
     return d.withColumn("msg_timestamp", F.when(~F.col("rejected"), F.timestamp_micros(F.col("msg_us"))))
 
 
 def consume(
-    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP, late: str = DEFAULT_LATE
+    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP, late: str | None = None
 ) -> tuple[str, str]:
     """The consumer as a stream: receipts of valid messages and quarantined rejects, one checkpoint per group.
 
@@ -80,6 +104,7 @@ def consume(
     streaming query whose file sink commits each micro-batch exactly once.
     """
     allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
     base = _job_dir(spark, "consume-stream", folder, topic, group)
     src = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == topic)
     d = _stream_decoded(src, late)
@@ -105,7 +130,7 @@ def quarantined_stream(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC
 
 
 def consume_from_latest(
-    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = "orders-latest", late: str = DEFAULT_LATE
+    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = "orders-latest", late: str | None = None
 ) -> DataFrame:
     """A new group that starts at the topic's end offsets and keeps that start across restarts.
 
@@ -114,6 +139,7 @@ def consume_from_latest(
     after them.  The saved start has one row per partition.
     """
     allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
     base = _job_dir(spark, "consume-latest", folder, topic, group)
     start_path = os.path.join(base, "start_offsets")
     if not path_exists(spark, start_path):
@@ -134,7 +160,7 @@ def consume_from_latest(
 
 def live_consume_latency(
     spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = "orders-live",
-    bootstrap_servers: str | None = None, late: str = DEFAULT_LATE,
+    bootstrap_servers: str | None = None, late: str | None = None,
 ) -> DataFrame:
     """Consume a topic and measure each message's latency against the clock at read time.
 
@@ -143,6 +169,7 @@ def live_consume_latency(
     stream.  The read time is the micro-batch's clock.
     """
     allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
     base = _job_dir(spark, "live-latency", folder, topic, group)
     if bootstrap_servers and kafka_available(spark):
         src = (
@@ -165,14 +192,17 @@ def live_consume_latency(
     )
 
 
-def latency_per_minute_stream(spark: SparkSession, folder: str, late: str = DEFAULT_LATE) -> DataFrame:
+def latency_per_minute_stream(spark: SparkSession, folder: str, late: str | None = None) -> DataFrame:
     """Latency per topic in one-minute windows of read time, from receipts deduplicated by position.
 
     Two chained streams: the first keeps each read receipt once (file sink);
-    the second aggregates those receipts into event-time windows with a
-    watermark and writes updated windows to a changelog.
+    the second aggregates those receipts into event-time windows and writes
+    updated windows to a changelog.  Window state is one row per topic and
+    minute, so late rows are folded into their window whenever they arrive;
+    ``late`` adds a watermark that retires old windows instead.
     """
     allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
     base = _job_dir(spark, "latency-minute", folder)
     src = read_table_stream(spark, folder, "topic_records").where(F.col("received_at").isNotNull())
     d = _stream_decoded(src, late).where(~F.col("rejected") & (F.col("msg_us") != F.lit(ZERO_TIME_MICROS)))
@@ -183,7 +213,7 @@ def latency_per_minute_stream(spark: SparkSession, folder: str, late: str = DEFA
     schema = "topic string, partition int, offset bigint, received_at timestamp, latency_us bigint"
     stream = spark.readStream.schema(schema).parquet(receipts_path)
     windows = (
-        stream.withWatermark("received_at", late)
+        (stream if late is None else stream.withWatermark("received_at", late))
         .groupBy("topic", F.window("received_at", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("receipts"), F.sum("latency_us").alias("sum_us"), F.max("latency_us").alias("max_us"))
         .select("topic", F.col("w.start").alias("window_start"), "receipts", "sum_us", "max_us")
@@ -263,7 +293,7 @@ def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dedupe_messages_stream(spark: SparkSession, folder: str, late: str = DEFAULT_LATE) -> DataFrame:
+def dedupe_messages_stream(spark: SparkSession, folder: str, late: str | None = None) -> DataFrame:
     """Each non-empty message id once, however far apart its copies arrive; empty-id records once per position.
 
     Seen ids are kept in the state store for the life of the checkpoint (ids
@@ -271,6 +301,7 @@ def dedupe_messages_stream(spark: SparkSession, folder: str, late: str = DEFAULT
     watermark.
     """
     allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
     base = _job_dir(spark, "dedupe-stream", folder)
     src = read_table_stream(spark, folder, "topic_records")
     d = _stream_decoded(src, late).where(~F.col("rejected"))
@@ -282,7 +313,7 @@ def dedupe_messages_stream(spark: SparkSession, folder: str, late: str = DEFAULT
 
 
 def delivery_confirmation_stream(
-    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, within: str = "1 hour", late: str = DEFAULT_LATE
+    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, within: str = "1 hour", late: str = WATERMARK_DELAY
 ) -> DataFrame:
     """Join acknowledged writes with the topic's records as two streams, within an hour of each write.
 
@@ -291,6 +322,7 @@ def delivery_confirmation_stream(
     the watermarks pass.
     """
     allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
     base = _job_dir(spark, "delivery-confirmation", folder, topic)
     acks = (
         read_table_stream(spark, folder, "delivery_outcomes", ["run_id", "seq_number", "message_id", "error", "started_at"])
