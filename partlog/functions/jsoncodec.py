@@ -80,7 +80,7 @@ def _field(entries: Column, name: str) -> Column:
 
 
 def _as_text(v: Column) -> Column:
-    return F.variant_get(v, "$", "string")
+    return F.try_variant_get(v, "$", "string")
 
 
 def rfc3339_parts(s: Column) -> Column:
@@ -119,6 +119,9 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     (epoch microseconds of the message time, UTC) and ``msg_ns`` (its
     nanoseconds below the microsecond).  Decoded fields are null on rejects.
     Works on batch and streaming DataFrames alike.
+
+    Three stages, each behind a generator so its result is computed once: the
+    parse, the typed entries of the object, and the per-field checks and values.
     """
     cols = list(df.columns)
     text = F.col(value).cast("string")
@@ -136,49 +139,51 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     )
     s2 = _stage(s1, cols, _one=is_one, _entries=_present_entries(F.get(parsed, 0)))
     entries = F.col("_entries")
-    s3 = _stage(s2, cols + ["_one"], **{f"_f_{f}": _field(entries, f) for f in MESSAGE_FIELDS})
 
-    def strings_ok(name: str) -> Column:
-        return F.forall(F.col(f"_f_{name}"), lambda e: e["t"] == F.lit("STRING"))
+    def of(name: str) -> Column:
+        return _field(entries, name)
 
-    def last_text(name: str) -> Column:
-        return F.coalesce(_as_text(F.try_element_at(F.col(f"_f_{name}"), F.lit(-1))["v"]), F.lit(""))
+    def typed(name: str, t: str) -> Column:
+        return F.forall(of(name), lambda e: e["t"] == F.lit(t))
+
+    def last(name: str) -> Column:
+        return F.try_element_at(of(name), F.lit(-1))["v"]
 
-    seq_vals = F.col("_f_seq_number")
-    s4 = _stage(
-        s3, cols + ["_one", "_f_id", "_f_payload", "_f_source", "_f_seq_number"],
-        _ts=F.transform(
-            F.col("_f_timestamp"),
-            lambda e: F.when(e["t"] == F.lit("STRING"), rfc3339_parts(_as_text(e["v"]))),
-        ),
-    )
-    ts_parsed = F.col("_ts")
-    ts_last = F.try_element_at(ts_parsed, F.lit(-1))
     v = F.col(value)
     reason = (
         F.when(v.isNull(), F.lit("null value"))
         .when(F.length(v) == 0, F.lit("empty value"))
         .when(v.cast("string").startswith("\ufeff"), F.lit("byte-order mark"))
         .when(~F.col("_one"), F.lit("not a single JSON object"))
-        .when(~strings_ok("id"), F.lit("id is not a string"))
-        .when(~strings_ok("payload"), F.lit("payload is not a string"))
-        .when(~strings_ok("source"), F.lit("source is not a string"))
-        .when(~F.forall(seq_vals, lambda e: e["t"] == F.lit("BIGINT")), F.lit("seq_number is not a 64-bit integer"))
-        .when(~F.forall(ts_parsed, lambda p: p.isNotNull()), F.lit("timestamp is not RFC 3339"))
+        .when(~typed("id", "STRING"), F.lit("id is not a string"))
+        .when(~typed("payload", "STRING"), F.lit("payload is not a string"))
+        .when(~typed("source", "STRING"), F.lit("source is not a string"))
+        .when(~typed("seq_number", "BIGINT"), F.lit("seq_number is not a 64-bit integer"))
     )
-    s5 = _stage(s4, cols + ["_f_id", "_f_payload", "_f_source", "_f_seq_number", "_ts"], reason=reason)
-    ok = F.col("reason").isNull()
-    seq = F.coalesce(
-        F.variant_get(F.try_element_at(seq_vals, F.lit(-1))["v"], "$", "bigint"), F.lit(0).cast("long")
+    s3 = _stage(
+        s2, cols,
+        _reason=reason,
+        _ts=F.transform(of("timestamp"), lambda e: F.when(e["t"] == F.lit("STRING"), rfc3339_parts(_as_text(e["v"])))),
+        _id=F.coalesce(_as_text(last("id")), F.lit("")),
+        _payload=F.coalesce(_as_text(last("payload")), F.lit("")),
+        _source=F.coalesce(_as_text(last("source")), F.lit("")),
+        _seq=F.coalesce(F.try_variant_get(last("seq_number"), "$", "bigint"), F.lit(0).cast("long")),
+    )
+    ts_last = F.try_element_at(F.col("_ts"), F.lit(-1))
+    full_reason = F.coalesce(
+        F.col("_reason"),
+        F.when(~F.forall(F.col("_ts"), lambda p: p.isNotNull()), F.lit("timestamp is not RFC 3339")),
     )
-    return s5.select(
+    out = s3.withColumn("reason", full_reason)
+    ok = F.col("reason").isNull()
+    return out.select(
         *cols,
         (~ok).alias("rejected"),
         "reason",
-        F.when(ok, last_text("id")).alias("id"),
-        F.when(ok, last_text("payload")).alias("payload"),
-        F.when(ok, last_text("source")).alias("source"),
-        F.when(ok, seq).alias("seq_number"),
+        F.when(ok, F.col("_id")).alias("id"),
+        F.when(ok, F.col("_payload")).alias("payload"),
+        F.when(ok, F.col("_source")).alias("source"),
+        F.when(ok, F.col("_seq")).alias("seq_number"),
         F.when(ok, F.coalesce(ts_last["us"], F.lit(ZERO_TIME_MICROS).cast("long"))).alias("msg_us"),
         F.when(ok, F.coalesce(ts_last["ns"], F.lit(0))).alias("msg_ns"),
     )
@@ -248,7 +253,7 @@ def request_count(body: Column) -> Column:
     )
     types_ok = F.forall(entries, lambda e: F.schema_of_variant(e["value"]) == F.lit("BIGINT"))
     count = F.coalesce(
-        F.variant_get(F.try_element_at(entries, F.lit(-1))["value"], "$", "bigint"), F.lit(0).cast("long")
+        F.try_variant_get(F.try_element_at(entries, F.lit(-1))["value"], "$", "bigint"), F.lit(0).cast("long")
     )
     starts_object = body.rlike(r"^[ \t\r\n]*\{")
     invalid = (

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partlog.sources.workdir import shared_dir
+
 
 def prefix_sum(df: DataFrame, order: list[str], weight: Column | None = None, name: str = "start") -> DataFrame:
     """Add ``name``: the sum of ``weight`` (default 1) over all rows strictly before each row in ``order``.
@@ -21,6 +23,7 @@ def prefix_sum(df: DataFrame, order: list[str], weight: Column | None = None, na
     row's 0-based rank.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     ranged = (
