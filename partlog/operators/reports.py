@@ -199,3 +199,20 @@ def payload_size_stats(valid: DataFrame) -> DataFrame:
 def schema_drift_report(fields: DataFrame) -> DataFrame:
     """Records per (topic, field, json_type) from one row per distinct (position, field, json_type)."""
     return fields.groupBy("topic", "field", "json_type").agg(F.count(F.lit(1)).alias("records"))
+
+
+def reject_reasons(rejects: DataFrame) -> DataFrame:
+    """Undecodable records per topic, UTC hour of the record time and reason."""
+    return rejects.groupBy("topic", utc_hour("timestamp").alias("hour"), "reason").agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
+def unread_records(records: DataFrame) -> DataFrame:
+    """Per partition: distinct records the topic's consumer never read, with their offset range."""
+    unread = records.where(F.col("received_at").isNull()).select(*POSITION).distinct()
+    return unread.groupBy(*TP).agg(
+        F.count(F.lit(1)).alias("unread"),
+        F.min("offset").alias("first_unread_offset"),
+        F.max("offset").alias("last_unread_offset"),
+    )

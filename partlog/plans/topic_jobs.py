@@ -238,3 +238,12 @@ REFERENCE_SQL = {
     "peek_records": PEEK_RECORDS_SQL,
     "dedupe_records": DEDUPE_RECORDS_SQL,
 }
+
+
+def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Which topics send undecodable values, when, and why."""
+    allow_nested_duplicate_keys(spark)
+    rejects = R.decode_records(
+        topic_log(spark, folder), carry=["timestamp"], fields=["reason"], where=F.col("rejected")
+    )
+    return reports.reject_reasons(rejects)

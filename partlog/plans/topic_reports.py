@@ -75,6 +75,11 @@ def receive_order_violations(spark: SparkSession, folder: str) -> DataFrame:
     return O.out_of_order(_records(spark, folder), "received_at", "received_at", "ahead_us")
 
 
+def unread_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records no consumer read, per partition, with the offset range they span."""
+    return reports.unread_records(_records(spark, folder))
+
+
 def offsets_for_time(spark: SparkSession, folder: str, at: str = "2026-03-05T12:00:00Z") -> DataFrame:
     t = F.to_timestamp(F.lit(at), "yyyy-MM-dd'T'HH:mm:ssXXX")
     return O.offsets_for_time(_records(spark, folder), _topics(spark, folder), t)
@@ -215,7 +220,15 @@ later AS (
 SELECT e.topic, e.partition, l.o AS "offset" FROM ends e LEFT JOIN later l USING (topic, partition)
 """
 
+UNREAD_RECORDS_SQL = """
+SELECT topic, partition, count(*)::BIGINT AS unread, min("offset") AS first_unread_offset,
+       max("offset") AS last_unread_offset
+FROM (SELECT DISTINCT topic, partition, "offset" FROM topic_records WHERE received_at IS NULL)
+GROUP BY topic, partition
+"""
+
 REFERENCE_SQL = {
+    "unread_records": UNREAD_RECORDS_SQL,
     "list_topics": LIST_TOPICS_SQL,
     "end_offsets": END_OFFSETS_SQL,
     "describe_topics": DESCRIBE_TOPICS_SQL,

@@ -68,6 +68,9 @@ def rows(folder: str, sql: str):
 
 
 SQL = {
+    "reject_reasons": """
+        SELECT topic, to_timestamp((timestamp_us // 3600000000) * 3600) AS hour, count(*)::BIGINT AS records
+        FROM decoded WHERE rejected GROUP BY ALL""",
     "consume_receipts": """
         SELECT topic, id, seq_number, partition, "offset", received_us - msg_us AS latency_us
         FROM decoded WHERE NOT rejected AND topic = 'orders.placed'""",
@@ -145,6 +148,7 @@ SQL = {
 }
 
 JOBS = {
+    "reject_reasons": lambda s, f: topic_jobs.reject_reasons(s, f).groupBy("topic", "hour").agg(F.sum("records").cast("long").alias("records")),
     "consume_receipts": topic_jobs.consume_receipts,
     "quarantine_malformed": lambda s, f: topic_jobs.quarantine_malformed(s, f).select("topic", "partition", "offset"),
     "dedupe_messages_by_id": topic_jobs.dedupe_messages_by_id,
