@@ -265,3 +265,22 @@ def test_approximations_within_bounds(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_run_delivery_funnel(spark, folder):
+    validated = producer_jobs.validate_produce_requests(spark, data_dir(folder)).toPandas()
+    con = duck(folder)
+    con.register("validated", validated)
+    _, expected = rows(folder, """
+        WITH w AS (SELECT DISTINCT * FROM delivery_outcomes),
+        f AS (SELECT id, arg_min_null(received_us, ("offset", partition)) AS r FROM decoded
+              WHERE NOT rejected AND topic = 'orders.placed' GROUP BY id),
+        j AS (SELECT w.run_id, w.error, f.id IS NOT NULL AS in_topic, f.r FROM w LEFT JOIN f ON w.message_id = f.id)
+        SELECT j.run_id, any_value(v."count") AS requested, count(*)::BIGINT AS attempted,
+               count(*) FILTER (WHERE error IS NULL)::BIGINT AS acked,
+               count(*) FILTER (WHERE error IS NULL AND in_topic)::BIGINT AS in_topic,
+               count(*) FILTER (WHERE error IS NULL AND in_topic AND r IS NOT NULL)::BIGINT AS received
+        FROM j LEFT JOIN validated v ON v.request_id = j.run_id GROUP BY j.run_id""")
+    got = spark_rows(producer_jobs.run_delivery_funnel(spark, data_dir(folder)))
+    assert same_rows(got, expected)
