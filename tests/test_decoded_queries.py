@@ -278,9 +278,53 @@ def test_run_delivery_funnel(spark, folder):
               WHERE NOT rejected AND topic = 'orders.placed' GROUP BY id),
         j AS (SELECT w.run_id, w.error, f.id IS NOT NULL AS in_topic, f.r FROM w LEFT JOIN f ON w.message_id = f.id)
         SELECT j.run_id, any_value(v."count") AS requested, count(*)::BIGINT AS attempted,
-               count(*) FILTER (WHERE error IS NULL)::BIGINT AS acked,
-               count(*) FILTER (WHERE error IS NULL AND in_topic)::BIGINT AS in_topic,
-               count(*) FILTER (WHERE error IS NULL AND in_topic AND r IS NOT NULL)::BIGINT AS received
+               count(*) FILTER (WHERE j.error IS NULL)::BIGINT AS acked,
+               count(*) FILTER (WHERE j.error IS NULL AND in_topic)::BIGINT AS in_topic,
+               count(*) FILTER (WHERE j.error IS NULL AND in_topic AND r IS NOT NULL)::BIGINT AS received
         FROM j LEFT JOIN validated v ON v.request_id = j.run_id GROUP BY j.run_id""")
     got = spark_rows(producer_jobs.run_delivery_funnel(spark, data_dir(folder)))
     assert same_rows(got, expected)
+
+
+def _json_type(v) -> str:
+    if isinstance(v, bool):
+        return "boolean"
+    if v is None:
+        return "null"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schema_drift_report(spark, folder):
+    import json
+    from collections import Counter
+
+    counts, seen = Counter(), set()
+    for r in pq.read_table(f"{data_dir(folder)}/topic_records.parquet").to_pylist():
+        pos = (r["topic"], r["partition"], r["offset"])
+        if pos in seen or r["value"] is None:
+            continue
+        seen.add(pos)
+        try:
+            text = r["value"].decode("utf-8")
+            if text.startswith("﻿"):
+                continue
+            pairs = []
+            obj = json.loads(text, object_pairs_hook=lambda p: pairs.append(p) or dict(p),
+                             parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except (ValueError, UnicodeDecodeError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for field, jtype in {(k.lower(), _json_type(v)) for k, v in pairs[-1]}:
+            counts[(r["topic"], field, jtype)] += 1
+    got = {(r.topic, r.field, r.json_type): r.records for r in topic_jobs.schema_drift_report(spark, data_dir(folder)).collect()}
+    assert got == dict(counts)
