@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partlog.operators.scan import DEFAULT_BUCKET, ordered_scan
+from partlog.operators.scan import DEFAULT_BUCKET, ordered_scan, previous_row, running_max
 from partlog.functions.timeutil import MICROS_PER_HOUR, micros
 
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -168,11 +168,20 @@ def reset_offsets_to_datetime(
     )
 
 
+def _hour_bucket(ts: str) -> Column:
+    return F.floor(micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
 def commit_anomalies(commits: DataFrame, records: DataFrame, topics: DataFrame) -> DataFrame:
-    """Commits that rewind a group's offset, or that point past the partition's end offset."""
+    """Commits that rewind a group's offset, or that point past the partition's end offset.
+
+    The previous commit comes from an hour-bucketed ordered scan, so a group
+    partition with a long, busy commit history is not sorted in one task.
+    """
     distinct = commits.select(*GROUP_KEY, "committed_at", "committed_offset").distinct()
-    w = Window.partitionBy(*GROUP_KEY).orderBy("committed_at", "committed_offset")
-    with_prev = distinct.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    with_prev = previous_row(
+        distinct, GROUP_KEY, ["committed_at", "committed_offset"], _hour_bucket("committed_at"), ["committed_offset"]
+    ).withColumnRenamed("prev_committed_offset", "previous_offset")
     rewinds = with_prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
         *GROUP_KEY, "committed_at", F.lit("rewind").alias("kind"), "committed_offset", "previous_offset"
     )
@@ -274,28 +283,40 @@ def rebalance_events(commits: DataFrame) -> DataFrame:
     distinct = commits.where(F.col("member_id").isNotNull()).select(
         *GROUP_KEY, "committed_at", "committed_offset", "member_id"
     ).distinct()
-    w = Window.partitionBy(*GROUP_KEY).orderBy("committed_at", "committed_offset", "member_id")
-    return (
-        distinct.withColumn("from_member", F.lag("member_id").over(w))
-        .where(F.col("from_member").isNotNull() & (F.col("from_member") != F.col("member_id")))
-        .select(*GROUP_KEY, F.col("committed_at").alias("at"), "from_member", F.col("member_id").alias("to_member"))
+    scanned = previous_row(
+        distinct, GROUP_KEY, ["committed_at", "committed_offset", "member_id"], _hour_bucket("committed_at"), ["member_id"]
     )
+    return scanned.where(
+        F.col("prev_member_id").isNotNull() & (F.col("prev_member_id") != F.col("member_id"))
+    ).select(*GROUP_KEY, F.col("committed_at").alias("at"), F.col("prev_member_id").alias("from_member"),
+             F.col("member_id").alias("to_member"))
 
 
 def member_sessions(commits: DataFrame, gap_us: int = 15 * 60 * 1_000_000) -> DataFrame:
-    """Each member's commits split into sessions at silences of ``gap_us`` or more."""
-    distinct = commits.where(F.col("member_id").isNotNull()).distinct()
+    """Each member's commits split into sessions at silences of ``gap_us`` or more.
+
+    Session starts come from the gap to the previous commit time; each commit
+    then belongs to the latest start at or before it.  Both steps are
+    hour-bucketed ordered scans over the member's distinct commit times, so a
+    very busy member is spread over many tasks.
+    """
     key = ["group_id", "member_id"]
-    w = Window.partitionBy(*key).orderBy("committed_at")
-    gap = micros("committed_at") - micros(F.lag("committed_at").over(w))
-    starts = distinct.withColumn("_new", F.when(gap.isNull() | (gap >= gap_us), 1).otherwise(0))
-    sessions = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sessions.groupBy(*key, "_session").agg(
-        F.min("committed_at").alias("session_start"),
+    distinct = commits.where(F.col("member_id").isNotNull()).distinct()
+    times = distinct.select(*key, "committed_at").distinct()
+    bucket = _hour_bucket("committed_at")
+    with_prev = previous_row(times, key, ["committed_at"], bucket, ["committed_at"])
+    gap = micros("committed_at") - micros("prev_committed_at")
+    starts = with_prev.withColumn(
+        "_start", F.when(F.col("prev_committed_at").isNull() | (gap >= gap_us), F.col("committed_at"))
+    )
+    sessions = running_max(starts, key, ["committed_at"], bucket, "_start", "session_start").select(
+        *key, "committed_at", "session_start"
+    )
+    return distinct.join(sessions, [*key, "committed_at"]).groupBy(*key, "session_start").agg(
         F.max("committed_at").alias("session_end"),
         F.count(F.lit(1)).alias("commits"),
         F.count_distinct("topic", "partition").alias("partitions"),
-    ).drop("_session")
+    ).select(*key, "session_start", "session_end", "commits", "partitions")
 
 
 def group_members_report(members: DataFrame, commits: DataFrame) -> DataFrame:

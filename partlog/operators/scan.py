@@ -12,7 +12,7 @@ side's partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = 1 << 20
@@ -59,3 +59,45 @@ def ordered_scan(
         out = out.withColumn("prior_max", F.greatest(F.col("_max_in"), F.col("_prior_bucket_max")))
         drop += ["_max_in", "_prior_bucket_max"]
     return out.drop(*drop)
+
+
+def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Column, values: list[str]) -> DataFrame:
+    """Add ``prev_<v>`` for each of ``values``: that column's value on the previous row of the same ``keys``.
+
+    Rows are ordered by ``order`` (a total order within ``keys``); ``bucket`` is
+    a non-decreasing function of that order (say, the hour of a timestamp).
+    Windows run per (keys, bucket); the last row of each bucket is carried to
+    the next non-empty bucket through a one-row-per-bucket summary.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    rows = rows.withColumn("_is_first", F.row_number().over(inner) == 1)
+    for v in values:
+        rows = rows.withColumn(f"_prev_in_{v}", F.lag(v).over(inner))
+    last = rows.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order])).alias("_last")
+    )
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    last = last.withColumn("_prev_last", F.lag("_last").over(across)).select(*keys, "_bucket", "_prev_last")
+    joined = rows.join(last, [*keys, "_bucket"], "left")
+    for v in values:
+        joined = joined.withColumn(
+            f"prev_{v}", F.when(F.col("_is_first"), F.col("_prev_last")[v]).otherwise(F.col(f"_prev_in_{v}"))
+        )
+    return joined.drop("_bucket", "_is_first", "_prev_last", *[f"_prev_in_{v}" for v in values])
+
+
+def running_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest non-null ``value`` over rows of the same ``keys`` up to and including this one.
+
+    Same bucketing as :func:`previous_row`: a window per (keys, bucket) plus the
+    maximum of all earlier buckets from a one-row-per-bucket summary.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_max_in", F.max(value).over(inner))
+    summary = rows.groupBy(*keys, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_before", F.max("_bucket_max").over(across)).select(*keys, "_bucket", "_before")
+    joined = rows.join(summary, [*keys, "_bucket"], "left")
+    return joined.withColumn(name, F.greatest(F.col("_max_in"), F.col("_before"))).drop("_bucket", "_max_in", "_before")
