@@ -56,30 +56,33 @@ def tail_logs(logs: DataFrame, n: int = 50) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select("pod", F.col("rank").cast("int"), "logged_at", "line")
 
 
+def _between(text, left: str, right: str | None):
+    """The text after the last ``left`` (and before the next ``right``), by plain substring search."""
+    after = F.substring_index(text, left, -1)
+    return after if right is None else F.substring_index(after, right, 1)
+
+
 def parse_receipt_lines(logs: DataFrame) -> DataFrame:
-    """Structured receipts from logged 'message received' lines; identical results count once."""
+    """Structured receipts from logged 'message received' lines; identical results count once.
+
+    One regular expression checks a line's shape and keeps its message tail;
+    the fields are then cut out with plain substring search.
+    """
     trimmed = F.regexp_replace(F.col("line"), r"[\s\r]+$", "")
-    candidates = logs.where(F.col("line").contains("message received: id=")).select(
-        "pod", "logged_at", trimmed.alias("_l")
-    )
-    parts = candidates.select(
+    tail = F.regexp_extract(trimmed, RECEIPT_LINE, 0)
+    candidates = spread(logs.where(F.col("line").contains("message received: id="))).select(
+        "pod", "logged_at", tail.alias("_t")
+    ).where(F.col("_t") != "")
+    head = F.substring_index(F.col("_t"), " seq=", 1)
+    rest = F.substring_index(F.col("_t"), " seq=", -1)
+    ns = parse_go_duration_ns(_between(rest, " latency=", None))
+    out = candidates.select(
         "pod",
         "logged_at",
-        F.regexp_extract("_l", RECEIPT_LINE, 1).alias("id"),
-        F.regexp_extract("_l", RECEIPT_LINE, 2).alias("_seq"),
-        F.regexp_extract("_l", RECEIPT_LINE, 3).alias("_partition"),
-        F.regexp_extract("_l", RECEIPT_LINE, 4).alias("_offset"),
-        F.regexp_extract("_l", RECEIPT_LINE, 5).alias("_latency"),
-        F.col("_l").rlike(RECEIPT_LINE).alias("_match"),
-    ).where("_match")
-    ns = parse_go_duration_ns(F.col("_latency"))
-    out = parts.select(
-        "pod",
-        "logged_at",
-        "id",
-        F.col("_seq").try_cast("long").alias("seq_number"),
-        F.col("_partition").try_cast("int").alias("partition"),
-        F.col("_offset").try_cast("long").alias("offset"),
+        F.substring(head, len("message received: id=") + 1, 1 << 30).alias("id"),
+        F.substring_index(rest, " partition=", 1).try_cast("long").alias("seq_number"),
+        _between(rest, " partition=", " offset=").try_cast("int").alias("partition"),
+        _between(rest, " offset=", " latency=").try_cast("long").alias("offset"),
         (ns / F.lit(1000)).cast("long").alias("latency_us"),
     )
     return out.where(
@@ -90,6 +93,15 @@ def parse_receipt_lines(logs: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute rows round-robin when the scan yields fewer tasks than the cluster has cores."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def log_level_counts(logs: DataFrame) -> DataFrame:
     level = F.regexp_extract("line", r"^[^\t]*\t([^\t]+)\t", 1)
     return (

@@ -60,18 +60,21 @@ def consume(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, out_dir:
     """The consumer: read ``topic`` from its earliest offset, decode, quarantine rejects, write receipts.
 
     Returns the paths of the receipts and quarantine tables.  Both come from one
-    pass over the topic: decoded rows are written once, split by outcome into
-    the ``outcome=receipt`` and ``outcome=reject`` folders of one dataset.
+    pass over the topic: each row is decoded and narrowed to what its table
+    keeps (raw bytes only for rejects), copies are dropped, and the rows are
+    written once, split by outcome into the ``outcome=receipt`` and
+    ``outcome=reject`` folders of one dataset.
     """
     out_dir = out_dir or fresh_dir(spark, "consume")
-    d = decoded(spark, folder, topic, carry=["value", "received_at"])
+    allow_nested_duplicate_keys(spark)
+    d = R.decode(R.spread_by_position(topic_log(spark, folder, topic)), carry=["value", "received_at"])
     both = d.select(
         "topic", "id", "seq_number", "partition", "offset",
         F.when(~F.col("rejected"), R.latency_us(F.col("received_at"), F.col("msg_us"))).alias("latency_us"),
         F.when(F.col("rejected"), F.col("value")).alias("value"),
         "reason",
         F.when(F.col("rejected"), F.lit("reject")).otherwise(F.lit("receipt")).alias("outcome"),
-    )
+    ).distinct()
     both.write.mode("errorifexists").option("compression", "snappy").partitionBy("outcome").parquet(out_dir)
     return os.path.join(out_dir, "outcome=receipt"), os.path.join(out_dir, "outcome=reject")
 
@@ -93,7 +96,9 @@ def consume_receipts(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC)
 
 def receipts_frame(spark: SparkSession, folder: str, topic: str | None = MAIN_TOPIC) -> DataFrame:
     """Receipts of a topic (or all topics) as a lazy DataFrame, without writing them."""
-    return R.receipts(decoded(spark, folder, topic, carry=["received_at"]))
+    return R.receipts(
+        decoded(spark, folder, topic, carry=["received_at"], fields=["rejected", "id", "seq_number", "msg_us"])
+    )
 
 
 def dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,23 +122,23 @@ def sample_records(spark: SparkSession, folder: str, fraction: float = 0.01) ->
 
 
 def dedupe_messages_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    return R.dedupe_messages_by_id(valid(spark, folder, carry=["timestamp"]))
+    return R.dedupe_messages_by_id(valid(spark, folder, carry=["timestamp"], fields=["id", "seq_number"]))
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
-    return R.duplicate_message_report(valid(spark, folder, carry=["timestamp"]))
+    return R.duplicate_message_report(valid(spark, folder, carry=["timestamp"], fields=["id"]))
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return R.late_messages(valid(spark, folder, carry=["timestamp"]))
+    return R.late_messages(valid(spark, folder, carry=["timestamp"], fields=["id", "msg_us", "msg_timestamp"]))
 
 
 def negative_latency_records(spark: SparkSession, folder: str) -> DataFrame:
-    return R.negative_latency_records(valid(spark, folder, carry=["received_at"]))
+    return R.negative_latency_records(valid(spark, folder, carry=["received_at"], fields=["id", "msg_us"]))
 
 
 def message_payload_search(spark: SparkSession, folder: str, term: str = "refund") -> DataFrame:
-    return R.payload_search(valid(spark, folder), term)
+    return R.payload_search(valid(spark, folder, fields=["id", "payload"]), term)
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +193,7 @@ def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_log_lines(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Receipt log messages of the topic, also written as a text log under the shared folder."""
-    d = decoded(spark, folder, topic, carry=["received_at"])
+    d = decoded(spark, folder, topic, carry=["received_at"], fields=["rejected", "id", "seq_number", "msg_us", "msg_ns"])
     lines = logs.receipt_lines(d)
     out = fresh_dir(spark, "receipt-lines")
     write_table(lines, out)

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import TABLES, data_dir, same_rows, spark_rows
+from helpers import TABLES, data_dir, same_rows, spark_rows
 from partlog.plans import log_jobs, producer_jobs, topic_jobs
 from reference_decoder import decode
 from test_functions import go_duration_text
@@ -61,7 +61,7 @@ def duck(folder: str):
 
 
 def rows(folder: str, sql: str):
-    from conftest import _norm_value
+    from helpers import _norm_value
 
     cur = duck(folder).execute(sql)
     return [d[0] for d in cur.description], [tuple(_norm_value(v) for v in r) for r in cur.fetchall()]
@@ -224,7 +224,7 @@ def _parse_ns(text: str):
 def test_parse_receipt_log_lines(spark, folder):
     got = spark_rows(log_jobs.parse_receipt_log_lines(spark, data_dir(folder)))
     logs = pq.read_table(f"{data_dir(folder)}/consumer_logs.parquet").to_pylist()
-    from conftest import _norm_value
+    from helpers import _norm_value
 
     expected = set()
     for r in logs:

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from partlog.functions.jsoncodec import allow_nested_duplicate_keys
 from partlog.operators import records as R
 from partlog.plans import producer_jobs, topic_jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, same_rows, spark_rows
+from helpers import data_dir, same_rows, spark_rows
 from partlog.operators import offsets as O
 from partlog.sources.tables import read_table
 

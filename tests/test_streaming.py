@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, same_rows, spark_rows
+from helpers import data_dir, same_rows, spark_rows
 from partlog.functions.timeutil import MICROS_PER_MINUTE, ZERO_TIME_MICROS, micros
 from partlog.operators import offsets as O
 from partlog.operators import records as R
