@@ -379,3 +379,19 @@ def out_of_order(
     return scanned.where(F.col("_t") < F.col("prior_max")).select(
         *TP, "offset", F.col(time_col).alias(out_name), (F.col("prior_max") - F.col("_t")).alias(delta_name)
     )
+
+
+def start_from(records: DataFrame, start: str = "earliest", ends: DataFrame | None = None) -> DataFrame:
+    """Where a new consumer group begins: every record ("earliest"), or those at or after ``ends``.
+
+    ``ends`` is a saved (topic, partition, end_offset) snapshot taken when the
+    group first started ("latest"); keeping it fixed makes restarts resume from
+    the same place.  The snapshot has one row per partition.
+    """
+    if start == "earliest":
+        return records
+    if ends is None:
+        raise ValueError("start='latest' needs the saved end offsets of the group's first start")
+    joined = records.join(F.broadcast(ends.select(*TP, "end_offset")), TP, "left")
+    kept = joined.where(F.col("offset") >= F.coalesce(F.col("end_offset"), F.lit(0).cast("long")))
+    return kept.drop("end_offset")

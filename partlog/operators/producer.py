@@ -157,3 +157,22 @@ def write_error_breakdown(writes: DataFrame) -> DataFrame:
     return writes.where(F.col("error").isNotNull()).groupBy(utc_hour("started_at").alias("hour"), "error").agg(
         F.count(F.lit(1)).alias("failures"), F.count_distinct("run_id").alias("runs")
     )
+
+
+def generate(spark, count: int, run_id: int | None = None, clock: Column | None = None) -> DataFrame:
+    """``count`` messages of one produce run as a distributed table (the producer's generation loop).
+
+    With ``run_id`` the ids derive from (run_id, i) and are reproducible;
+    without it each message gets a random UUID.  ``clock`` defaults to the
+    query's current time.  Rows are generated by ``spark.range``, split over
+    the cluster's default parallelism.
+    """
+    seq = spark.range(0, count).withColumnRenamed("id", "seq_number")
+    msg_id = derived_uuid(F.lit(run_id), F.col("seq_number")) if run_id is not None else F.expr("uuid()")
+    return seq.select(
+        msg_id.alias("id"),
+        F.concat(F.lit("message payload "), F.col("seq_number").cast("string")).alias("payload"),
+        (clock if clock is not None else F.current_timestamp()).alias("timestamp"),
+        F.lit("producer").alias("source"),
+        "seq_number",
+    )

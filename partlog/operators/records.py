@@ -246,3 +246,8 @@ def payload_search(valid: DataFrame, term: str) -> DataFrame:
     return valid.where(F.lower(F.col("payload")).contains(term.lower())).select(
         "topic", "partition", "offset", "id", "payload"
     )
+
+
+def split_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid decoded rows, rejected rows with reason); together they are every decoded position."""
+    return decoded.where(~F.col("rejected")), quarantine(decoded)

@@ -59,3 +59,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def read_topic(
+    spark: SparkSession,
+    location: str,
+    topic: str,
+    streaming: bool = False,
+    bootstrap_servers: str | None = None,
+) -> DataFrame:
+    """Records of one topic, as a batch snapshot or a stream.
+
+    ``location`` is a table folder holding ``topic_records``; with
+    ``bootstrap_servers`` and Spark's Kafka connector the topic is read from
+    the broker instead (earliest offsets, no data-loss failure on retention).
+    """
+    if bootstrap_servers:
+        from partlog.sources.sinks import kafka_reader_options
+
+        reader = spark.readStream if streaming else spark.read
+        return reader.format("kafka").options(**kafka_reader_options(bootstrap_servers, topic)).load().select(
+            "topic", "partition", "offset", "key", "value", "timestamp"
+        )
+    df = read_table_stream(spark, location, "topic_records") if streaming else read_table(spark, location, "topic_records")
+    return df.where(df["topic"] == topic)

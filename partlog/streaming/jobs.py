@@ -144,13 +144,11 @@ def consume_from_latest(
     start_path = os.path.join(base, "start_offsets")
     if not path_exists(spark, start_path):
         log = read_table(spark, folder, "topic_records").where(F.col("topic") == topic)
-        starts = log.groupBy("partition").agg((F.max("offset") + 1).alias("start_offset"))
+        starts = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
         starts.write.mode("errorifexists").parquet(start_path)
     starts = spark.read.parquet(start_path)
     src = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == topic)
-    fresh = src.join(F.broadcast(starts), "partition", "left").where(
-        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-    ).drop("start_offset")
+    fresh = O.start_from(src, "latest", starts)
     d = _stream_decoded(fresh, late)
     receipts = R.receipts(d)
     sink = os.path.join(base, "receipts")
