@@ -20,23 +20,36 @@ from pyspark.sql.types import StructType
 from partlog.sources.workdir import path_exists
 
 
-def batch_writer(path: str):
-    """A ``foreachBatch`` function appending each batch's updated rows to the changelog at ``path``."""
+def append_version(rows: DataFrame, path: str, version: int, column: str = "batch_id") -> None:
+    """Append ``rows`` as version ``version`` of the changelog at ``path`` (a new attempt folder)."""
+    target = os.path.join(path, f"{column}={version}", f"attempt={uuid.uuid4().hex}")
+    rows.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+
+
+def batch_writer(path: str, then=None):
+    """A ``foreachBatch`` function appending each batch's updated rows to the changelog at ``path``.
+
+    ``then(batch, batch_id)``, when given, runs after the write (for tables
+    derived from this one).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(path, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
-        batch.write.mode("errorifexists").option("compression", "snappy").parquet(target)
+        append_version(batch, path, batch_id)
+        if then is not None:
+            then(batch, batch_id)
 
     return write
 
 
-def read_latest(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> DataFrame:
-    """Current table: for each key, its row from the latest batch that updated it."""
-    full = StructType(schema.fields + StructType.fromDDL("batch_id bigint, attempt string").fields)
+def read_latest(
+    spark: SparkSession, path: str, schema: StructType, key: list[str], column: str = "batch_id"
+) -> DataFrame:
+    """Current table: for each key, its row from the latest version that updated it."""
+    full = StructType(schema.fields + StructType.fromDDL(f"{column} bigint, attempt string").fields)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
-    w = Window.partitionBy(*key).orderBy(F.desc("batch_id"), F.desc("attempt"))
+    w = Window.partitionBy(*key).orderBy(F.desc(column), F.desc("attempt"))
     return (
         rows.withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") == 1)

@@ -16,6 +16,7 @@ arrive, with the seen positions (or ids) kept in a RocksDB state store.  A
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,21 @@ from partlog.schemas import RECEIPT, REJECT
 from partlog.sources.sinks import kafka_available, kafka_reader_options
 from partlog.sources.tables import read_table, read_table_stream
 from partlog.sources.workdir import path_exists, stable_dir
-from partlog.streaming.changelog import batch_writer, read_latest
+from partlog.streaming.changelog import append_version, batch_writer, read_latest
 
 MAIN_TOPIC = "orders.placed"
 MAIN_GROUP = "orders-consumers"
 WATERMARK_DELAY = "1 day"
 
 
+# Version of the jobs' output and state layout.  It is part of every job's
+# folder name, so a job whose layout changed starts a new checkpoint instead of
+# resuming one it cannot read.
+STATE_LAYOUT = "3"
+
+
 def _job_dir(spark: SparkSession, job: str, folder: str, *identity: str) -> str:
-    return stable_dir(spark, job, os.path.abspath(folder), *identity)
+    return stable_dir(spark, job, STATE_LAYOUT, os.path.abspath(folder), *identity)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -232,24 +239,29 @@ def _struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+END_OFFSETS = "topic string, partition int, end_offset bigint"
+LATEST_COMMITS = "group_id string, topic string, partition int, committed_offset bigint"
+LAG = "group_id string, topic string, partition int, committed_offset bigint, end_offset bigint, lag bigint"
+
+
 def end_offsets_stream(spark: SparkSession, folder: str) -> DataFrame:
     """A continuously updated end-offset table: the streaming max offset per partition, one row per partition."""
     base = _job_dir(spark, "end-offsets-stream", folder)
     _maintain_end_offsets(spark, folder, base)
-    return _current_end_offsets(spark, base)
+    return _current(spark, base, "end_offsets", END_OFFSETS, O.TP)
 
 
-def _maintain_end_offsets(spark: SparkSession, folder: str, base: str) -> None:
+def _maintain_end_offsets(spark: SparkSession, folder: str, base: str, then=None) -> None:
     src = read_table_stream(spark, folder, "topic_records", ["topic", "partition", "offset"])
     agg = src.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    _changelog(agg, os.path.join(base, "end_offsets"), os.path.join(base, "checkpoint-end-offsets"))
+    _run(
+        agg.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(base, "end_offsets"), then)),
+        os.path.join(base, "checkpoint-end-offsets"),
+    )
 
 
-def _current_end_offsets(spark: SparkSession, base: str) -> DataFrame:
-    return read_latest(
-        spark, os.path.join(base, "end_offsets"), _struct("topic string, partition int, end_offset bigint"),
-        ["topic", "partition"],
-    )
+def _current(spark: SparkSession, base: str, table: str, ddl: str, key: list[str], column: str = "batch_id") -> DataFrame:
+    return read_latest(spark, os.path.join(base, table), _struct(ddl), key, column)
 
 
 def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,37 +269,50 @@ def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     The log stream maintains end offsets per partition; the commit stream
     maintains each group partition's latest commit (greatest committed_at,
-    then committed_offset, whatever order commits arrive in).  Both are
-    update changelogs with state bounded by the number of partitions; the lag
-    table joins their current rows.
+    then committed_offset, whatever order commits arrive in).  Both state
+    stores hold one row per partition.  After each micro-batch of either
+    stream, the lag of every group partition that batch touched is recomputed
+    against the other table's current rows and appended to the lag table,
+    versioned by write time; the lag table's current rows are the report.
     """
     base = _job_dir(spark, "group-lag-stream", folder)
-    _maintain_end_offsets(spark, folder, base)
+    lag_path = os.path.join(base, "lag")
+
+    def write_lag(rows: DataFrame) -> None:
+        lag = rows.select(
+            *O.GROUP_KEY,
+            "committed_offset",
+            F.coalesce(F.col("end_offset"), F.lit(0).cast("long")).alias("end_offset"),
+            (F.coalesce(F.col("end_offset"), F.lit(0).cast("long")) - F.col("committed_offset")).alias("lag"),
+        )
+        append_version(lag, lag_path, time.time_ns() // 1000, "version")
+
+    def after_ends(batch: DataFrame, _: int) -> None:
+        commits = _current(spark, base, "commits", LATEST_COMMITS, O.GROUP_KEY)
+        write_lag(commits.join(batch, O.TP))
+
+    def after_commits(batch: DataFrame, _: int) -> None:
+        ends = _current(spark, base, "end_offsets", END_OFFSETS, O.TP)
+        write_lag(batch.join(ends, O.TP, "left"))
+
+    _maintain_end_offsets(spark, folder, base, after_ends)
     commits = read_table_stream(
         spark, folder, "offset_commits", ["group_id", "topic", "partition", "committed_at", "committed_offset"]
     )
     latest = commits.groupBy(*O.GROUP_KEY).agg(F.max(F.struct("committed_at", "committed_offset")).alias("c")).select(
         *O.GROUP_KEY, F.col("c.committed_offset").alias("committed_offset")
     )
-    _changelog(latest, os.path.join(base, "commits"), os.path.join(base, "checkpoint-commits"))
-    current_commits = read_latest(
-        spark, os.path.join(base, "commits"),
-        _struct("group_id string, topic string, partition int, committed_offset bigint"), O.GROUP_KEY,
+    _run(
+        latest.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(base, "commits"), after_commits)),
+        os.path.join(base, "checkpoint-commits"),
     )
-    ends = _current_end_offsets(spark, base)
+    ends = _current(spark, base, "end_offsets", END_OFFSETS, O.TP)
     topics = read_table(spark, folder, "topics")
     parts = O.listed_partitions(topics).unionByName(
         ends.select("topic", "partition").join(topics.select("topic"), "topic", "left_anti")
     )
-    return (
-        current_commits.join(parts, O.TP, "left_semi")
-        .join(ends, O.TP, "left")
-        .select(
-            *O.GROUP_KEY,
-            "committed_offset",
-            F.coalesce(F.col("end_offset"), F.lit(0).cast("long")).alias("end_offset"),
-            (F.coalesce(F.col("end_offset"), F.lit(0).cast("long")) - F.col("committed_offset")).alias("lag"),
-        )
+    return _current(spark, base, "lag", LAG, O.GROUP_KEY, "version").join(parts, O.TP, "left_semi").select(
+        *O.GROUP_KEY, "committed_offset", "end_offset", "lag"
     )
 
 
