@@ -344,11 +344,14 @@ def range_assignment(members: DataFrame, commits: DataFrame, topics: DataFrame,
     mem = mem.withColumn("_i", F.row_number().over(Window.partitionBy("group_id").orderBy("member_id")) - 1)
     m = mem.groupBy("group_id").agg(F.count(F.lit(1)).alias("_m"))
     parts = topic_partitions(topics, records)
+    # Position of each partition in its topic's ascending list (partition numbers seen in the log
+    # for an unlisted topic need not be 0..n-1); one window row per partition of a topic.
+    parts = parts.withColumn("_pos", F.row_number().over(Window.partitionBy("topic").orderBy("partition")) - 1)
     n = parts.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
     grid = group_topics.join(m, "group_id").join(n, "topic").join(parts, "topic")
     q = F.floor(F.col("_n") / F.col("_m")).cast("long")
     r = (F.col("_n") - q * F.col("_m")).cast("long")
-    p = F.col("partition").cast("long")
+    p = F.col("_pos").cast("long")
     idx = F.when(p < r * (q + 1), F.floor(p / (q + 1))).otherwise(
         r + F.floor((p - r * (q + 1)) / F.when(q > 0, q))
     ).cast("long")

@@ -220,17 +220,18 @@ mem AS (
     SELECT group_id, member_id, row_number() OVER (PARTITION BY group_id ORDER BY member_id) - 1 AS i,
            count(*) OVER (PARTITION BY group_id) AS m
     FROM (SELECT DISTINCT group_id, member_id FROM group_members WHERE group_id IN (SELECT group_id FROM gt))),
+ranked AS (SELECT topic, partition, row_number() OVER (PARTITION BY topic ORDER BY partition) - 1 AS pos FROM parts),
 n AS (SELECT topic, count(*) AS n FROM parts GROUP BY topic),
 grid AS (
-    SELECT g.group_id, g.topic, p.partition, n.n, mm.m
-    FROM gt g JOIN parts p ON g.topic = p.topic JOIN n ON n.topic = g.topic
+    SELECT g.group_id, g.topic, p.partition, p.pos, n.n, mm.m
+    FROM gt g JOIN ranked p ON g.topic = p.topic JOIN n ON n.topic = g.topic
     JOIN (SELECT DISTINCT group_id, m FROM mem) mm ON mm.group_id = g.group_id),
 idx AS (
     SELECT *, n // m AS q, n % m AS r FROM grid)
 SELECT x.group_id, x.topic, x.partition, mem.member_id
 FROM idx x JOIN mem ON mem.group_id = x.group_id AND mem.i =
-    CASE WHEN x.partition < x.r * (x.q + 1) THEN x.partition // (x.q + 1)
-         ELSE x.r + (x.partition - x.r * (x.q + 1)) // x.q END
+    CASE WHEN x.pos < x.r * (x.q + 1) THEN x.pos // (x.q + 1)
+         ELSE x.r + (x.pos - x.r * (x.q + 1)) // x.q END
 """
 
 STALLED_PARTITIONS_SQL = "WITH " + _LAG_CTE + """,

@@ -43,3 +43,19 @@ def test_merge_is_idempotent(spark):
     once = merge_by_key(target, updates, ["k"])
     twice = merge_by_key(once, updates, ["k"])
     assert sorted(once.collect()) == sorted(twice.collect()) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_range_assignment_uses_sorted_positions(spark):
+    # Made-up group: two members, one unlisted topic whose log holds partitions 0, 3 and 7 only.
+    members = spark.createDataFrame(
+        [("g", "m2", None, "h", None), ("g", "m1", None, "h", None)],
+        "group_id string, member_id string, client_id string, host string, joined_at timestamp",
+    )
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 1, None, "m1", "")],
+        "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp, member_id string, metadata string",
+    )
+    topics = spark.createDataFrame([], "topic string, partitions int")
+    records = spark.createDataFrame([("t", p, 0) for p in (0, 3, 7)], "topic string, partition int, offset bigint")
+    got = sorted((r.partition, r.member_id) for r in O.range_assignment(members, commits, topics, records).collect())
+    assert got == [(0, "m1"), (3, "m1"), (7, "m2")]
