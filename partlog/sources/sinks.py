@@ -21,7 +21,7 @@ def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
 
 
 def kafka_writer_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
-    """Producer settings of the reference service: one acknowledgement, Snappy batches."""
+    """Producer settings: one acknowledgement per write, Snappy-compressed batches."""
     return {
         "kafka.bootstrap.servers": bootstrap_servers,
         "topic": topic,
