@@ -59,3 +59,14 @@ def test_range_assignment_uses_sorted_positions(spark):
     records = spark.createDataFrame([("t", p, 0) for p in (0, 3, 7)], "topic string, partition int, offset bigint")
     got = sorted((r.partition, r.member_id) for r in O.range_assignment(members, commits, topics, records).collect())
     assert got == [(0, "m1"), (3, "m1"), (7, "m2")]
+
+
+def test_kafka_options_match_the_producer_and_consumer_settings():
+    # Built from options only; no broker is reachable from the tests.
+    from partlog.sources.sinks import kafka_reader_options, kafka_writer_options
+
+    w = kafka_writer_options("broker:9092", "orders.placed")
+    assert w == {"kafka.bootstrap.servers": "broker:9092", "topic": "orders.placed", "kafka.acks": "1",
+                 "kafka.compression.type": "snappy"}
+    r = kafka_reader_options("broker:9092", "orders.placed")
+    assert r["subscribe"] == "orders.placed" and r["startingOffsets"] == "earliest"
