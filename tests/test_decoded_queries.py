@@ -328,3 +328,25 @@ def test_schema_drift_report(spark, folder):
             counts[(r["topic"], field, jtype)] += 1
     got = {(r.topic, r.field, r.json_type): r.records for r in topic_jobs.schema_drift_report(spark, data_dir(folder)).collect()}
     assert got == dict(counts)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reconcile_logs_vs_topic(spark, folder):
+    parsed = spark_rows(log_jobs.parse_receipt_log_lines(spark, data_dir(folder)))
+    con = duck(folder)
+    con.register("parsed", pd.DataFrame([(r[2], r[4], r[5]) for r in parsed], columns=["id", "partition", "offset"]))
+    _, expected = rows(folder, """
+        WITH r AS (SELECT partition, "offset", id FROM decoded
+                   WHERE NOT rejected AND topic = 'orders.placed' AND received_us IS NOT NULL),
+        logged AS (SELECT r.* FROM r WHERE EXISTS (SELECT 1 FROM parsed p
+                   WHERE p.partition = r.partition AND p."offset" = r."offset" AND p.id = r.id)),
+        log_only_pairs AS (SELECT DISTINCT partition, "offset" FROM parsed p WHERE NOT EXISTS (SELECT 1 FROM logged l
+                 WHERE l.partition = p.partition AND l."offset" = p."offset"))
+        SELECT p.partition,
+               (SELECT count(*) FROM r WHERE r.partition = p.partition)::BIGINT AS receipts,
+               (SELECT count(*) FROM logged l WHERE l.partition = p.partition)::BIGINT AS logged,
+               (SELECT count(*) FROM log_only_pairs o WHERE o.partition = p.partition)::BIGINT AS log_only,
+               ((SELECT count(*) FROM r WHERE r.partition = p.partition)
+                - (SELECT count(*) FROM logged l WHERE l.partition = p.partition))::BIGINT AS unlogged
+        FROM (SELECT unnest(range(50))::INT AS partition) p""")
+    assert same_rows(spark_rows(log_jobs.reconcile_logs_vs_topic(spark, data_dir(folder))), expected)
