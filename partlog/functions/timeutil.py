@@ -34,10 +34,6 @@ def ntz_micros(name: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
 
 
-def from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)
-
-
 def floor_to(ts: Column | str, unit_micros: int) -> Column:
     """Start of the UTC bucket (minute, hour, ...) that holds ``ts``."""
     us = micros(ts)
@@ -56,10 +52,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def diff_micros(later: Column | str, earlier: Column | str) -> Column:
-    return micros(later) - micros(earlier)
-
-
 def rfc3339_utc(ts: Column | str) -> Column:
     """RFC 3339 text in UTC as Go prints a time: trailing fraction zeros and a bare point removed.
 

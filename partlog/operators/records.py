@@ -118,13 +118,6 @@ def receipts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def measurable_receipts(decoded: DataFrame) -> DataFrame:
-    """Receipts with a read time and a real (non-zero) message time, for latency statistics."""
-    return receipts(
-        decoded.where(F.col("received_at").isNotNull() & (F.col("msg_us") != F.lit(ZERO_TIME_MICROS)))
-    )
-
-
 def peek(records: DataFrame, topic: str, n: int = 10, oversample: int = 4) -> DataFrame:
     """First ``n`` distinct records of a topic by (offset, partition), values as stored.
 

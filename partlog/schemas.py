@@ -58,7 +58,6 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 # Outputs.
-RECORD = schema(("topic", S), ("partition", I), ("offset", L), ("key", B), ("value", B), ("timestamp", T))
 RECEIPT = schema(
     ("topic", S), ("id", S), ("seq_number", L), ("partition", I), ("offset", L), ("latency_us", L)
 )
