@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from partlog.functions.duration import go_duration, parse_go_duration_ns
 from partlog.functions.timeutil import micros, utc_hour, utc_minute
+from partlog.wire import RECEIPT_FIELDS, RECEIPT_PREFIX
 
 RECEIPT_LINE = (
-    r"message received: id=(.*) seq=(-?[0-9]+) partition=(-?[0-9]+) offset=(-?[0-9]+) latency=([^ ]+)$"
+    RECEIPT_PREFIX + r"id=(.*) seq=(-?[0-9]+) partition=(-?[0-9]+) offset=(-?[0-9]+) latency=([^ ]+)$"
 )
 
 
@@ -30,17 +31,16 @@ def receipt_lines(decoded: DataFrame) -> DataFrame:
     nanos = (micros("received_at").cast("decimal(38,0)") - F.col("msg_us").cast("decimal(38,0)")) * F.lit(1000) - F.col(
         "msg_ns"
     ).cast("decimal(38,0)")
-    line = F.concat(
-        F.lit("message received: id="), F.col("id"),
-        F.lit(" seq="), F.col("seq_number").cast("string"),
-        F.lit(" partition="), F.col("partition").cast("string"),
-        F.lit(" offset="), F.col("offset").cast("string"),
-        F.lit(" latency="), go_duration(nanos),
-    )
+    values = (F.col("id"), F.col("seq_number").cast("string"), F.col("partition").cast("string"),
+              F.col("offset").cast("string"), go_duration(nanos))
+    parts = [F.lit(RECEIPT_PREFIX)]
+    for i, (name, value) in enumerate(zip(RECEIPT_FIELDS, values)):
+        parts += [F.lit((" " if i else "") + name + "="), value]
+    line = F.concat(*parts)
     return read.select("partition", "offset", line.alias("line"))
 
 
-def search_logs(logs: DataFrame, contains: str = "message received") -> DataFrame:
+def search_logs(logs: DataFrame, contains: str = RECEIPT_PREFIX.rstrip(": ")) -> DataFrame:
     """Lines of all pods containing ``contains`` (case-sensitive); repeats stay, as a merged grep shows them."""
     return logs.where(F.col("line").contains(contains)).select("pod", "logged_at", "line")
 
@@ -70,7 +70,7 @@ def parse_receipt_lines(logs: DataFrame) -> DataFrame:
     """
     trimmed = F.regexp_replace(F.col("line"), r"[\s\r]+$", "")
     tail = F.regexp_extract(trimmed, RECEIPT_LINE, 0)
-    candidates = spread(logs.where(F.col("line").contains("message received: id="))).select(
+    candidates = spread(logs.where(F.col("line").contains(RECEIPT_PREFIX + "id="))).select(
         "pod", "logged_at", tail.alias("_t")
     ).where(F.col("_t") != "")
     head = F.substring_index(F.col("_t"), " seq=", 1)
@@ -79,7 +79,7 @@ def parse_receipt_lines(logs: DataFrame) -> DataFrame:
     out = candidates.select(
         "pod",
         "logged_at",
-        F.substring(head, len("message received: id=") + 1, 1 << 30).alias("id"),
+        F.substring(head, len(RECEIPT_PREFIX + "id=") + 1, 1 << 30).alias("id"),
         F.substring_index(rest, " partition=", 1).try_cast("long").alias("seq_number"),
         _between(rest, " partition=", " offset=").try_cast("int").alias("partition"),
         _between(rest, " offset=", " latency=").try_cast("long").alias("offset"),

@@ -15,24 +15,21 @@ from partlog.functions.ids import derived_uuid
 from partlog.functions.jsoncodec import request_count
 from partlog.functions.timeutil import micros, rfc3339_utc, utc_hour
 from partlog.operators.sequence import prefix_sum
+from partlog.wire import COUNT_OUT_OF_RANGE, INVALID_BODY, MAX_COUNT, MIN_COUNT, PAYLOAD_PREFIX, SOURCE
 
-MAX_COUNT = 1_000_000
-BAD_BODY = "invalid request body"
 
 # Messages generated per task slice: a large request is cut into slices so its
 # rows spread over many tasks instead of one.
 GENERATION_SLICE = 100_000
 
 
-def validate_requests(requests: DataFrame, max_count: int = MAX_COUNT) -> DataFrame:
+def validate_requests(requests: DataFrame) -> DataFrame:
     """Adds ``count``, ``status`` and ``error`` to each request row, as the HTTP handler decides them."""
     checked = requests.withColumn("_c", request_count(F.col("body")))
     count = F.col("_c.count")
-    status = F.when(F.col("_c.invalid") | ~count.between(1, max_count), F.lit(400)).otherwise(F.lit(200))
-    error = (
-        F.when(F.col("_c.invalid"), F.lit(BAD_BODY))
-        .when(~count.between(1, max_count), F.lit(f"count must be between 1 and {max_count}"))
-    )
+    in_range = count.between(MIN_COUNT, MAX_COUNT)
+    status = F.when(F.col("_c.invalid") | ~in_range, F.lit(400)).otherwise(F.lit(200))
+    error = F.when(F.col("_c.invalid"), F.lit(INVALID_BODY)).when(~in_range, F.lit(COUNT_OUT_OF_RANGE))
     return checked.withColumn("count", count).withColumn("status", status).withColumn("error", error).drop("_c")
 
 
@@ -71,9 +68,9 @@ def generate_messages(validated: DataFrame) -> DataFrame:
         "run_id",
         "seq_number",
         derived_uuid(F.col("run_id"), F.col("seq_number")).alias("id"),
-        F.concat(F.lit("message payload "), F.col("seq_number").cast("string")).alias("payload"),
+        F.concat(F.lit(PAYLOAD_PREFIX), F.col("seq_number").cast("string")).alias("payload"),
         "timestamp",
-        F.lit("producer").alias("source"),
+        F.lit(SOURCE).alias("source"),
     )
 
 
@@ -116,9 +113,9 @@ def produce_plan(validated: DataFrame, ends: DataFrame, topic: str, partitions:
         "run_id",
         "seq_number",
         F.expr("uuid()").alias("id"),
-        F.concat(F.lit("message payload "), F.col("seq_number").cast("string")).alias("payload"),
+        F.concat(F.lit(PAYLOAD_PREFIX), F.col("seq_number").cast("string")).alias("payload"),
         clock.alias("timestamp"),
-        F.lit("producer").alias("source"),
+        F.lit(SOURCE).alias("source"),
         (F.col("_first") + F.col("seq_number")).alias("_g"),
     )
     routed = route(encode(messages), F.col("_g"), ends, topic, partitions)
@@ -171,8 +168,8 @@ def generate(spark, count: int, run_id: int | None = None, clock: Column | None
     msg_id = derived_uuid(F.lit(run_id), F.col("seq_number")) if run_id is not None else F.expr("uuid()")
     return seq.select(
         msg_id.alias("id"),
-        F.concat(F.lit("message payload "), F.col("seq_number").cast("string")).alias("payload"),
+        F.concat(F.lit(PAYLOAD_PREFIX), F.col("seq_number").cast("string")).alias("payload"),
         (clock if clock is not None else F.current_timestamp()).alias("timestamp"),
-        F.lit("producer").alias("source"),
+        F.lit(SOURCE).alias("source"),
         "seq_number",
     )
