@@ -52,7 +52,7 @@ def sequence_numbers(runs: DataFrame, slice_size: int = GENERATION_SLICE) -> Dat
     slices = runs.select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("count") - 1) / slice_size).cast("long"))).alias("_slice")
     )
-    slices = slices.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = slices.repartition(spark.sparkContext.defaultParallelism)
     lo = F.col("_slice") * F.lit(slice_size)
     hi = F.least(F.col("count"), lo + F.lit(slice_size)) - 1
     return slices.select("*", F.explode(F.sequence(lo, hi)).alias("seq_number")).drop("_slice")

@@ -61,7 +61,7 @@ def spread_by_position(records: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *POSITION)
+    return records.repartition(cores, *POSITION)
 
 
 def decode_records(

@@ -24,7 +24,7 @@ def prefix_sum(df: DataFrame, order: list[str], weight: Column | None = None, na
     """
     spark = df.sparkSession
     shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = spark.sparkContext.defaultParallelism
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     ranged = (
         df.withColumn("_w", w)
