@@ -51,9 +51,13 @@ def decode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records with reasons, written to a quarantine table for inspection and replay."""
+    allow_nested_duplicate_keys(spark)
+    rejects = R.decode_records(
+        topic_log(spark, folder), carry=["value"], fields=["rejected", "reason"], where=F.col("rejected")
+    )
     out = fresh_dir(spark, "quarantine")
-    write_table(R.quarantine(decoded(spark, folder, carry=["value"])), out)
-    return spark.read.parquet(out)
+    write_table(R.quarantine(rejects), out)
+    return read_rejects(spark, out)
 
 
 def consume(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, out_dir: str | None = None) -> tuple[str, str]:
