@@ -128,30 +128,30 @@ def pod_throughput(parsed: DataFrame) -> DataFrame:
 def reconcile_logs(receipts: DataFrame, parsed: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per partition: receipts, how many were logged with the same id, logged-only positions, unlogged.
 
-    ``receipts`` are read receipts (received_at not null) of the topic;
-    ``partitions`` lists the topic's partitions.
+    ``receipts`` are read receipts (received_at not null) of the topic, one per
+    position; ``partitions`` lists the topic's partitions.  One full outer join
+    on (partition, offset, id) lines receipts up with logged lines, so the
+    topic side is computed once.
     """
-    logged_pos = parsed.select("partition", "offset", "id").distinct()
-    matched = receipts.join(logged_pos, ["partition", "offset", "id"], "left_semi")
-    per_receipts = receipts.groupBy("partition").agg(F.count(F.lit(1)).alias("receipts"))
-    per_logged = matched.groupBy("partition").agg(F.count(F.lit(1)).alias("logged"))
-    matched_pairs = matched.select("partition", "offset").distinct()
-    log_only = (
-        parsed.select("partition", "offset").distinct()
-        .join(matched_pairs, ["partition", "offset"], "left_anti")
-        .groupBy("partition")
-        .agg(F.count(F.lit(1)).alias("log_only"))
+    r = receipts.select("partition", "offset", "id", F.lit(True).alias("_r"))
+    logged = parsed.select("partition", "offset", "id").distinct().withColumn("_l", F.lit(True))
+    both = r.join(logged, ["partition", "offset", "id"], "full")
+    is_r, is_l = F.coalesce("_r", F.lit(False)), F.coalesce("_l", F.lit(False))
+    per_position = both.groupBy("partition", "offset").agg(
+        F.count_if(is_r).alias("_receipts"),
+        F.count_if(is_r & is_l).alias("_logged"),
+        F.max(is_l).alias("_in_log"),
+    )
+    per_partition = per_position.groupBy("partition").agg(
+        F.sum("_receipts").alias("receipts"),
+        F.sum("_logged").alias("logged"),
+        F.count_if(F.col("_in_log") & (F.col("_logged") == 0)).alias("log_only"),
     )
     zero = F.lit(0).cast("long")
-    return (
-        partitions.join(per_receipts, "partition", "left")
-        .join(per_logged, "partition", "left")
-        .join(log_only, "partition", "left")
-        .select(
-            "partition",
-            F.coalesce("receipts", zero).alias("receipts"),
-            F.coalesce("logged", zero).alias("logged"),
-            F.coalesce("log_only", zero).alias("log_only"),
-            (F.coalesce("receipts", zero) - F.coalesce("logged", zero)).alias("unlogged"),
-        )
+    return partitions.join(per_partition, "partition", "left").select(
+        "partition",
+        F.coalesce(F.col("receipts").cast("long"), zero).alias("receipts"),
+        F.coalesce(F.col("logged").cast("long"), zero).alias("logged"),
+        F.coalesce("log_only", zero).alias("log_only"),
+        (F.coalesce(F.col("receipts").cast("long"), zero) - F.coalesce(F.col("logged").cast("long"), zero)).alias("unlogged"),
     )

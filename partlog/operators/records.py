@@ -184,20 +184,24 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int | None
 def dedupe_messages_by_id(valid: DataFrame) -> DataFrame:
     """Exactly-once view: one row per non-empty id (its earliest copy), every empty-id row kept.
 
-    Earliest is the smallest (record timestamp, topic, partition, offset).  The
-    pick is a ``min_by`` aggregate with map-side partial aggregation, so an id
-    repeated millions of times still reduces before the shuffle.
+    Earliest is the smallest (record timestamp, topic, partition, offset).  One
+    aggregation does both cases: rows group by id, except empty ids, which
+    group by their own position.  ``min_by`` partially aggregates map-side, so
+    an id repeated millions of times still reduces before the shuffle.
     """
+    empty = F.col("id") == ""
+    group = F.struct(
+        F.col("id"),
+        F.when(empty, F.col("topic")).alias("t"),
+        F.when(empty, F.col("partition")).alias("p"),
+        F.when(empty, F.col("offset")).alias("o"),
+    )
     order_key = F.struct("timestamp", "topic", "partition", "offset")
-    with_id = valid.where(F.col("id") != "")
-    picked = with_id.groupBy("id").agg(
+    picked = valid.groupBy(group.alias("_g")).agg(
         F.min_by(F.struct("topic", "partition", "offset", "seq_number"), order_key).alias("r"),
         F.count(F.lit(1)).alias("copies"),
-    ).select("r.topic", "r.partition", "r.offset", "id", "r.seq_number", "copies")
-    empty = valid.where(F.col("id") == "").select(
-        "topic", "partition", "offset", "id", "seq_number", F.lit(1).cast("long").alias("copies")
     )
-    return picked.unionByName(empty)
+    return picked.select("r.topic", "r.partition", "r.offset", F.col("_g.id").alias("id"), "r.seq_number", "copies")
 
 
 def duplicate_message_report(valid: DataFrame) -> DataFrame:
