@@ -398,3 +398,33 @@ def start_from(records: DataFrame, start: str = "earliest", ends: DataFrame | No
     joined = records.join(F.broadcast(ends.select(*TP, "end_offset")), TP, "left")
     kept = joined.where(F.col("offset") >= F.coalesce(F.col("end_offset"), F.lit(0).cast("long")))
     return kept.drop("end_offset")
+
+
+def catch_up_eta(commits: DataFrame, lag: DataFrame, window_us: int = MICROS_PER_HOUR) -> DataFrame:
+    """Per lagging group partition: commit progress over the trailing window and the time to clear the lag.
+
+    The report time is the latest commit in the log.  ``offsets_per_s`` is the
+    committed offset now minus the committed offset at (report time - window),
+    over the window; ``eta_s`` is lag / rate, null when the group made no
+    progress (or had no commit) at the window's start.  Both positions come
+    from ``max_by`` aggregates per partition.
+    """
+    report_us = commits.agg(F.max(micros("committed_at")).alias("t")).first()["t"]
+    schema_cols = [*GROUP_KEY, "lag", F.lit(None).cast("double").alias("offsets_per_s"),
+                   F.lit(None).cast("double").alias("eta_s")]
+    if report_us is None:
+        return lag.limit(0).select(*schema_cols)
+    start_us = report_us - window_us
+    order = F.struct("committed_at", "committed_offset")
+    before = (
+        commits.where(micros("committed_at") <= F.lit(start_us))
+        .groupBy(*GROUP_KEY)
+        .agg(F.max_by("committed_offset", order).alias("_start_offset"))
+    )
+    rate = (F.col("committed_offset") - F.col("_start_offset")) / F.lit(window_us / 1_000_000)
+    return (
+        lag.where(F.col("committed_offset").isNotNull() & (F.col("lag") > 0))
+        .join(before, GROUP_KEY, "left")
+        .select(*GROUP_KEY, "lag", rate.alias("offsets_per_s"))
+        .withColumn("eta_s", F.when(F.col("offsets_per_s") > 0, F.col("lag") / F.col("offsets_per_s")))
+    )

@@ -74,6 +74,11 @@ def stalled_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return O.stalled_partitions(_t(spark, folder, "offset_commits"), group_lag(spark, folder))
 
 
+def group_catch_up_eta(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each lagging group partition is committing, and when it would catch up at that pace."""
+    return O.catch_up_eta(_t(spark, folder, "offset_commits"), group_lag(spark, folder))
+
+
 def lag_history_hourly(
     spark: SparkSession, folder: str, first_hour_end: str = "2026-03-02T01:00:00Z", hours: int = 168
 ) -> DataFrame:
@@ -278,7 +283,19 @@ SELECT 'orders-audit' AS group_id, m.topic, m.partition, coalesce(l.o, e.end_off
 FROM mine m LEFT JOIN later l USING (topic, partition) LEFT JOIN ends e USING (topic, partition)
 """
 
+GROUP_CATCH_UP_ETA_SQL = "WITH " + _LAG_CTE + """,
+rep AS (SELECT epoch_us(max(committed_at)) AS t FROM offset_commits),
+before AS (
+    SELECT group_id, topic, partition, arg_max(committed_offset, (committed_at, committed_offset)) AS s
+    FROM offset_commits WHERE epoch_us(committed_at) <= (SELECT t FROM rep) - 3600000000 GROUP BY ALL)
+SELECT l.group_id, l.topic, l.partition, l.lag, (l.committed_offset - b.s) / 3600.0 AS offsets_per_s,
+       CASE WHEN (l.committed_offset - b.s) / 3600.0 > 0 THEN l.lag / ((l.committed_offset - b.s) / 3600.0) END AS eta_s
+FROM lag l LEFT JOIN before b USING (group_id, topic, partition)
+WHERE l.committed_offset IS NOT NULL AND l.lag > 0
+"""
+
 REFERENCE_SQL = {
+    "group_catch_up_eta": GROUP_CATCH_UP_ETA_SQL,
     "stalled_partitions": STALLED_PARTITIONS_SQL,
     "lag_history_hourly": LAG_HISTORY_HOURLY_SQL,
     "reset_offsets_to_datetime": RESET_OFFSETS_TO_DATETIME_SQL,
