@@ -108,3 +108,19 @@ def test_consume_from_latest_reads_only_new_records(spark, tmp_path):
     got = S.consume_from_latest(spark, folder, group="new")
     assert got.count() == R.valid_messages(newer).count()
     assert S.consume_from_latest(spark, folder, group="new").count() == got.count()
+
+
+def test_dedupe_stream_remembers_ids_across_runs(spark, tmp_path):
+    src = data_dir("sf0.001")
+    folder = str(tmp_path)
+    log = read_table(spark, src, "topic_records")
+    first = log.where(F.col("offset") % 3 == 0)
+    later = log.where(F.col("offset") % 3 != 0).unionByName(first)
+    first.write.parquet(os.path.join(folder, "topic_records.parquet"))
+    S.dedupe_messages_stream(spark, folder).count()
+    later.write.mode("append").parquet(os.path.join(folder, "topic_records.parquet"))
+    got = S.dedupe_messages_stream(spark, folder)
+    valid = R.valid_messages(log, fields=["id"])
+    named = got.where("id != ''")
+    assert named.count() == named.select("id").distinct().count() == valid.where("id != ''").select("id").distinct().count()
+    assert got.where("id = ''").count() == valid.where("id = ''").count()
