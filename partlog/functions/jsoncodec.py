@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 
 from partlog.functions.timeutil import ZERO_TIME_MICROS
 
-# Field names of the message, in the producer's key order.
-MESSAGE_FIELDS = ("id", "payload", "timestamp", "source", "seq_number")
-
 # Jackson options that make from_json reject what Go's decoder rejects.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -108,9 +105,6 @@ def _stage(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
 
 
-DECODED_FIELDS = ("rejected", "reason", "id", "payload", "source", "seq_number", "msg_us", "msg_ns")
-
-
 def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     """Decode the JSON message in column ``value`` (binary or string); adds the decoded fields.
 
