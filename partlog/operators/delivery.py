@@ -9,10 +9,11 @@ heavily retried id cannot blow up a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlog.functions.timeutil import micros
+from partlog.operators.sequence import prefix_sum
 
 HOUR_US = 3_600_000_000
 
@@ -61,13 +62,15 @@ def delivery_funnel(writes: DataFrame, ids: DataFrame, validated: DataFrame) ->
 def sequence_gaps(writes: DataFrame, ids: DataFrame) -> DataFrame:
     """Per run, maximal ranges of acknowledged sequence numbers whose message never reached the topic.
 
-    Gaps-and-islands: consecutive numbers share ``seq - rank``.  Runs are
-    bounded by the request size limit, so one run's missing writes fit a task.
+    Gaps-and-islands: consecutive numbers of a run share ``seq - rank``.  The
+    rank is global over (run, seq) rather than per run, so a run with millions
+    of missing writes is ranked across many range partitions instead of in one
+    window task; the island aggregation then combines map-side.
     """
     missing = with_topic_facts(writes, ids).where(F.col("error").isNull() & ~F.col("in_topic"))
     nums = missing.select("run_id", "seq_number").distinct()
-    w = Window.partitionBy("run_id").orderBy("seq_number")
-    islands = nums.withColumn("_grp", F.col("seq_number") - F.row_number().over(w))
+    ranked = prefix_sum(nums, ["run_id", "seq_number"], name="_rank")
+    islands = ranked.withColumn("_grp", F.col("seq_number") - F.col("_rank"))
     return islands.groupBy("run_id", "_grp").agg(
         F.min("seq_number").alias("seq_start"), F.max("seq_number").alias("seq_end")
     ).select("run_id", "seq_start", "seq_end", (F.col("seq_end") - F.col("seq_start") + 1).alias("missing"))

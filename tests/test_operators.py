@@ -70,3 +70,35 @@ def test_kafka_options_match_the_producer_and_consumer_settings():
                  "kafka.compression.type": "snappy"}
     r = kafka_reader_options("broker:9092", "orders.placed")
     assert r["subscribe"] == "orders.placed" and r["startingOffsets"] == "earliest"
+
+
+def test_sequence_gaps_match_brute_force(spark):
+    from partlog.operators import delivery as D
+
+    # Made-up write log: one run whose missing writes form a long island (spread over many
+    # range partitions), short islands, a failed write, copies of a write and a present write.
+    rows = [(1, n, f"m{n}", None) for n in range(0, 400)]
+    rows += [(1, n, f"m{n}", None) for n in (500, 502, 503, 600)]
+    rows += [(2, n, f"k{n}", None) for n in (1, 2, 3, 7, 7, 8)]
+    rows += [(2, 4, "k4", "timeout"), (3, 1, "present", None), (3, 2, "gone", None)]
+    writes = spark.createDataFrame(rows, "run_id long, seq_number long, message_id string, error string")
+    ids = spark.createDataFrame(
+        [("present", 1, None)], "id string, copies long, first_copy struct<received_at:timestamp,timestamp:timestamp>"
+    )
+    got = sorted(tuple(r) for r in D.sequence_gaps(writes, ids).collect())
+
+    missing = {}
+    for run, seq, mid, err in rows:
+        if err is None and mid != "present":
+            missing.setdefault(run, set()).add(seq)
+    want = []
+    for run, nums in missing.items():
+        start = None
+        for n in sorted(nums):
+            if start is None or n != prev + 1:
+                if start is not None:
+                    want.append((run, start, prev, prev - start + 1))
+                start = n
+            prev = n
+        want.append((run, start, prev, prev - start + 1))
+    assert got == sorted(want)
