@@ -89,25 +89,41 @@ def end_to_end_latency(writes: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
+def _time_bin(name: str, width_us: int):
+    """``floor(t / width_us)`` in exact integer arithmetic (times before 1970 included)."""
+    return F.expr(f"({name} - pmod({name}, {int(width_us)}L)) div {int(width_us)}L")
+
+
 def retry_matches(retries: DataFrame, originals: DataFrame, window_us: int = HOUR_US) -> DataFrame:
     """Each retry record paired with originals of the same id written within ``window_us`` before it.
 
-    An equi-join on id with the time window as a join condition; unmatched
-    retries keep one row with null original columns.
+    A binned range join: a retry falls in time bin ``floor(t / window_us)``, and
+    an original can only match retries of its own bin or the next one, so each
+    original is listed under both and the join key is (id, bin).  Every pair
+    meets in exactly one bin, and a heavily retried id is spread over its time
+    bins instead of meeting all of its copies in one task.  Unmatched retries
+    keep one row with null original columns.
     """
     r = retries.where(F.col("id") != "").select(
         F.col("partition").alias("retry_partition"),
         F.col("offset").alias("retry_offset"),
         "id",
         micros("timestamp").alias("_rt"),
-    )
+    ).withColumn("_bin", _time_bin("_rt", window_us))
     o = originals.where(F.col("id") != "").select(
         F.col("id").alias("_oid"),
         F.col("partition").alias("orig_partition"),
         F.col("offset").alias("orig_offset"),
         micros("timestamp").alias("_ot"),
+    ).where(F.col("_ot").isNotNull())
+    own = _time_bin("_ot", window_us)
+    o = o.withColumn("_obin", F.explode(F.array(own, own + 1)))
+    cond = (
+        (F.col("id") == F.col("_oid"))
+        & (F.col("_bin") == F.col("_obin"))
+        & (F.col("_ot") >= F.col("_rt") - F.lit(window_us))
+        & (F.col("_ot") <= F.col("_rt"))
     )
-    cond = (F.col("id") == F.col("_oid")) & (F.col("_ot") >= F.col("_rt") - F.lit(window_us)) & (F.col("_ot") <= F.col("_rt"))
     return r.join(o, cond, "left").select(
         "retry_partition",
         "retry_offset",

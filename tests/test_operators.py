@@ -102,3 +102,49 @@ def test_sequence_gaps_match_brute_force(spark):
             prev = n
         want.append((run, start, prev, prev - start + 1))
     assert got == sorted(want)
+
+
+def test_retry_matches_match_brute_force(spark):
+    import datetime as dt
+
+    from partlog.operators import delivery as D
+
+    hour = 3_600_000_000
+    base = dt.datetime(2024, 1, 1, 0, 59, 59, 999999)
+    early = dt.datetime(1969, 12, 31, 23, 30)
+
+    def at(t, us):
+        return None if t is None else t + dt.timedelta(microseconds=us)
+
+    # Made-up records: delays of exactly 0 and one hour, one microsecond past the hour,
+    # an original after its retry, several originals for one retry, null times, empty ids
+    # and times before 1970.
+    originals = [
+        (0, 1, "a", at(base, 0)), (0, 2, "a", at(base, -hour)), (1, 3, "a", at(base, -hour - 1)),
+        (1, 4, "a", at(base, 5)), (0, 5, "b", at(base, -10)), (0, 6, "b", at(base, -20)),
+        (0, 7, "c", None), (0, 8, "", at(base, 0)), (1, 9, "e", at(early, 0)),
+    ]
+    retries = [
+        (0, 10, "a", at(base, 0)), (0, 11, "b", at(base, 0)), (1, 12, "c", at(base, 0)),
+        (1, 13, "d", None), (0, 14, "", at(base, 0)), (0, 15, "e", at(early, hour)),
+    ]
+    schema = "partition int, offset long, id string, timestamp timestamp"
+    o = spark.createDataFrame(originals, schema)
+    r = spark.createDataFrame(retries, schema)
+    got = [tuple(x) for x in D.retry_matches(r, o).collect()]
+
+    def us(t):
+        return None if t is None else round((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+
+    want = []
+    for rp, ro, rid, rt in retries:
+        if rid == "":
+            continue
+        pairs = [
+            (rp, ro, rid, op, oo, us(rt) - us(ot))
+            for op, oo, oid, ot in originals
+            if oid == rid and rt is not None and ot is not None and us(rt) - hour <= us(ot) <= us(rt)
+        ]
+        want += pairs or [(rp, ro, rid, None, None, None)]
+    key = lambda row: tuple((v is None, v) for v in row)
+    assert sorted(got, key=key) == sorted(want, key=key)
