@@ -103,7 +103,7 @@ def resume(records: DataFrame, commits: DataFrame, group: str, topic: str) -> Da
     table bounded by the topic's partition count.
     """
     pos = group_position(commits, group, topic)
-    mine = records.where(F.col("topic") == topic).join(pos, "partition", "left")
+    mine = records.where(F.col("topic") == topic).join(F.broadcast(pos), "partition", "left")
     unread = mine.where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
     return unread.select("topic", "partition", "offset", "key", "value", "timestamp").distinct()
 
@@ -113,7 +113,7 @@ def advance(records: DataFrame, commits: DataFrame, group: str, topic: str) -> D
     pos = group_position(commits, group, topic)
     returned = (
         records.where(F.col("topic") == topic)
-        .join(pos, "partition", "left")
+        .join(F.broadcast(pos), "partition", "left")
         .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
         .groupBy("partition")
         .agg((F.max("offset") + 1).alias("next_offset"))

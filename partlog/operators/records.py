@@ -158,7 +158,9 @@ def compact_topic_view(records: DataFrame, topics: DataFrame) -> DataFrame:
     with many versions never gathers its history in one task.
     """
     compacted = topics.where(F.col("cleanup_policy") == "compact").select("topic")
-    keyed = records.where(F.col("key").isNotNull()).join(compacted, "topic", "left_semi")
+    # The compacted topic names are bounded by the topic count; broadcasting them keeps
+    # the filter map-side.
+    keyed = records.where(F.col("key").isNotNull()).join(F.broadcast(compacted), "topic", "left_semi")
     latest = keyed.groupBy("topic", "partition", "key").agg(
         F.max_by(F.struct("offset", "value", "timestamp"), F.col("offset")).alias("r")
     )

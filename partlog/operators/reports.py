@@ -141,7 +141,9 @@ def retention_expired(topics: DataFrame, records: DataFrame, as_of: Column) -> D
     policy = topics.where((F.col("cleanup_policy") == "delete") & (F.col("retention_ms") >= 0)).select(
         "topic", "retention_ms"
     )
-    rows = records.select(*POSITION, "timestamp").distinct().join(policy, "topic")
+    # One row per listed topic: bounded by the topic count, so it is broadcast and a
+    # dominant topic does not gather in one join task.
+    rows = records.select(*POSITION, "timestamp").distinct().join(F.broadcast(policy), "topic")
     expired = micros("timestamp") < micros(as_of) - F.col("retention_ms") * F.lit(1000)
     return rows.groupBy(*TP).agg(
         F.count_if(expired).alias("expired"),
