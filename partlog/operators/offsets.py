@@ -185,8 +185,10 @@ def commit_anomalies(commits: DataFrame, records: DataFrame, topics: DataFrame)
     rewinds = with_prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
         *GROUP_KEY, "committed_at", F.lit("rewind").alias("kind"), "committed_offset", "previous_offset"
     )
+    # One end offset per partition (bounded by the partition count), broadcast so that a
+    # partition with a long commit history is checked map-side.
     ends = end_offsets(records, topics).select(*TP, "end_offset")
-    beyond = distinct.join(ends, TP).where(F.col("committed_offset") > F.col("end_offset")).select(
+    beyond = distinct.join(F.broadcast(ends), TP).where(F.col("committed_offset") > F.col("end_offset")).select(
         *GROUP_KEY,
         "committed_at",
         F.lit("beyond_end").alias("kind"),

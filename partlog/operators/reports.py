@@ -96,8 +96,9 @@ def heavy_hitter_keys(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of their topic's keyed records (exact counts)."""
     counts = key_counts(records)
     totals = counts.groupBy("topic").agg(F.sum("records").alias("_total"))
+    # One total per topic: bounded by the topic count, so every key count is checked map-side.
     return (
-        counts.join(totals, "topic")
+        counts.join(F.broadcast(totals), "topic")
         .where(F.col("records") >= F.col("_total") * F.lit(share))
         .select("topic", "key", F.col("records").alias("est_records"))
     )
