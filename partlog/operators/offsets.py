@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partlog.operators.scan import DEFAULT_BUCKET, ordered_scan, previous_row, running_max
-from partlog.functions.timeutil import MICROS_PER_HOUR, micros
+from partlog.functions.timeutil import MICROS_PER_HOUR, micros, utc_hour
 
 GROUP_KEY = ["group_id", "topic", "partition"]
 TP = ["topic", "partition"]
@@ -430,3 +430,28 @@ def catch_up_eta(commits: DataFrame, lag: DataFrame, window_us: int = MICROS_PER
         .select(*GROUP_KEY, "lag", rate.alias("offsets_per_s"))
         .withColumn("eta_s", F.when(F.col("offsets_per_s") > 0, F.col("lag") / F.col("offsets_per_s")))
     )
+
+
+def commit_activity_hourly(commits: DataFrame) -> DataFrame:
+    """Per group, topic and UTC hour: commits, partitions committed, net offsets advanced and rewinds.
+
+    A partition's step in an hour is its last committed offset of the hour
+    minus its last committed offset of the previous hour in which it
+    committed; its first hour has no step.  ``offsets_advanced`` sums the
+    steps (a rewind counts negative) and ``rewinds`` counts negative steps.
+    Commits are reduced to one row per partition and hour first, so the window
+    that finds the previous hour runs over hours, not over commits.
+    """
+    distinct = commits.select(*GROUP_KEY, "committed_at", "committed_offset").distinct()
+    per_hour = distinct.groupBy(*GROUP_KEY, utc_hour("committed_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("committed_offset", F.struct("committed_at", "committed_offset")).alias("_last"),
+    )
+    prev = F.lag("_last").over(Window.partitionBy(*GROUP_KEY).orderBy("hour"))
+    stepped = per_hour.withColumn("_step", F.col("_last") - prev)
+    return stepped.groupBy("group_id", "topic", "hour").agg(
+        F.sum("_n").cast("long").alias("commits"),
+        F.count(F.lit(1)).alias("partitions"),
+        F.coalesce(F.sum("_step"), F.lit(0)).cast("long").alias("offsets_advanced"),
+        F.count_if(F.col("_step") < 0).alias("rewinds"),
+    )

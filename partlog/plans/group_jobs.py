@@ -79,6 +79,11 @@ def group_catch_up_eta(spark: SparkSession, folder: str) -> DataFrame:
     return O.catch_up_eta(_t(spark, folder, "offset_commits"), group_lag(spark, folder))
 
 
+def commit_activity_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """How actively each group commits per topic and hour, and how far its offsets moved."""
+    return O.commit_activity_hourly(_t(spark, folder, "offset_commits"))
+
+
 def lag_history_hourly(
     spark: SparkSession, folder: str, first_hour_end: str = "2026-03-02T01:00:00Z", hours: int = 168
 ) -> DataFrame:
@@ -294,7 +299,21 @@ FROM lag l LEFT JOIN before b USING (group_id, topic, partition)
 WHERE l.committed_offset IS NOT NULL AND l.lag > 0
 """
 
+COMMIT_ACTIVITY_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, partition, committed_at, committed_offset FROM offset_commits),
+h AS (
+    SELECT group_id, topic, partition, to_timestamp((epoch_us(committed_at) // 3600000000) * 3600) AS hour,
+           count(*) AS n, arg_max(committed_offset, (committed_at, committed_offset)) AS last
+    FROM d GROUP BY ALL),
+s AS (
+    SELECT *, last - lag(last) OVER (PARTITION BY group_id, topic, partition ORDER BY hour) AS step FROM h)
+SELECT group_id, topic, hour, sum(n)::BIGINT AS commits, count(*)::BIGINT AS partitions,
+       coalesce(sum(step), 0)::BIGINT AS offsets_advanced, count(*) FILTER (WHERE step < 0)::BIGINT AS rewinds
+FROM s GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "commit_activity_hourly": COMMIT_ACTIVITY_HOURLY_SQL,
     "group_catch_up_eta": GROUP_CATCH_UP_ETA_SQL,
     "stalled_partitions": STALLED_PARTITIONS_SQL,
     "lag_history_hourly": LAG_HISTORY_HOURLY_SQL,
