@@ -202,23 +202,20 @@ def stalled_partitions(commits: DataFrame, lag: DataFrame, min_stall_us: int = M
     """Partitions with lag whose committed offset has not changed for at least ``min_stall_us``.
 
     ``since`` is the first commit of the trailing run of commits that all carry
-    the current offset; the report time is the latest commit in the log (one
-    scalar, fetched first).  Both come from aggregates, so no partition's
-    history is sorted in one task.
+    the current offset: the latest commit whose offset differs from the commit
+    before it.  The previous commit comes from the hour-bucketed ordered scan
+    and ``since`` from a map-side ``max`` per partition, so no partition's
+    history is sorted or joined in one task.  The report time is the latest
+    commit in the log (one scalar, fetched first).
     """
     distinct = commits.select(*GROUP_KEY, "committed_at", "committed_offset").distinct()
-    order = F.struct("committed_at", "committed_offset")
-    current = distinct.groupBy(*GROUP_KEY).agg(F.max(order).alias("cur"))
-    with_cur = distinct.join(current, GROUP_KEY)
-    last_other = with_cur.where(F.col("committed_offset") != F.col("cur.committed_offset")).groupBy(*GROUP_KEY).agg(
-        F.max(order).alias("last_other")
-    )
-    since = (
-        with_cur.join(last_other, GROUP_KEY, "left")
-        .where(F.col("last_other").isNull() | (order > F.col("last_other")))
-        .groupBy(*GROUP_KEY)
-        .agg(F.min("committed_at").alias("since"))
+    with_prev = previous_row(
+        distinct, GROUP_KEY, ["committed_at", "committed_offset"], _hour_bucket("committed_at"), ["committed_offset"]
     )
+    starts_run = F.col("prev_committed_offset").isNull() | (F.col("committed_offset") != F.col("prev_committed_offset"))
+    since = with_prev.groupBy(*GROUP_KEY).agg(
+        F.max(F.when(starts_run, F.struct("committed_at", "committed_offset"))).alias("_start")
+    ).select(*GROUP_KEY, F.col("_start.committed_at").alias("since"))
     report_us = commits.agg(F.max(micros("committed_at")).alias("t")).first()["t"]
     if report_us is None:
         return lag.limit(0).select(*GROUP_KEY, "committed_offset", "lag", F.lit(None).cast("timestamp").alias("since"))

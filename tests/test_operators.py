@@ -148,3 +148,40 @@ def test_retry_matches_match_brute_force(spark):
         want += pairs or [(rp, ro, rid, None, None, None)]
     key = lambda row: tuple((v is None, v) for v in row)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_stalled_partitions_match_brute_force(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1, 0, 0)
+
+    def at(minutes):
+        return t0 + dt.timedelta(minutes=minutes)
+
+    # Made-up commit log: an offset that returns after a change, two commits at the same
+    # time, a repeated commit row, runs across several hours, and a partition still moving.
+    commits = [
+        ("g", "t", 0, at(0), 5), ("g", "t", 0, at(70), 7), ("g", "t", 0, at(130), 5), ("g", "t", 0, at(200), 5),
+        ("g", "t", 0, at(200), 5), ("g", "t", 1, at(10), 3), ("g", "t", 1, at(10), 4), ("g", "t", 1, at(400), 4),
+        ("g", "t", 2, at(0), 1), ("g", "t", 2, at(390), 2), ("h", "t", 0, at(0), 9), ("h", "t", 0, at(500), 9),
+    ]
+    c = spark.createDataFrame(commits, "group_id string, topic string, partition int, committed_at timestamp, committed_offset long")
+    lag = spark.createDataFrame(
+        [("g", "t", 0, 5, 10), ("g", "t", 1, 4, 1), ("g", "t", 2, 2, 6), ("h", "t", 0, 9, 0)],
+        "group_id string, topic string, partition int, committed_offset long, lag long",
+    )
+    got = sorted(tuple(r) for r in O.stalled_partitions(c, lag).collect())
+
+    report = max(r[3] for r in commits)
+    want = []
+    for g, t, p, cur, n in lag.collect():
+        if n <= 0:
+            continue
+        hist = sorted({(r[3], r[4]) for r in commits if r[:3] == (g, t, p)})
+        i = len(hist) - 1
+        while i > 0 and hist[i - 1][1] == hist[-1][1]:
+            i -= 1
+        since = hist[i][0]
+        if report - since >= dt.timedelta(hours=1):
+            want.append((g, t, p, cur, n, since))
+    assert got == sorted(want)
