@@ -37,7 +37,7 @@ def ntz_micros(name: str) -> Column:
 def floor_to(ts: Column | str, unit_micros: int) -> Column:
     """Start of the UTC bucket (minute, hour, ...) that holds ``ts``."""
     us = micros(ts)
-    return F.timestamp_micros(F.floor(us / F.lit(unit_micros)).cast("long") * F.lit(unit_micros))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(int(unit_micros))))
 
 
 def utc_hour(ts: Column | str) -> Column:

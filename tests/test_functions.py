@@ -225,3 +225,28 @@ def test_encoding_time_forms(spark):
 def test_derived_uuid(spark):
     row = spark.range(1).select(derived_uuid(F.lit(1), F.lit(0)).alias("id")).first()
     assert row.id == "81b206a8-9f89-45b1-823b-87606075c6a8"
+
+
+def test_utc_buckets_are_exact_far_from_1970(spark):
+    from partlog.functions.timeutil import utc_hour, utc_minute
+
+    # (time, its hour, its minute), all UTC
+    cases = [
+        ("9000-05-01 13:59:59.999999", "9000-05-01 13:00:00", "9000-05-01 13:59:00"),
+        ("1901-01-01 00:00:00.000001", "1901-01-01 00:00:00", "1901-01-01 00:00:00"),
+        ("1969-12-31 23:59:59.999999", "1969-12-31 23:00:00", "1969-12-31 23:59:00"),
+        ("2026-03-02 10:00:00", "2026-03-02 10:00:00", "2026-03-02 10:00:00"),
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        df = spark.createDataFrame(cases, "t string, hour string, minute string")
+        ts = F.to_timestamp("t")
+        fmt = "yyyy-MM-dd HH:mm:ss"
+        got = df.select(
+            F.date_format(utc_hour(ts), fmt).alias("h"), F.date_format(utc_minute(ts), fmt).alias("m"), "hour", "minute"
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for row in got:
+        assert (row.h, row.m) == (row.hour, row.minute)
