@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlog.llm import chat, decontamination, mixing, neighbours, quality, sharding, urls
+from partlog.llm import chat, decontamination, mixing, neighbours, quality, sharding, similarity, urls
 from partlog.llm import pages as web
 from partlog.sources.sinks import write_table
 from partlog.sources.tables import table_path
@@ -124,3 +124,10 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages", "page_id", "url", "html").withColumn("host", F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)))
     return web.extract(pages, stored(web.infer_wrappers(pages), "wrappers")).select("page_id", "url", "text", "n_chars")
+
+
+def group_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    groups = similarity.similar_groups(docs, lambda df: stored(df, "similarity"))
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
