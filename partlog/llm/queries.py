@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlog.llm import chat, decontamination, mixing, neighbours, quality, sharding, similarity, urls
+from partlog.llm import chat, decontamination, language_model, mixing, neighbours, quality, sharding, similarity, urls
 from partlog.llm import pages as web
 from partlog.sources.sinks import write_table
 from partlog.sources.tables import table_path
@@ -131,3 +131,10 @@ def group_similar(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents", "doc_id", "text")
     groups = similarity.similar_groups(docs, lambda df: stored(df, "similarity"))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a word model that has not seen the held-out seventh."""
+    docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("train", ~held_out(7, 2))
+    scored = language_model.score_texts(docs, "train")
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
