@@ -6,7 +6,8 @@ their probability after the next shorter history.  All words that training texts
 probabilities after any history add up to 1.
 
 Counts are kept in tables partitioned by history; a history with more than a partition's share of all words is split by the
-next word.  Each part of the corpus sends its n-grams there, level by level, and gets back the totals it needs.
+next word.  Each part of the corpus sends its n-grams there, level by level, and gets back the totals it needs.  The tables
+number their n-grams, and the next level names histories and words by these numbers.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlog.llm.tally import pack, pack_sorted, part, parts_of, unpack, unpack_sorted
-from partlog.llm.words import SPACED, hashed_words, joined
+from partlog.llm.words import SPACED, hashed_words, mixed
 
-END, BEGIN = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+END = np.uint64(0x5851F42D4C957F2D)
 #: N-grams seen up to so many times are discounted.
 DISCOUNTED = 5
-_ASK = "level int, bucket int, part int, histories binary, runs binary, words binary, times binary, lower binary, lower_values binary"
-_ANSWER = "level int, bucket int, part int, counts binary, totals binary, few binary, seen binary, statistics binary"
+_ASK = "level int, bucket int, part int, histories binary, runs binary, words binary, times binary, lower binary"
+_ANSWER = "level int, bucket int, part int, counts binary, numbers binary, totals binary, few binary, seen binary, statistics binary"
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
@@ -87,7 +88,7 @@ class _Part:
         split = np.minimum(self.buckets, 1 + self.before[example[lead]] * self.buckets // max(1, self.size)) if self.level else np.full(lead.sum(), self.buckets)
         start = np.cumsum(split) - split
         entry_history = np.repeat(h[lead], split)
-        home = ((h[lead] >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+        home = (mixed(h[lead]) % np.uint64(self.buckets)).astype(np.int64)
         entry_bucket = (np.repeat(home - start, split) + np.arange(split.sum())) % self.buckets
         arranged = np.lexsort((entry_history, entry_bucket))
         rank = np.empty(len(arranged), np.int64)
@@ -101,13 +102,13 @@ class _Part:
     def ask(self, name: int) -> pa.Table:
         pair, sent, w, example, runs, histories, cut, *_ = self.plan()
         times = np.bincount(pair, self.train, len(w)).astype(np.uint64)[sent]
-        words, lower = w[sent] >> np.uint64(16), self.lower[example][sent]
+        words, lower = w[sent], self.lower[example][sent]
         reach = np.concatenate([[0], np.cumsum(runs)])
         rows = []
         for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])):
             x = slice(reach[i], reach[j])
-            values, code = np.unique(lower[x], return_inverse=True)
-            rows.append((self.level + 1, b, name, pack_sorted(histories[i:j]), pack(runs[i:j]), pack(words[x]), pack(times[x]), pack(code), values.tobytes()))
+            named = pack(words[x]) if self.level else pack_sorted(words[x])
+            rows.append((self.level + 1, b, name, pack_sorted(histories[i:j]), pack(runs[i:j]), named, pack(times[x]), _coded(lower[x])))
         return _table(rows, _ASK)
 
     def learn(self, answers: list[dict]) -> None:
@@ -116,9 +117,9 @@ class _Part:
         counts = np.empty(len(w), np.int64)
         counts[sent] = np.concatenate([unpack(a["counts"]) for a in answers]).astype(np.int64)
         statistics = sum(np.frombuffer(a["statistics"], np.int64) for a in answers)
-        gathered = [np.concatenate([unpack(a[c]) for a in answers]) for c in ("totals", "seen")]
-        few = np.concatenate([unpack(a["few"]).reshape(-1, DISCOUNTED) for a in answers]).astype(np.int64)
-        totals, seen, few = (np.add.reduceat(x[rank], start) for x in (gathered[0].astype(np.int64), gathered[1].view(np.float64), few))
+        totals, seen = (np.concatenate([read(a[c]) for a in answers]) for c, read in (("totals", unpack), ("seen", _decoded)))
+        few = np.concatenate([unpack(a["few"]).reshape(DISCOUNTED, -1).T for a in answers]).astype(np.int64)
+        totals, seen, few = (np.add.reduceat(x[rank], start) for x in (totals.astype(np.int64), seen, few))
         of = number[pair]
         count, total = counts[pair], totals[of]
         here, left = shares(count, total, few[of], discounts(statistics[2:]))
@@ -126,17 +127,29 @@ class _Part:
             self.size, self.kinds = int(statistics[0]), int(statistics[1])
             self.counts = count
             self.lower = np.where(count > 0, here, left if self.size else 1.0)
-            self.texts = int(count[self.words == END][0])
+            self.texts = int(count[self.ends[1] - 1])
         else:
             back = left / np.maximum(1 - seen[of], 1e-300)
             self.lower = np.where(total == 0, self.lower, np.where(count > 0, here, back * self.lower))
         self.level += 1
-        self.before = np.where(self.first, self.texts, np.concatenate([[0], count[:-1]]))
-        earlier = np.where(self.first, BEGIN, np.concatenate([[END], self.words[:-1]]))
-        if self.level > 1:
-            longer = np.concatenate([[BEGIN], self.history[:-1]])
-            earlier = joined([np.where(self.first, BEGIN, longer), earlier])
-        self.history = earlier
+        if any(a["numbers"] for a in answers):
+            numbers = np.empty(len(w), np.uint64)
+            numbers[sent] = np.concatenate([unpack_sorted(a["numbers"]) for a in answers])
+            self.words = numbers[pair] if self.level == 1 else self.words
+            # The history of a text's first word is its beginning, which has number 0.
+            self.history = np.where(self.first, np.uint64(0), np.concatenate([numbers[:1], numbers[pair][:-1]]))
+            self.before = np.where(self.first, self.texts, np.concatenate([[0], count[:-1]]))
+
+
+def _coded(values: np.ndarray) -> bytes:
+    """Numbers that repeat often, as their distinct values and each one's place among them."""
+    distinct, place = np.unique(values, return_inverse=True)
+    return np.int64(len(distinct)).tobytes() + distinct.tobytes() + pack(place)
+
+
+def _decoded(data: bytes) -> np.ndarray:
+    size = 8 + 8 * int(np.frombuffer(data, np.int64, 1)[0])
+    return np.frombuffer(data[8:size], np.float64)[unpack(data[size:]).astype(np.int64)]
 
 
 def _table(rows: list[tuple], schema: str) -> pa.Table:
@@ -144,21 +157,22 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], pa.int32() if k == "int" else pa.binary()) for i, k in enumerate(kinds)], names=list(names))
 
 
-def _count(table: pa.Table) -> pa.Table:
+def _count(table: pa.Table, buckets: int, order: int) -> pa.Table:
     """One bucket of the n-gram tables: adds up what all parts have sent, and answers each in its own order."""
     asked = table.to_pylist()
     histories = [unpack_sorted(a["histories"]) for a in asked]
     runs = [unpack(a["runs"]).astype(np.int64) for a in asked]
     distinct, place = np.unique(np.concatenate(histories), return_inverse=True)
     history = np.repeat(place, np.concatenate(runs))
-    words, times = (np.concatenate([unpack(a[c]) for a in asked]) for c in ("words", "times"))
-    lower = np.concatenate([np.frombuffer(a["lower_values"], np.float64)[unpack(a["lower"]).astype(np.int64)] for a in asked])
-    order = np.lexsort((words, history))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (np.diff(history[order]) != 0) | (np.diff(words[order]) != 0)
-    pair = np.empty(len(order), np.int64)
-    pair[order] = np.cumsum(fresh) - 1
-    at = order[fresh]
+    level, bucket = asked[0]["level"], asked[0]["bucket"]
+    words = np.concatenate([(unpack if level > 1 else unpack_sorted)(a["words"]) for a in asked])
+    times, lower = (np.concatenate([read(a[c]) for a in asked]) for c, read in (("times", unpack), ("lower", _decoded)))
+    sorting = np.lexsort((words, history))
+    fresh = np.ones(len(sorting), bool)
+    fresh[1:] = (np.diff(history[sorting]) != 0) | (np.diff(words[sorting]) != 0)
+    pair = np.empty(len(sorting), np.int64)
+    pair[sorting] = np.cumsum(fresh) - 1
+    at = sorting[fresh]
     count = np.bincount(pair, times, len(at)).astype(np.int64)
     owner, size = history[at], len(distinct)
     totals = np.bincount(owner, count, size).astype(np.uint64)
@@ -169,7 +183,8 @@ def _count(table: pa.Table) -> pa.Table:
     for a, h, r in zip(asked, histories, runs):
         entries, pairs = place[i : i + len(h)], pair[j : j + r.sum()]
         i, j = i + len(h), j + r.sum()
-        rows.append((a["level"], a["bucket"], a["part"], pack(count[pairs]), pack(totals[entries]), pack(few[entries].ravel()), pack(seen[entries].view(np.uint64)), statistics))
+        numbers = pack_sorted((pairs * buckets + bucket + 1).astype(np.uint64)) if level < order else b""
+        rows.append((level, bucket, a["part"], pack(count[pairs]), numbers, pack(totals[entries]), pack(few[entries].T.ravel()), _coded(seen[entries]), statistics))
     return _table(rows, _ANSWER)
 
 
@@ -209,6 +224,6 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
         grouped = dealt.groupBy("part")
         so_far = reduce(DataFrame.union, answers).groupBy("part") if answers else None
         asked = grouped.cogroup(so_far).applyInArrow(ask, _ASK) if so_far else grouped.applyInArrow(lambda table: ask(table), _ASK)
-        answers.append(asked.groupBy("bucket").applyInArrow(_count, _ANSWER))
+        answers.append(asked.groupBy("bucket").applyInArrow(lambda table: _count(table, parts, order), _ANSWER))
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("part").cogroup(reduce(DataFrame.union, answers).groupBy("part")).applyInArrow(score, schema)
