@@ -8,17 +8,29 @@ to a row, and a key that is in every document is still sent only once by each pa
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as bytes, first bytes first: high bytes of small numbers are zeros side by side, which compress away."""
-    return np.ascontiguousarray(numbers.astype(np.uint64, copy=False).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers compressed: all lowest bytes first, then all next ones, up to the highest byte that any number needs."""
+    numbers = numbers.astype(np.uint64, copy=False)
+    if not len(numbers):
+        return b""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    body = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+    return np.array([len(numbers), width], np.int64).tobytes() + pa.compress(body, codec="zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    if not data:
+        return np.zeros(0, np.uint64)
+    count, width = (int(x) for x in np.frombuffer(data, np.int64, 2))
+    out = np.zeros((count, 8), np.uint8)
+    body = pa.decompress(data[16:], decompressed_size=count * width, codec="zstd")
+    out[:, :width] = np.frombuffer(body, np.uint8).reshape(width, count).T
+    return out.view(np.uint64).ravel()
 
 
 def pack_sorted(numbers: np.ndarray) -> bytes:
