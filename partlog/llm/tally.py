@@ -49,8 +49,8 @@ def cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def parts_of(docs: DataFrame) -> int:
-    """Parts and buckets: two for each shuffle partition, so that their size follows the session's setting."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Parts and buckets: one for each shuffle partition, so that their size follows the session's setting."""
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def part(key: str, parts: int) -> Column:
