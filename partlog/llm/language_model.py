@@ -38,7 +38,7 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     n = np.maximum(kinds[: DISCOUNTED + 1].astype(float), 1e-9)
     common = (DISCOUNTED + 1) * n[DISCOUNTED] / n[0]
     kept = ((r + 1) * n[1:] / (r * n[:-1]) - common) / (1 - common) if common != 1 else np.zeros(DISCOUNTED)
-    return np.where((kept > 0) & (kept < 1) & (kinds[:DISCOUNTED] > 0) & (common < 1), kept, 1 - 0.5 / r)
+    return np.where((kept > 0) & (kept < 1) & (kinds[:DISCOUNTED] > 0) & (kinds[1:] > 0) & (common < 1), kept, 1 - 0.5 / r)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, few: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
