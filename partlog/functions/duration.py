@@ -73,7 +73,7 @@ _UNIT_NANOS = {
 
 
 def parse_go_duration_ns(text: Column) -> Column:
-    """Nanoseconds (decimal) of a Go duration such as '1m2.5s' or '-771.593µs'; null if malformed.
+    """Nanoseconds (decimal) of a Go duration such as '1m2.5s' or '-771.593µs'; null if malformed or too long to hold.
 
     '0' alone is zero, as in Go.  Fractions below a nanosecond are dropped per component.
     """
@@ -83,11 +83,11 @@ def parse_go_duration_ns(text: Column) -> Column:
     parts = F.zip_with(
         numbers,
         units,
-        lambda num, unit: F.floor(
-            F.when(num.startswith("."), F.concat(F.lit("0"), num)).otherwise(num).cast("decimal(38,9)")
-            * F.element_at(unit_ns, unit)
-        ).cast(_NS),
+        lambda num, unit: F.floor(F.try_multiply(
+            F.when(num.startswith("."), F.concat(F.lit("0"), num)).otherwise(num).try_cast("decimal(38,9)"),
+            F.element_at(unit_ns, unit),
+        )).try_cast(_NS),
     )
-    total = F.aggregate(parts, F.lit(0).cast(_NS), lambda acc, x: (acc + x).cast(_NS))
+    total = F.aggregate(parts, F.lit(0).cast(_NS), lambda acc, x: F.try_add(acc, x).try_cast(_NS))
     signed = F.when(text.startswith("-"), -total).otherwise(total)
     return F.when(text == "0", F.lit(0).cast(_NS)).when(text.rlike(DURATION_PATTERN), signed)

@@ -44,7 +44,7 @@ STRICT_JSON_OPTIONS = {
 # point and 1..9 fraction digits, and a Z or +hh:mm / -hh:mm zone.
 RFC3339_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?"
-    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)$"
+    r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 )
 
 
@@ -86,13 +86,16 @@ def rfc3339_parts(s: Column) -> Column:
     The time is moved to UTC and cut to microseconds; the 7th-9th fraction digits
     are kept apart in ``ns`` for durations that need nanosecond precision.
     """
-    zone = F.regexp_extract(s, r"(Z|[+-]\d\d:\d\d)$", 1)
-    base = F.try_to_timestamp(F.concat(F.substring(s, 1, 19), zone), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    zone = F.regexp_extract(s, r"([+-]\d\d:\d\d)\z", 1)
+    minutes = F.when(zone == "", 0).otherwise(
+        (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")) * F.when(zone.startswith("-"), -1).otherwise(1)
+    )
+    base = F.try_to_timestamp(F.concat(F.substring(s, 1, 19), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     frac = F.regexp_extract(s, r"^.{19}\.(\d{1,9})", 1)
     frac_us = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long"))
     frac_ns = F.when(F.length(frac) <= 6, F.lit(0)).otherwise(F.rpad(F.substring(frac, 7, 3), 3, "0").cast("int"))
     valid = s.rlike(RFC3339_PATTERN) & base.isNotNull()
-    return F.when(valid, F.struct((F.unix_micros(base) + frac_us).alias("us"), frac_ns.alias("ns")))
+    return F.when(valid, F.struct((F.unix_micros(base) - minutes.cast("long") * 60_000_000 + frac_us).alias("us"), frac_ns.alias("ns")))
 
 
 def _stage(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
@@ -240,7 +243,7 @@ def request_count(body: Column) -> Column:
     must be an integer literal within 64 bits.
     """
     parsed = F.from_json(body, "map<string,variant>", STRICT_JSON_OPTIONS)
-    is_null_literal = body.rlike(r"^[ \t\r\n]*null([ \t\r\n]|$)")
+    is_null_literal = body.rlike(r"^[ \t\r\n]*null")
     entries = F.filter(
         F.coalesce(F.map_entries(parsed), F.array().cast("array<struct<key:string,value:variant>>")),
         lambda e: (F.lower(e["key"]) == F.lit("count")) & (F.schema_of_variant(e["value"]) != F.lit("VOID")),

@@ -34,6 +34,11 @@ def ntz_micros(name: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
 
 
+def _whole(us: Column, unit_micros: int) -> Column:
+    """Whole units in ``us``, rounded down, in integer arithmetic."""
+    return F.call_function("div", us - F.pmod(us, F.lit(int(unit_micros))), F.lit(int(unit_micros)))
+
+
 def floor_to(ts: Column | str, unit_micros: int) -> Column:
     """Start of the UTC bucket (minute, hour, ...) that holds ``ts``."""
     us = micros(ts)
@@ -49,7 +54,7 @@ def utc_minute(ts: Column | str) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole(micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def rfc3339_utc(ts: Column | str) -> Column:
@@ -58,9 +63,9 @@ def rfc3339_utc(ts: Column | str) -> Column:
     0001-01-01T00:00:00Z stays as written; 2024-01-01T00:00:07.179575Z keeps its six digits.
     """
     us = micros(ts)
-    day = F.floor(us / F.lit(MICROS_PER_DAY)).cast("long")
+    day = _whole(us, MICROS_PER_DAY)
     in_day = us - day * F.lit(MICROS_PER_DAY)
-    secs = F.floor(in_day / F.lit(MICROS_PER_SECOND)).cast("long")
+    secs = _whole(in_day, MICROS_PER_SECOND)
     frac = in_day - secs * F.lit(MICROS_PER_SECOND)
     hh = F.lpad(F.floor(secs / 3600).cast("string"), 2, "0")
     mi = F.lpad((F.floor(secs / 60) % 60).cast("string"), 2, "0")

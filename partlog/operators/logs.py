@@ -73,8 +73,8 @@ def parse_receipt_lines(logs: DataFrame) -> DataFrame:
     candidates = spread(logs.where(F.col("line").contains(RECEIPT_PREFIX + "id="))).select(
         "pod", "logged_at", tail.alias("_t")
     ).where(F.col("_t") != "")
-    head = F.substring_index(F.col("_t"), " seq=", 1)
     rest = F.substring_index(F.col("_t"), " seq=", -1)
+    head = F.substring(F.col("_t"), F.lit(1), F.length("_t") - F.length(rest) - len(" seq="))
     ns = parse_go_duration_ns(_between(rest, " latency=", None))
     out = candidates.select(
         "pod",
@@ -83,7 +83,7 @@ def parse_receipt_lines(logs: DataFrame) -> DataFrame:
         F.substring_index(rest, " partition=", 1).try_cast("long").alias("seq_number"),
         _between(rest, " partition=", " offset=").try_cast("int").alias("partition"),
         _between(rest, " offset=", " latency=").try_cast("long").alias("offset"),
-        (ns / F.lit(1000)).cast("long").alias("latency_us"),
+        (ns / F.lit(1000)).try_cast("long").alias("latency_us"),
     )
     return out.where(
         F.col("latency_us").isNotNull()

@@ -328,7 +328,7 @@ def group_members_report(members: DataFrame, commits: DataFrame) -> DataFrame:
     return everyone.join(owned, ["group_id", "member_id"], "left").select(
         "group_id",
         "member_id",
-        F.coalesce(F.size("_parts"), F.lit(0)).cast("long").alias("n_partitions"),
+        F.when(F.col("_parts").isNull(), 0).otherwise(F.size("_parts")).cast("long").alias("n_partitions"),
         F.coalesce(
             F.transform("_parts", lambda p: F.concat(p["topic"], F.lit(":"), p["partition"].cast("string"))),
             F.array().cast("array<string>"),

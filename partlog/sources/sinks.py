@@ -36,7 +36,7 @@ def kafka_reader_options(bootstrap_servers: str, topic: str, starting_offsets: s
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 
@@ -49,6 +49,11 @@ def kafka_available(spark: SparkSession) -> bool:
         return False
 
 
+def require_kafka(spark: SparkSession) -> None:
+    if not kafka_available(spark):
+        raise RuntimeError("A broker is named, but Spark's Kafka connector is not on the classpath.")
+
+
 def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write records (key, value binary; partition optional) to a live topic, as the producer does."""
     cols = [c for c in ("key", "value", "partition") if c in records.columns]

@@ -72,7 +72,7 @@ def read_topic(
 
     ``location`` is a table folder holding ``topic_records``; with
     ``bootstrap_servers`` and Spark's Kafka connector the topic is read from
-    the broker instead (earliest offsets, no data-loss failure on retention).
+    the broker instead (earliest offsets; records lost on the broker are an error).
     """
     if bootstrap_servers:
         from partlog.sources.sinks import kafka_reader_options

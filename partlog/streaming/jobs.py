@@ -20,14 +20,14 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from partlog.functions.jsoncodec import allow_nested_duplicate_keys, decode_frame
 from partlog.functions.timeutil import ZERO_TIME_MICROS, micros
 from partlog.operators import offsets as O
 from partlog.operators import records as R
 from partlog.schemas import RECEIPT, REJECT
-from partlog.sources.sinks import kafka_available, kafka_reader_options
+from partlog.sources.sinks import kafka_reader_options, require_kafka
 from partlog.sources.tables import read_table, read_table_stream
 from partlog.sources.workdir import path_exists, stable_dir
 from partlog.streaming.changelog import append_version, batch_writer, read_latest
@@ -102,12 +102,22 @@ def _stream_decoded(records: DataFrame, late: str | None) -> DataFrame:
     return d.withColumn("msg_timestamp", F.when(~F.col("rejected"), F.timestamp_micros(F.col("msg_us"))))
 
 
+def _read_outcome(spark: SparkSession, path: str, schema: StructType, outcome: str) -> DataFrame:
+    """One outcome's rows of the consumer's table.
+
+    The table's root is read, where the sink logs the files of finished batches; files that a killed batch left
+    behind are not in that log.
+    """
+    rows = _read_sink(spark, path, StructType([*schema, StructField("outcome", StringType())]))
+    return rows.where(F.col("outcome") == outcome).select(schema.names)
+
+
 def consume(
     spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP, late: str | None = None
-) -> tuple[str, str]:
+) -> str:
     """The consumer as a stream: receipts of valid messages and quarantined rejects, one checkpoint per group.
 
-    Returns the receipts and quarantine table paths.  Both tables come from one
+    Returns the path of one table with both outcomes, which comes from one
     streaming query whose file sink commits each micro-batch exactly once.
     """
     allow_nested_duplicate_keys(spark)
@@ -123,17 +133,15 @@ def consume(
         F.when(F.col("rejected"), F.lit("reject")).otherwise(F.lit("receipt")).alias("outcome"),
     )
     _file_sink(out, os.path.join(base, "out"), os.path.join(base, "checkpoint"), ["outcome"])
-    return os.path.join(base, "out", "outcome=receipt"), os.path.join(base, "out", "outcome=reject")
+    return os.path.join(base, "out")
 
 
 def consume_receipts_stream(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP) -> DataFrame:
-    receipts_path, _ = consume(spark, folder, topic, group)
-    return _read_sink(spark, receipts_path, RECEIPT)
+    return _read_outcome(spark, consume(spark, folder, topic, group), RECEIPT, "receipt")
 
 
 def quarantined_stream(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP) -> DataFrame:
-    _, rejects_path = consume(spark, folder, topic, group)
-    return _read_sink(spark, rejects_path, REJECT)
+    return _read_outcome(spark, consume(spark, folder, topic, group), REJECT, "reject")
 
 
 def consume_from_latest(
@@ -169,14 +177,15 @@ def live_consume_latency(
 ) -> DataFrame:
     """Consume a topic and measure each message's latency against the clock at read time.
 
-    Reads a live broker through Spark's Kafka source when ``bootstrap_servers``
-    is given and the connector is installed; otherwise the topic table as a
+    Reads a live broker through Spark's Kafka source, which must be installed,
+    when ``bootstrap_servers`` is given; otherwise the topic table as a
     stream.  The read time is the micro-batch's clock.
     """
     allow_nested_duplicate_keys(spark)
     use_rocksdb_state(spark)
     base = _job_dir(spark, "live-latency", folder, topic, group)
-    if bootstrap_servers and kafka_available(spark):
+    if bootstrap_servers:
+        require_kafka(spark)
         src = (
             spark.readStream.format("kafka").options(**kafka_reader_options(bootstrap_servers, topic)).load()
             .select("topic", "partition", "offset", "key", "value", "timestamp", F.lit(None).cast("timestamp").alias("received_at"))
