@@ -1,7 +1,9 @@
 """Batch jobs on consumer groups: positions, lag, commits and membership, over a table folder.
 
 Jobs that move a group (advance, reset) append their new commits to a commit
-log segment under the shared checkpoint folder and return those commits.
+log segment and return those commits.  Give these jobs and the reports the same
+``commit_log`` folder, and later ones see what earlier ones committed; by default
+the segment is a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlog.operators import offsets as O
-from partlog.sources.sinks import append_table
-from partlog.sources.tables import read_table
+from partlog.sources.sinks import append_segment
+from partlog.sources.tables import read_table, read_with_appended
 from partlog.sources.workdir import fresh_dir
 
 MAIN_TOPIC = "orders.placed"
@@ -27,30 +29,41 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def group_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return O.group_lag(_t(spark, folder, "offset_commits"), _t(spark, folder, "topic_records"), _t(spark, folder, "topics"))
+def _commits(spark: SparkSession, folder: str, commit_log: str | None) -> DataFrame:
+    return read_with_appended(spark, folder, "offset_commits", commit_log)
+
+
+def _commit(spark: SparkSession, new: DataFrame, metadata: str, commit_log: str | None) -> DataFrame:
+    """Append new offsets as commits without a member, and return what was written."""
+    commits = O.as_commits(new, F.lit(None), F.lit(metadata))
+    segment = append_segment(commits, commit_log or fresh_dir(spark, "commits"))
+    return spark.read.schema(commits.schema).parquet(segment).select(*O.GROUP_KEY, "committed_offset")
+
+
+def group_lag(spark: SparkSession, folder: str, commit_log: str | None = None) -> DataFrame:
+    return O.group_lag(_commits(spark, folder, commit_log), _t(spark, folder, "topic_records"), _t(spark, folder, "topics"))
 
 
 def group_lag_totals(spark: SparkSession, folder: str) -> DataFrame:
     return O.group_lag_totals(group_lag(spark, folder))
 
 
-def latest_commits(spark: SparkSession, folder: str) -> DataFrame:
-    return O.latest_commits(_t(spark, folder, "offset_commits"))
+def latest_commits(spark: SparkSession, folder: str, commit_log: str | None = None) -> DataFrame:
+    return O.latest_commits(_commits(spark, folder, commit_log))
 
 
-def resume_group(spark: SparkSession, folder: str, group: str = MAIN_GROUP, topic: str = MAIN_TOPIC) -> DataFrame:
-    return O.resume(_t(spark, folder, "topic_records"), _t(spark, folder, "offset_commits"), group, topic)
+def resume_group(
+    spark: SparkSession, folder: str, group: str = MAIN_GROUP, topic: str = MAIN_TOPIC, commit_log: str | None = None
+) -> DataFrame:
+    return O.resume(_t(spark, folder, "topic_records"), _commits(spark, folder, commit_log), group, topic)
 
 
 def advance_group_offsets(
     spark: SparkSession, folder: str, group: str = MAIN_GROUP, topic: str = MAIN_TOPIC, commit_log: str | None = None
 ) -> DataFrame:
     """New offsets after consuming what resume_group returns, appended to a commit log segment."""
-    new = O.advance(_t(spark, folder, "topic_records"), _t(spark, folder, "offset_commits"), group, topic)
-    out = commit_log or fresh_dir(spark, "commits")
-    append_table(O.as_commits(new, F.lit(None), F.lit("")), out)
-    return spark.read.parquet(out).select(*O.GROUP_KEY, "committed_offset")
+    new = O.advance(_t(spark, folder, "topic_records"), _commits(spark, folder, commit_log), group, topic)
+    return _commit(spark, new, "", commit_log)
 
 
 def reset_offsets_to_datetime(
@@ -59,11 +72,9 @@ def reset_offsets_to_datetime(
 ) -> DataFrame:
     """Offsets replaying ``group`` from ``at``, appended as operator resets to a commit log segment."""
     new = O.reset_offsets_to_datetime(
-        _t(spark, folder, "offset_commits"), _t(spark, folder, "topic_records"), _t(spark, folder, "topics"), group, _at(at)
+        _commits(spark, folder, commit_log), _t(spark, folder, "topic_records"), _t(spark, folder, "topics"), group, _at(at)
     )
-    out = commit_log or fresh_dir(spark, "commits")
-    append_table(O.as_commits(new, F.lit(None), F.lit("reset-offsets")), out)
-    return spark.read.parquet(out).select(*O.GROUP_KEY, "committed_offset")
+    return _commit(spark, new, "reset-offsets", commit_log)
 
 
 def commit_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,6 +18,16 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("compression", "snappy").parquet(path)
 
 
+def append_segment(df: DataFrame, path: str, *partition_by: str) -> str:
+    """Append rows to a table as a new folder of files; returns that folder.
+
+    Reading ``path`` gives the rows of all segments, reading the returned folder those of this one.
+    """
+    segment = os.path.join(path, f"segment=s{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").option("compression", "snappy").partitionBy(*partition_by).parquet(segment)
+    return segment
+
+
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one column as a plain text log, one line per row."""
     lines.select(column).write.mode("errorifexists").text(path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from partlog.schemas import SCHEMAS
+from partlog.sources.workdir import path_exists
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
+def read_with_appended(
+    spark: SparkSession, folder: str, name: str, appended: str | None, columns: list[str] | None = None
+) -> DataFrame:
+    """One table together with the rows that jobs appended under ``appended`` (none when it is not given or new)."""
+    df = read_table(spark, folder, name, columns)
+    if appended is None or not path_exists(spark, appended):
+        return df
+    more = spark.read.schema(SCHEMAS[name]).parquet(appended)
+    return df.unionByName(more.select(*df.columns))
+
+
 def read_table_stream(
     spark: SparkSession,
     folder: str,

@@ -8,9 +8,8 @@ the job processes what has arrived and stops; run again, it resumes from its
 checkpoint and handles only new files.  Each function returns the job's
 output table as a batch DataFrame.
 
-Deduplication is exact by default: copies are recognised however late they
-arrive, with the seen positions (or ids) kept in a RocksDB state store.  A
-``late`` delay bounds that state with an event-time watermark instead.
+Deduplication is exact: copies are recognised however late they arrive, with
+the seen positions (or ids) kept in a RocksDB state store.
 """
 
 from __future__ import annotations
@@ -18,33 +17,32 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from partlog.functions.jsoncodec import allow_nested_duplicate_keys, decode_frame
-from partlog.functions.timeutil import ZERO_TIME_MICROS, micros
+from partlog.functions.timeutil import ZERO_TIME_MICROS, micros, utc_date
 from partlog.operators import offsets as O
 from partlog.operators import records as R
 from partlog.schemas import RECEIPT, REJECT
-from partlog.sources.sinks import kafka_reader_options, require_kafka
+from partlog.sources.sinks import append_segment, kafka_reader_options, require_kafka
 from partlog.sources.tables import read_table, read_table_stream
-from partlog.sources.workdir import path_exists, stable_dir
+from partlog.sources.workdir import path_exists, qualified, stable_dir
 from partlog.streaming.changelog import append_version, batch_writer, read_latest
 
 MAIN_TOPIC = "orders.placed"
 MAIN_GROUP = "orders-consumers"
-WATERMARK_DELAY = "1 day"
 
 
 # Version of the jobs' output and state layout.  It is part of every job's
 # folder name, so a job whose layout changed starts a new checkpoint instead of
 # resuming one it cannot read.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def _job_dir(spark: SparkSession, job: str, folder: str, *identity: str) -> str:
-    return stable_dir(spark, job, STATE_LAYOUT, os.path.abspath(folder), *identity)
+    return stable_dir(spark, job, STATE_LAYOUT, qualified(spark, folder), *identity)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -69,7 +67,8 @@ def _changelog(df: DataFrame, path: str, checkpoint: str) -> None:
 def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    names = (_struct(schema) if isinstance(schema, str) else schema).names
+    return spark.read.schema(schema).parquet(path).select(names)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -85,21 +84,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     )
 
 
-def _stream_decoded(records: DataFrame, late: str | None) -> DataFrame:
-    """Decoded records of a stream, each position once, however late its copies arrive.
+def _stream_decoded(records: DataFrame) -> DataFrame:
+    """Decoded rows of a stream, copies included."""
+    d = decode_frame(records.select(*R.POSITION, "value", "timestamp", "received_at"))
+    return d.withColumn("msg_timestamp", F.when(~F.col("rejected"), F.timestamp_micros(F.col("msg_us"))))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """Each position once, however late its copies arrive.
 
-    Without ``late`` every position ever seen is remembered (a few dozen bytes
-    each, in the state store), which is what exactly-once needs when older
-    exports can arrive after newer ones.  With ``late`` (e.g. "1 day") the
-    state is bounded by a watermark on the record time, and records older than
-    the watermark are dropped.
+    Every position ever seen is remembered (a few dozen bytes each, in the state store).  The rows are shuffled as
+    they are, so narrow them to what the job writes first.
     """
-    if late is None:
-        unique = records.dropDuplicates(R.POSITION)
-    else:
-        unique = records.withWatermark("timestamp", late).dropDuplicatesWithinWatermark(R.POSITION)
-    d = decode_frame(unique.select(*R.POSITION, "value", "timestamp", "received_at"))
-    return d.withColumn("msg_timestamp", F.when(~F.col("rejected"), F.timestamp_micros(F.col("msg_us"))))
+    return rows.dropDuplicates(R.POSITION)
 
 
 def _read_outcome(spark: SparkSession, path: str, schema: StructType, outcome: str) -> DataFrame:
@@ -112,9 +109,7 @@ def _read_outcome(spark: SparkSession, path: str, schema: StructType, outcome: s
     return rows.where(F.col("outcome") == outcome).select(schema.names)
 
 
-def consume(
-    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP, late: str | None = None
-) -> str:
+def consume(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = MAIN_GROUP) -> str:
     """The consumer as a stream: receipts of valid messages and quarantined rejects, one checkpoint per group.
 
     Returns the path of one table with both outcomes, which comes from one
@@ -124,7 +119,7 @@ def consume(
     use_rocksdb_state(spark)
     base = _job_dir(spark, "consume-stream", folder, topic, group)
     src = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == topic)
-    d = _stream_decoded(src, late)
+    d = _stream_decoded(src)
     out = d.select(
         "topic", "id", "seq_number", "partition", "offset",
         F.when(~F.col("rejected"), R.latency_us(F.col("received_at"), F.col("msg_us"))).alias("latency_us"),
@@ -132,7 +127,7 @@ def consume(
         "reason",
         F.when(F.col("rejected"), F.lit("reject")).otherwise(F.lit("receipt")).alias("outcome"),
     )
-    _file_sink(out, os.path.join(base, "out"), os.path.join(base, "checkpoint"), ["outcome"])
+    _file_sink(_once(out), os.path.join(base, "out"), os.path.join(base, "checkpoint"), ["outcome"])
     return os.path.join(base, "out")
 
 
@@ -144,28 +139,27 @@ def quarantined_stream(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC
     return _read_outcome(spark, consume(spark, folder, topic, group), REJECT, "reject")
 
 
-def consume_from_latest(
-    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = "orders-latest", late: str | None = None
-) -> DataFrame:
+def consume_from_latest(spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = "orders-latest") -> DataFrame:
     """A new group that starts at the topic's end offsets and keeps that start across restarts.
 
     File sources have no "latest" position, so the first start saves the end
     offsets it saw; every run (first or restart) reads only records at or
-    after them.  The saved start has one row per partition.
+    after them.  A start that a crash left half saved is completed; where it
+    then has two offsets for a partition, the earlier one counts.
     """
     allow_nested_duplicate_keys(spark)
     use_rocksdb_state(spark)
     base = _job_dir(spark, "consume-latest", folder, topic, group)
     start_path = os.path.join(base, "start_offsets")
-    if not path_exists(spark, start_path):
+    if not path_exists(spark, os.path.join(start_path, "_SUCCESS")):
         log = read_table(spark, folder, "topic_records").where(F.col("topic") == topic)
         starts = log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-        starts.write.mode("errorifexists").parquet(start_path)
-    starts = spark.read.parquet(start_path)
+        starts.write.mode("append").parquet(start_path)
+    saved = spark.read.schema(END_OFFSETS).parquet(start_path)
+    starts = saved.groupBy("topic", "partition").agg(F.min("end_offset").alias("end_offset"))
     src = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == topic)
     fresh = O.start_from(src, "latest", starts)
-    d = _stream_decoded(fresh, late)
-    receipts = R.receipts(d)
+    receipts = _once(R.receipts(_stream_decoded(fresh)))
     sink = os.path.join(base, "receipts")
     _file_sink(receipts, sink, os.path.join(base, "checkpoint"))
     return _read_sink(spark, sink, RECEIPT)
@@ -173,7 +167,7 @@ def consume_from_latest(
 
 def live_consume_latency(
     spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, group: str = "orders-live",
-    bootstrap_servers: str | None = None, late: str | None = None,
+    bootstrap_servers: str | None = None,
 ) -> DataFrame:
     """Consume a topic and measure each message's latency against the clock at read time.
 
@@ -192,43 +186,41 @@ def live_consume_latency(
         )
     else:
         src = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == topic)
-    d = _stream_decoded(src, late)
+    d = _stream_decoded(src)
     out = d.where(~F.col("rejected")).select(
         "topic", "partition", "offset", "id", "seq_number",
         F.current_timestamp().alias("read_at"),
         (micros(F.current_timestamp()) - F.col("msg_us")).alias("latency_us"),
     )
     sink = os.path.join(base, "latency")
-    _file_sink(out, sink, os.path.join(base, "checkpoint"))
+    _file_sink(_once(out), sink, os.path.join(base, "checkpoint"))
     return _read_sink(
         spark, sink,
         "topic string, partition int, offset bigint, id string, seq_number bigint, read_at timestamp, latency_us bigint",
     )
 
 
-def latency_per_minute_stream(spark: SparkSession, folder: str, late: str | None = None) -> DataFrame:
+def latency_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latency per topic in one-minute windows of read time, from receipts deduplicated by position.
 
     Two chained streams: the first keeps each read receipt once (file sink);
     the second aggregates those receipts into event-time windows and writes
     updated windows to a changelog.  Window state is one row per topic and
-    minute, so late rows are folded into their window whenever they arrive;
-    ``late`` adds a watermark that retires old windows instead.
+    minute, so late rows are folded into their window whenever they arrive.
     """
     allow_nested_duplicate_keys(spark)
     use_rocksdb_state(spark)
     base = _job_dir(spark, "latency-minute", folder)
     src = read_table_stream(spark, folder, "topic_records").where(F.col("received_at").isNotNull())
-    d = _stream_decoded(src, late).where(~F.col("rejected") & (F.col("msg_us") != F.lit(ZERO_TIME_MICROS)))
+    d = _stream_decoded(src).where(~F.col("rejected") & (F.col("msg_us") != F.lit(ZERO_TIME_MICROS)))
     receipts = d.select("topic", "partition", "offset", "received_at", R.latency_us(F.col("received_at"), F.col("msg_us")).alias("latency_us"))
     receipts_path = os.path.join(base, "receipts")
-    _file_sink(receipts, receipts_path, os.path.join(base, "checkpoint-receipts"))
+    _file_sink(_once(receipts), receipts_path, os.path.join(base, "checkpoint-receipts"))
 
     schema = "topic string, partition int, offset bigint, received_at timestamp, latency_us bigint"
     stream = spark.readStream.schema(schema).parquet(receipts_path)
     windows = (
-        (stream if late is None else stream.withWatermark("received_at", late))
-        .groupBy("topic", F.window("received_at", "1 minute").alias("w"))
+        stream.groupBy("topic", F.window("received_at", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("receipts"), F.sum("latency_us").alias("sum_us"), F.max("latency_us").alias("max_us"))
         .select("topic", F.col("w.start").alias("window_start"), "receipts", "sum_us", "max_us")
     )
@@ -325,57 +317,79 @@ def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dedupe_messages_stream(spark: SparkSession, folder: str, late: str | None = None) -> DataFrame:
+def dedupe_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-empty message id once, however far apart its copies arrive; empty-id records once per position.
 
-    Seen ids are kept in the state store for the life of the checkpoint (ids
-    never expire); empty-id records are deduplicated by position within the
-    watermark.
+    What identifies a message (its id, or its position where the id is empty)
+    is kept in the state store for the life of the checkpoint.
     """
     allow_nested_duplicate_keys(spark)
     use_rocksdb_state(spark)
     base = _job_dir(spark, "dedupe-stream", folder)
-    src = read_table_stream(spark, folder, "topic_records")
-    d = _stream_decoded(src, late).where(~F.col("rejected"))
-    named = d.where(F.col("id") != "").dropDuplicates(["id"]).select("topic", "partition", "offset", "id")
-    unnamed = d.where(F.col("id") == "").select("topic", "partition", "offset", "id")
+    d = _stream_decoded(read_table_stream(spark, folder, "topic_records")).where(~F.col("rejected"))
+    place = F.when(F.col("id") == "", F.struct(*R.POSITION))
+    messages = d.select(*R.POSITION, "id", place.alias("place")).dropDuplicates(["id", "place"]).drop("place")
     sink = os.path.join(base, "messages")
-    _file_sink(named.unionByName(unnamed), sink, os.path.join(base, "checkpoint"))
+    _file_sink(messages, sink, os.path.join(base, "checkpoint"))
     return _read_sink(spark, sink, "topic string, partition int, offset bigint, id string")
 
 
+WRITES = "run_id bigint, seq_number bigint, message_id string, started_at timestamp, day date"
+ARRIVALS = "partition int, offset bigint, id string, timestamp timestamp, day date"
+CONFIRMED = "run_id bigint, seq_number bigint, message_id string, partition int, offset bigint, confirm_us bigint"
+
+
 def delivery_confirmation_stream(
-    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, within: str = "1 hour", late: str = WATERMARK_DELAY
+    spark: SparkSession, folder: str, topic: str = MAIN_TOPIC, within: str = "1 hour"
 ) -> DataFrame:
     """Join acknowledged writes with the topic's records as two streams, within an hour of each write.
 
-    Both sides carry watermarks and the join condition bounds record time to
-    [started_at, started_at + ``within``], so Spark can drop join state once
-    the watermarks pass.
+    Both streams are kept as tables partitioned by UTC day.  Each new batch is
+    stored first and then joined with the days of the other table that its
+    time window reaches, so a pair is found when its later half arrives,
+    however late that is.  A batch repeated after a crash finds the same pairs
+    again; the result keeps each once.  Writes without an id match nothing.
     """
     allow_nested_duplicate_keys(spark)
-    use_rocksdb_state(spark)
-    base = _job_dir(spark, "delivery-confirmation", folder, topic)
+    base = _job_dir(spark, "delivery-confirmation", folder, topic, within)
+    writes_path, arrivals_path, confirmed_path = (os.path.join(base, t) for t in ("writes", "arrivals", "confirmed"))
+    window = F.expr(f"INTERVAL {within}")
+
+    def store(batch: DataFrame, path: str, schema: str, time_column: str) -> DataFrame:
+        dated = batch.distinct().withColumn("day", utc_date(time_column))
+        return spark.read.schema(schema).parquet(append_segment(dated, path, "day"))
+
+    def reached(rows: DataFrame, path: str, schema: str, first: Column, last: Column) -> DataFrame:
+        """The other table's rows on the days from ``first`` to ``last`` of any row; only distinct days are collected."""
+        days = rows.select(F.explode(F.sequence(utc_date(first), utc_date(last))).alias("day")).distinct().collect()
+        return _read_sink(spark, path, schema).where(F.col("day").isin([r["day"] for r in days])).distinct()
+
+    def confirm(writes: DataFrame, arrivals: DataFrame) -> None:
+        in_time = F.col("timestamp").between(F.col("started_at"), F.col("started_at") + window)
+        pairs = writes.drop("day").join(arrivals.drop("day"), (F.col("message_id") == F.col("id")) & in_time)
+        append_segment(
+            pairs.select(
+                "run_id", "seq_number", "message_id", "partition", "offset",
+                (micros("timestamp") - micros("started_at")).alias("confirm_us"),
+            ),
+            confirmed_path,
+        )
+
+    def add_writes(batch: DataFrame, _: int) -> None:
+        new = store(batch, writes_path, WRITES, "started_at")
+        confirm(new, reached(new, arrivals_path, ARRIVALS, F.col("started_at"), F.col("started_at") + window))
+
+    def add_arrivals(batch: DataFrame, _: int) -> None:
+        new = store(batch, arrivals_path, ARRIVALS, "timestamp")
+        confirm(reached(new, writes_path, WRITES, F.col("timestamp") - window, F.col("timestamp")), new)
+
     acks = (
         read_table_stream(spark, folder, "delivery_outcomes", ["run_id", "seq_number", "message_id", "error", "started_at"])
-        .where(F.col("error").isNull())
-        .withWatermark("started_at", late)
-        .dropDuplicatesWithinWatermark(["run_id", "seq_number"])
-    )
-    recs = read_table_stream(spark, folder, "topic_records").where(F.col("topic") == topic)
-    d = _stream_decoded(recs, late).where(~F.col("rejected")).select("partition", "offset", "id", "timestamp")
-    cond = (
-        (F.col("message_id") == F.col("id"))
-        & (F.col("timestamp") >= F.col("started_at"))
-        & (F.col("timestamp") <= F.col("started_at") + F.expr(f"INTERVAL {within}"))
-    )
-    joined = acks.join(d, cond, "inner").select(
-        "run_id", "seq_number", "message_id", "partition", "offset",
-        (micros("timestamp") - micros("started_at")).alias("confirm_us"),
-    )
-    sink = os.path.join(base, "confirmations")
-    _file_sink(joined, sink, os.path.join(base, "checkpoint"))
-    return _read_sink(
-        spark, sink,
-        "run_id bigint, seq_number bigint, message_id string, partition int, offset bigint, confirm_us bigint",
+        .where(F.col("error").isNull() & (F.col("message_id") != "") & F.col("started_at").isNotNull())
+        .drop("error")
     )
+    recs = read_table_stream(spark, folder, "topic_records").where((F.col("topic") == topic) & F.col("timestamp").isNotNull())
+    valid = _stream_decoded(recs).where(~F.col("rejected") & (F.col("id") != "")).select("partition", "offset", "id", "timestamp")
+    _run(acks.writeStream.foreachBatch(add_writes), os.path.join(base, "checkpoint-writes"))
+    _run(valid.writeStream.foreachBatch(add_arrivals), os.path.join(base, "checkpoint-arrivals"))
+    return _read_sink(spark, confirmed_path, CONFIRMED).dropDuplicates(["run_id", "seq_number", "partition", "offset"])

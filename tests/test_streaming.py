@@ -77,8 +77,8 @@ def test_stream_jobs_equal_batch(spark, folder):
     assert same_rows(spark_rows(S.latency_per_minute_stream(spark, path)), spark_rows(batch))
 
 
-def test_delivery_confirmation_equals_batch_join(spark):
-    path = data_dir("sf0.001")
+def confirmed_pairs(spark, path):
+    """The (write, record) pairs by one batch join."""
     acks = read_table(spark, path, "delivery_outcomes").where("error IS NULL").select(
         "run_id", "seq_number", "message_id", "started_at"
     ).distinct()
@@ -86,12 +86,35 @@ def test_delivery_confirmation_equals_batch_join(spark):
     cond = (acks.message_id == recs.id) & (recs.timestamp >= acks.started_at) & (
         recs.timestamp <= acks.started_at + F.expr("INTERVAL 1 HOUR")
     )
-    batch = acks.join(recs, cond).select(
+    return acks.join(recs, cond).select(
         "run_id", "seq_number", "message_id", "partition", "offset",
         (micros("timestamp") - micros("started_at")).alias("confirm_us"),
     )
-    got = S.delivery_confirmation_stream(spark, path)
-    assert same_rows(spark_rows(got), spark_rows(batch))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivery_confirmation_equals_batch_join(spark, folder):
+    path = data_dir(folder)
+    assert same_rows(spark_rows(S.delivery_confirmation_stream(spark, path)), spark_rows(confirmed_pairs(spark, path)))
+
+
+def test_delivery_confirmation_keeps_late_rows(spark, tmp_path):
+    """The newer half of the week arrives first, then the older half with copies of newer rows."""
+    src, folder = data_dir("sf0.001"), str(tmp_path)
+    times = {"delivery_outcomes": "started_at", "topic_records": "timestamp"}
+    older = {}
+    for name, at in times.items():
+        rows = read_table(spark, src, name)
+        middle = rows.agg(F.percentile(F.unix_micros(at), 0.5)).first()[0]
+        rows.where(F.unix_micros(at) > middle).write.parquet(os.path.join(folder, f"{name}.parquet"))
+        older[name] = rows.where((F.unix_micros(at) <= middle) | (F.unix_micros(at) % 5 == 0))
+    first = S.delivery_confirmation_stream(spark, folder).count()
+    assert S.delivery_confirmation_stream(spark, folder).count() == first
+    for name, rows in older.items():
+        rows.write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+    got, expected = spark_rows(S.delivery_confirmation_stream(spark, folder)), spark_rows(confirmed_pairs(spark, src))
+    assert 0 < first < len(expected)
+    assert same_rows(got, expected)
 
 
 def test_consume_from_latest_reads_only_new_records(spark, tmp_path):
