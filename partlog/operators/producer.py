@@ -89,7 +89,7 @@ def route(rows: DataFrame, index: Column, ends: DataFrame, topic: str, partition
     continue from it without gaps.  The join side has one row per partition.
     """
     placed = rows.withColumn("partition", F.pmod(index, F.lit(partitions)).cast("int")).withColumn(
-        "_rank", F.floor(index / F.lit(partitions)).cast("long")
+        "_rank", F.call_function("div", index, F.lit(partitions))
     )
     return (
         placed.join(F.broadcast(ends.select("partition", "end_offset")), "partition", "left")

@@ -118,26 +118,16 @@ def receipts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def peek(records: DataFrame, topic: str, n: int = 10, oversample: int = 4) -> DataFrame:
+def peek(records: DataFrame, topic: str, n: int = 10) -> DataFrame:
     """First ``n`` distinct records of a topic by (offset, partition), values as stored.
 
-    Runs as a distributed top-k: each task keeps its ``n * oversample`` smallest
-    rows and only those are merged, so the topic is never shuffled.  Copies of a
-    position are adjacent in that order; when the candidates hold fewer than
-    ``n`` distinct positions although the topic has more rows, the exact
-    distinct-then-sort plan is used instead.
+    The first positions are found from two narrow columns; only the rows at
+    those ``n`` positions are then read in full.
     """
-    order = [F.col("offset"), F.col("partition")]
+    order = ["offset", "partition"]
     rows = for_topic(records, topic).select(*RECORD_COLUMNS)
-    limit = n * oversample
-    candidates = rows.orderBy(*order).limit(limit).dropDuplicates(POSITION)
-    stats = candidates.agg(F.count(F.lit(1)).alias("k")).first()
-    if stats["k"] >= n:
-        return candidates.orderBy(*order).limit(n)
-    raw_count = rows.orderBy(*order).limit(limit).count()
-    if raw_count < limit:
-        return candidates.orderBy(*order).limit(n)
-    return distinct_records(rows).orderBy(*order).limit(n)
+    first = rows.select(*order).distinct().orderBy(*order).limit(n)
+    return distinct_records(rows.join(F.broadcast(first), order, "left_semi").select(*RECORD_COLUMNS)).orderBy(*order)
 
 
 def encode_messages(decoded: DataFrame) -> DataFrame:

@@ -59,6 +59,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def newest_folder(spark: SparkSession, path: str, column: str) -> int | None:
+    """The largest ``n`` of the folders ``column=n`` in ``path``, or None where there is none."""
+    if not path_exists(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return max((int(name.split("=")[1]) for name in names if name.startswith(column + "=")), default=None)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and full folder, the same text from wherever a job is started."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,10 +2,13 @@
 
 Streaming aggregations in update mode emit, each micro-batch, the new value of
 every key that changed.  ``foreachBatch`` appends those rows, tagged with the
-batch id, under ``<table>/batch_id=<n>/attempt=<uuid>``; a replayed batch
-(after a failure between the write and the checkpoint commit) writes another
-attempt with the same rows, so readers lose nothing and count nothing twice
-when they keep, per key, a row from the highest batch id.
+batch id, under ``<table>/span=<s>/batch_id=<n>/attempt=<uuid>``; a replayed
+batch (after a failure between the write and the checkpoint commit) writes
+another attempt with the same rows, so readers lose nothing and count nothing
+twice when they keep, per key, a row from the highest batch id.
+
+A span holds a fixed number of batches and starts with the whole table as it
+was before, so readers need the newest span only, however long a stream runs.
 """
 
 from __future__ import annotations
@@ -17,41 +20,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partlog.sources.workdir import path_exists
+from partlog.sources.workdir import newest_folder
 
+#: Batches per span.
+SPAN = 64
 
-def append_version(rows: DataFrame, path: str, version: int, column: str = "batch_id") -> None:
-    """Append ``rows`` as version ``version`` of the changelog at ``path`` (a new attempt folder)."""
-    target = os.path.join(path, f"{column}={version}", f"attempt={uuid.uuid4().hex}")
-    rows.write.mode("errorifexists").option("compression", "snappy").parquet(target)
 
+def _append(rows: DataFrame, path: str, span: int, batch_id: int) -> None:
+    target = os.path.join(path, f"span={span}", f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+    rows.write.mode("errorifexists").option("compression", "snappy").parquet(target)
 
-def batch_writer(path: str, then=None):
-    """A ``foreachBatch`` function appending each batch's updated rows to the changelog at ``path``.
 
-    ``then(batch, batch_id)``, when given, runs after the write (for tables
-    derived from this one).
-    """
+def batch_writer(path: str, key: list[str], span: int = SPAN):
+    """A ``foreachBatch`` function appending each batch's updated rows to the changelog at ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, path, batch_id)
-        if then is not None:
-            then(batch, batch_id)
+        now = batch_id // span
+        if now and batch_id % span == 0:
+            before = _read_span(batch.sparkSession, path, now - 1, batch.schema, key)
+            _append(before, path, now, batch_id - 1)
+        _append(batch, path, now, batch_id)
 
     return write
 
 
-def read_latest(
-    spark: SparkSession, path: str, schema: StructType, key: list[str], column: str = "batch_id"
-) -> DataFrame:
-    """Current table: for each key, its row from the latest version that updated it."""
-    full = StructType(schema.fields + StructType.fromDDL(f"{column} bigint, attempt string").fields)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).option("basePath", path).parquet(path)
-    w = Window.partitionBy(*key).orderBy(F.desc(column), F.desc("attempt"))
-    return (
-        rows.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .select(*[f.name for f in schema.fields])
-    )
+def _read_span(spark: SparkSession, path: str, span: int, schema: StructType, key: list[str]) -> DataFrame:
+    full = StructType(schema.fields + StructType.fromDDL("batch_id bigint, attempt string").fields)
+    rows = spark.read.schema(full).parquet(os.path.join(path, f"span={span}"))
+    w = Window.partitionBy(*key).orderBy(F.desc("batch_id"), F.desc("attempt"))
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(schema.names)
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, key: list[str]) -> DataFrame:
+    """Current table: for each key, its row from the latest batch that updated it."""
+    span = newest_folder(spark, path, "span")
+    return spark.createDataFrame([], schema) if span is None else _read_span(spark, path, span, schema, key)

@@ -15,7 +15,6 @@ the seen positions (or ids) kept in a RocksDB state store.
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from partlog.schemas import RECEIPT, REJECT
 from partlog.sources.sinks import append_segment, kafka_reader_options, require_kafka
 from partlog.sources.tables import read_table, read_table_stream
 from partlog.sources.workdir import path_exists, qualified, stable_dir
-from partlog.streaming.changelog import append_version, batch_writer, read_latest
+from partlog.streaming.changelog import batch_writer, read_latest
 
 MAIN_TOPIC = "orders.placed"
 MAIN_GROUP = "orders-consumers"
@@ -38,7 +37,7 @@ MAIN_GROUP = "orders-consumers"
 # Version of the jobs' output and state layout.  It is part of every job's
 # folder name, so a job whose layout changed starts a new checkpoint instead of
 # resuming one it cannot read.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def _job_dir(spark: SparkSession, job: str, folder: str, *identity: str) -> str:
@@ -60,8 +59,8 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     _run(w, checkpoint)
 
 
-def _changelog(df: DataFrame, path: str, checkpoint: str) -> None:
-    _run(df.writeStream.outputMode("update").foreachBatch(batch_writer(path)), checkpoint)
+def _changelog(df: DataFrame, path: str, checkpoint: str, key: list[str]) -> None:
+    _run(df.writeStream.outputMode("update").foreachBatch(batch_writer(path, key)), checkpoint)
 
 
 def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -225,7 +224,7 @@ def latency_per_minute_stream(spark: SparkSession, folder: str) -> DataFrame:
         .select("topic", F.col("w.start").alias("window_start"), "receipts", "sum_us", "max_us")
     )
     table = os.path.join(base, "windows")
-    _changelog(windows, table, os.path.join(base, "checkpoint-windows"))
+    _changelog(windows, table, os.path.join(base, "checkpoint-windows"), ["topic", "window_start"])
     current = read_latest(
         spark, table,
         _struct("topic string, window_start timestamp, receipts bigint, sum_us bigint, max_us bigint"),
@@ -242,7 +241,6 @@ def _struct(ddl: str) -> StructType:
 
 END_OFFSETS = "topic string, partition int, end_offset bigint"
 LATEST_COMMITS = "group_id string, topic string, partition int, committed_offset bigint"
-LAG = "group_id string, topic string, partition int, committed_offset bigint, end_offset bigint, lag bigint"
 
 
 def end_offsets_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,17 +250,14 @@ def end_offsets_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, base, "end_offsets", END_OFFSETS, O.TP)
 
 
-def _maintain_end_offsets(spark: SparkSession, folder: str, base: str, then=None) -> None:
+def _maintain_end_offsets(spark: SparkSession, folder: str, base: str) -> None:
     src = read_table_stream(spark, folder, "topic_records", ["topic", "partition", "offset"])
     agg = src.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    _run(
-        agg.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(base, "end_offsets"), then)),
-        os.path.join(base, "checkpoint-end-offsets"),
-    )
+    _changelog(agg, os.path.join(base, "end_offsets"), os.path.join(base, "checkpoint-end-offsets"), O.TP)
 
 
-def _current(spark: SparkSession, base: str, table: str, ddl: str, key: list[str], column: str = "batch_id") -> DataFrame:
-    return read_latest(spark, os.path.join(base, table), _struct(ddl), key, column)
+def _current(spark: SparkSession, base: str, table: str, ddl: str, key: list[str]) -> DataFrame:
+    return read_latest(spark, os.path.join(base, table), _struct(ddl), key)
 
 
 def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,50 +265,25 @@ def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     The log stream maintains end offsets per partition; the commit stream
     maintains each group partition's latest commit (greatest committed_at,
-    then committed_offset, whatever order commits arrive in).  Both state
-    stores hold one row per partition.  After each micro-batch of either
-    stream, the lag of every group partition that batch touched is recomputed
-    against the other table's current rows and appended to the lag table,
-    versioned by write time; the lag table's current rows are the report.
+    then committed_offset, whatever order commits arrive in).  Both tables
+    hold one row per partition, so the lag is computed from them when read.
     """
     base = _job_dir(spark, "group-lag-stream", folder)
-    lag_path = os.path.join(base, "lag")
-
-    def write_lag(rows: DataFrame) -> None:
-        lag = rows.select(
-            *O.GROUP_KEY,
-            "committed_offset",
-            F.coalesce(F.col("end_offset"), F.lit(0).cast("long")).alias("end_offset"),
-            (F.coalesce(F.col("end_offset"), F.lit(0).cast("long")) - F.col("committed_offset")).alias("lag"),
-        )
-        append_version(lag, lag_path, time.time_ns() // 1000, "version")
-
-    def after_ends(batch: DataFrame, _: int) -> None:
-        commits = _current(spark, base, "commits", LATEST_COMMITS, O.GROUP_KEY)
-        write_lag(commits.join(batch, O.TP))
-
-    def after_commits(batch: DataFrame, _: int) -> None:
-        ends = _current(spark, base, "end_offsets", END_OFFSETS, O.TP)
-        write_lag(batch.join(ends, O.TP, "left"))
-
-    _maintain_end_offsets(spark, folder, base, after_ends)
+    _maintain_end_offsets(spark, folder, base)
     commits = read_table_stream(
         spark, folder, "offset_commits", ["group_id", "topic", "partition", "committed_at", "committed_offset"]
     )
     latest = commits.groupBy(*O.GROUP_KEY).agg(F.max(F.struct("committed_at", "committed_offset")).alias("c")).select(
         *O.GROUP_KEY, F.col("c.committed_offset").alias("committed_offset")
     )
-    _run(
-        latest.writeStream.outputMode("update").foreachBatch(batch_writer(os.path.join(base, "commits"), after_commits)),
-        os.path.join(base, "checkpoint-commits"),
-    )
+    _changelog(latest, os.path.join(base, "commits"), os.path.join(base, "checkpoint-commits"), O.GROUP_KEY)
     ends = _current(spark, base, "end_offsets", END_OFFSETS, O.TP)
     topics = read_table(spark, folder, "topics")
-    parts = O.listed_partitions(topics).unionByName(
-        ends.select("topic", "partition").join(topics.select("topic"), "topic", "left_anti")
-    )
-    return _current(spark, base, "lag", LAG, O.GROUP_KEY, "version").join(parts, O.TP, "left_semi").select(
-        *O.GROUP_KEY, "committed_offset", "end_offset", "lag"
+    unlisted = ends.join(topics, "topic", "left_anti").select(*O.TP)
+    parts = O.listed_partitions(topics).unionByName(unlisted).join(ends, O.TP, "left")
+    end = F.coalesce("end_offset", F.lit(0).cast("long"))
+    return _current(spark, base, "commits", LATEST_COMMITS, O.GROUP_KEY).join(parts, O.TP).select(
+        *O.GROUP_KEY, "committed_offset", end.alias("end_offset"), (end - F.col("committed_offset")).alias("lag")
     )
 
 

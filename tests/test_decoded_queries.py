@@ -350,3 +350,13 @@ def test_reconcile_logs_vs_topic(spark, folder):
                 - (SELECT count(*) FROM logged l WHERE l.partition = p.partition))::BIGINT AS unlogged
         FROM (SELECT unnest(range(50))::INT AS partition) p""")
     assert same_rows(spark_rows(log_jobs.reconcile_logs_vs_topic(spark, data_dir(folder))), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pod_throughput_from_logs(spark, folder):
+    minutes = {}
+    for pod, logged_at, _, _, partition, _, latency in spark_rows(log_jobs.parse_receipt_log_lines(spark, data_dir(folder))):
+        if logged_at is not None:
+            minutes.setdefault((pod, ("ts", logged_at[1] // 60_000_000 * 60_000_000)), []).append((partition, latency))
+    expected = [(*key, len(rows), len({p for p, _ in rows}), max(us for _, us in rows)) for key, rows in minutes.items()]
+    assert same_rows(spark_rows(log_jobs.pod_throughput_from_logs(spark, data_dir(folder))), expected)

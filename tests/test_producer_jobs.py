@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import data_dir, same_rows, spark_rows
 from partlog.functions.jsoncodec import allow_nested_duplicate_keys
 from partlog.operators import records as R
 from partlog.plans import producer_jobs, topic_jobs
+from partlog.sources import sinks
 from partlog.sources.tables import read_table
 from partlog.sources.workdir import fresh_dir
 
@@ -84,3 +87,57 @@ def test_consume_writes_receipts_and_quarantine(spark):
     assert receipts.count() + rejects.count() == positions.count()
     assert receipts.join(rejects, ["partition", "offset"]).count() == 0
     assert rejects.where("reason IS NULL OR reason = ''").count() == 0
+
+
+def test_generated_messages_follow_from_run_and_sequence_number(spark):
+    folder = data_dir("sf0.001")
+    requests = producer_jobs.validate_produce_requests(spark, folder).where("status = 200").select("request_id", "count")
+    received = read_table(spark, folder, "produce_requests").select("request_id", "received_at").distinct()
+    messages = producer_jobs.generate_messages(spark, folder)
+    per_run = messages.groupBy("run_id").agg(
+        F.count("*").alias("n"), F.count_distinct("seq_number").alias("numbers"), F.min("seq_number").alias("first"), F.max("seq_number").alias("last"))
+    got = {r.run_id: (r.n, r.numbers, r.first, r.last) for r in per_run.collect()}
+    assert got == {r.request_id: (r["count"], r["count"], 0, r["count"] - 1) for r in requests.collect() if r["count"]}
+    assert messages.join(received.toDF("run_id", "at"), "run_id").where("timestamp = at AND source = 'producer'").count() == messages.count()
+    for r in messages.where("seq_number < 3").limit(50).collect():
+        h = hashlib.md5(f"{r.run_id}:{r.seq_number}".encode()).hexdigest()
+        assert r.id == f"{h[:8]}-{h[8:12]}-4{h[13:16]}-8{h[17:20]}-{h[20:]}"
+        assert r.payload == f"message payload {r.seq_number}"
+
+
+def test_request_status_report(spark):
+    folder = data_dir("sf0.001")
+    hours = {r.request_id: r.hour for r in read_table(spark, folder, "produce_requests").select(
+        "request_id", F.floor(F.unix_micros("received_at") / 3_600_000_000).alias("hour")).collect()}
+    expected = {}
+    for r in producer_jobs.validate_produce_requests(spark, folder).collect():
+        key = (hours[r.request_id], r.status, r.error)
+        n, asked = expected.get(key, (0, 0))
+        expected[key] = (n + 1, asked + (r["count"] if r.status == 200 else 0))
+    report = producer_jobs.request_status_report(spark, folder).withColumn("h", F.floor(F.unix_micros("hour") / 3_600_000_000)).collect()
+    assert {(r.h, r.status, r.error): (r.requests, r.messages_requested) for r in report} == expected and len(report) == len(expected)
+
+
+def test_published_records_are_the_topics_and_a_broker_needs_its_connector(spark):
+    folder = data_dir("odd")
+    published = producer_jobs.publish_to_broker(spark, folder)
+    log = R.for_topic(read_table(spark, folder, "topic_records"), "orders.placed").select(*R.RECORD_COLUMNS).distinct()
+    assert same_rows(spark_rows(published), spark_rows(log))
+    with pytest.raises(RuntimeError, match="connector"):
+        producer_jobs.publish_to_broker(spark, folder, bootstrap_servers="localhost:1")
+    options = sinks.kafka_writer_options("localhost:1", "orders.placed")
+    assert (options["kafka.acks"], options["kafka.compression.type"]) == ("1", "snappy")
+
+
+def test_merging_receipts_again_changes_nothing(spark):
+    folder = data_dir("sf0.001")
+    every = spark_rows(topic_jobs.receipts_frame(spark, folder))
+    old = topic_jobs.receipts_frame(spark, folder).where("offset % 2 = 0").withColumn("latency_us", F.lit(-1).cast("long"))
+    gone = old.limit(1).withColumn("offset", F.lit(10**12).cast("long"))
+    path = fresh_dir(spark, "test-receipts")
+    sinks.write_table(old.unionByName(gone), path)
+    merged = topic_jobs.upsert_receipts(spark, path, folder)
+    assert same_rows(spark_rows(merged), every + spark_rows(spark.read.parquet(path).where("offset = 1000000000000").select(merged.columns)))
+    again = fresh_dir(spark, "test-receipts")
+    sinks.write_table(merged, again)
+    assert same_rows(spark_rows(topic_jobs.upsert_receipts(spark, again, folder)), spark_rows(merged))

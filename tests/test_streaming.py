@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helpers import data_dir, same_rows, spark_rows
 from partlog.functions.timeutil import MICROS_PER_MINUTE, ZERO_TIME_MICROS, micros
@@ -15,6 +16,7 @@ from partlog.operators import records as R
 from partlog.plans import group_jobs, topic_jobs
 from partlog.sources.tables import read_table
 from partlog.streaming import jobs as S
+from partlog.streaming.changelog import batch_writer, read_latest
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +149,30 @@ def test_dedupe_stream_remembers_ids_across_runs(spark, tmp_path):
     named = got.where("id != ''")
     assert named.count() == named.select("id").distinct().count() == valid.where("id != ''").select("id").distinct().count()
     assert got.where("id = ''").count() == valid.where("id = ''").count()
+
+
+def test_changelog_keeps_old_keys_when_a_span_begins(spark, tmp_path):
+    write = batch_writer(str(tmp_path), ["k"], span=3)
+    schema = StructType.fromDDL("k string, v bigint")
+    for batch_id in range(8):
+        rows = [("always", batch_id), (f"only in {batch_id}", batch_id)] + [(None, 0)] * (batch_id == 0)
+        for _ in range(1 + (batch_id == 3)):  # one batch is repeated, as after a crash
+            write(spark.createDataFrame(rows, schema), batch_id)
+    table = read_latest(spark, str(tmp_path), schema, ["k"])
+    assert {(r.k, r.v) for r in table.collect()} == {("always", 7), (None, 0)} | {(f"only in {i}", i) for i in range(8)}
+    assert table.count() == 10 and all("span=2" in f for f in table.inputFiles())
+    assert read_latest(spark, str(tmp_path / "none"), schema, ["k"]).count() == 0
+
+
+def test_live_latency_is_measured_against_the_clock(spark):
+    folder = data_dir("sf0.001")
+    before = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
+    live = S.live_consume_latency(spark, folder)
+    after = spark.range(1).select(F.unix_micros(F.current_timestamp())).first()[0]
+    sent = topic_jobs.valid(spark, folder, "orders.placed", fields=["id", "msg_us"])
+    both = live.join(sent.drop("id"), ["topic", "partition", "offset"])
+    assert live.count() == sent.count() == both.count()
+    read_us = F.unix_micros("read_at")
+    assert both.where((read_us < before) | (read_us > after) | (F.col("latency_us") != read_us - F.col("msg_us"))).count() == 0
+    with pytest.raises(RuntimeError, match="connector"):
+        S.live_consume_latency(spark, folder, bootstrap_servers="localhost:1")
