@@ -149,8 +149,11 @@ def find_links(sets: DataFrame, store: Callable[[DataFrame], DataFrame], percent
     entries = sets.select("id", "common", F.explode("prefix").alias("shingle"))
     hubs = entries.groupBy("shingle").agg(F.max(F.struct("common", "id")).alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
     met = store(entries.join(hubs, "shingle").select("id", F.col("hub.id").alias("hub")).distinct())
+    kept = ["hub", "blocks", "block", "id", "matches", "prefix", "shingles"]
     hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    members = met.join(sets, "id").join(hub_sets, "hub").select("hub", "id", "matches", "prefix", "shingles", "hub_shingles")
+    sizes = met.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    dealt = met.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    members = dealt.join(sets, "id").join(hub_sets, "hub").select(*kept, "hub_shingles")
     kind = sets.schema["id"].dataType.simpleString()
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,13 +165,14 @@ def find_links(sets: DataFrame, store: Callable[[DataFrame], DataFrame], percent
                 found.append(bool(similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent)))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.bool_())], names=[*kept, "near"])
 
-    kept = ["hub", "id", "matches", "prefix", "shingles"]
-    judged = store(members.mapInArrow(near, f"hub {kind}, id {kind}, matches int, prefix array<bigint>, shingles binary, near boolean"))
+    judged = store(members.mapInArrow(near, f"hub {kind}, blocks long, block long, id {kind}, matches int, prefix array<bigint>, shingles binary, near boolean"))
     row = F.struct("id", "matches", "prefix", "shingles")
-    open_hubs = judged.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"), F.bool_and("near").alias("done")).where("NOT done")
-    spread = judged.join(open_hubs, "hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    # Blocks, not hubs, are what tasks get, so that a hub of very many documents is spread over many tasks.
+    every_block = F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block")
+    open_hubs = judged.groupBy("hub", "blocks").agg(F.bool_and("near").alias("done")).where("NOT done")
+    spread = judged.join(open_hubs.select("hub", every_block), ["hub", "block"])
     others = spread.groupBy("hub", "block").agg(F.collect_list(row).alias("others"))
-    far = spread.where("NOT near").groupBy("hub", "block").agg(F.collect_list(row).alias("far")).drop("block")
+    far = spread.where("NOT near").groupBy("hub", "block", "blocks").agg(F.collect_list(row).alias("far")).select("hub", "far", every_block)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +190,7 @@ def find_links(sets: DataFrame, store: Callable[[DataFrame], DataFrame], percent
                 kinds = [s.field("id").type for s in sides]
                 yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], kinds[k]) for k in (0, 1)], names=["a", "b"])
 
-    more = far.join(others, "hub").select("far", "others").mapInArrow(compare, f"a {kind}, b {kind}")
+    more = far.join(others, ["hub", "block"]).select("far", "others").mapInArrow(compare, f"a {kind}, b {kind}")
     return judged.where("near").select(F.col("id").alias("a"), F.col("hub").alias("b")).union(more)
 
 

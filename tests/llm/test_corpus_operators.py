@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partlog.llm import chat, decontamination, language_model, mixing, neighbours, pages, quality, queries, sharding, similarity, tally, urls, words
+from partlog.llm.components import connected
 
 
 def _store(df):
@@ -89,6 +90,17 @@ def test_similar_groups_equal_brute_force(spark):
     assert similarity.similar_groups(_docs(spark, []), _store).count() == 0
 
 
+def test_blocks_of_a_large_hub_lose_no_link(spark):
+    # Each text shares most shingles with its neighbours only, so few are similar to the hub that all of them meet at.
+    line = [f"w{i}" for i in range(400)]
+    texts = [" ".join(line[i * 4 : i * 4 + 100]) for i in range(60)]
+    sets = _store(similarity.prefixes(_docs(spark, list(enumerate(texts))))).where("same IS NOT NULL")
+    for block in (512, 5):
+        links = similarity.find_links(sets, _store, block=block)
+        groups = connected(links, _store).groupBy("component").count().collect()
+        assert [(g["component"], g["count"]) for g in groups] == [(0, 60)]
+
+
 def test_probabilities_after_any_history_add_up_to_one(spark):
     # Each candidate next word ends a text of its own, so that differences of scores give its probability.
     train = ["a b a c", "a b d", "c a b", "d d d a"]
