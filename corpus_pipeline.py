@@ -16,6 +16,9 @@ from partlog.sources.sinks import write_table
 from partlog.sources.tables import table_path
 from partlog.sources.workdir import fresh_dir
 
+#: Column with a document's place in the mixture, between the last two steps.
+PLACE = "mixture_position"
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that the classifier, fitted to the folder's labels, finds too likely to be bad."""
@@ -43,17 +46,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts all documents in the order of the mixture: files and the rows in them follow each other by position."""
+    """Puts all documents in the order of the mixture and adds each one's place in it, which the shards follow."""
     schedule = stored(mixing.block_schedule(docs, mixing.natural_weights(docs)), "mixing")
-    mixed = mixing.mix(docs, schedule)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
+    mixed = mixing.mix(docs, schedule, block="__block", position=PLACE).drop("__block")
+    return mixed.repartitionByRange(PLACE).sortWithinPartitions(PLACE)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds each document's size, virtual slot, shard and place in the shard."""
+    """Adds each document's size, virtual slot, shard and place in the shard; each shard keeps the order of the mixture."""
     slotted = sharding.with_slots(docs)
     slot_map = sharding.store_map(sharding.assign_slots(sharding.slot_bytes(slotted), SHARDS), fresh_dir(spark, "slot-map"), 1)
-    return sharding.place(slotted, slot_map)
+    return sharding.place(slotted, slot_map, order=PLACE).drop(PLACE)
 
 
 STAGES = [

@@ -61,7 +61,7 @@ def block_schedule(docs: DataFrame, weights: DataFrame, source: str = "source",
     return turns.select("source", "source_block", "block", "block_rows", F.expr("sum(rows) OVER (ORDER BY block) - rows").alias("start"))
 
 
-def mix(docs: DataFrame, schedule: DataFrame, source: str = "source", key: str = "doc_id") -> DataFrame:
+def mix(docs: DataFrame, schedule: DataFrame, source: str = "source", key: str = "doc_id", block: str = "block", position: str = "position") -> DataFrame:
     """Adds ``block`` and ``position`` (0, 1, 2, ... over the whole mixture); columns of these names are replaced.
 
     A source's documents are taken in a shuffled order that their keys decide.  A null source is a source of its own.
@@ -72,5 +72,5 @@ def mix(docs: DataFrame, schedule: DataFrame, source: str = "source", key: str =
     ranked = number_rows(spread, source, "__bucket", [F.xxhash64(key, F.lit(1)), F.col(key)], "__rank")
     plan = F.broadcast(schedule.select(F.col("source").alias("__source"), "source_block", F.col("block").alias("__block"), "start", "block_rows"))
     hit = ranked[source].eqNullSafe(plan["__source"]) & (F.floor(ranked["__rank"] / plan["block_rows"]) == plan["source_block"])
-    kept = [ranked[c] for c in docs.columns if c not in ("block", "position")]
-    return ranked.join(plan, hit).select(*kept, plan["__block"].alias("block"), (plan["start"] + ranked["__rank"] % plan["block_rows"]).alias("position"))
+    kept = [ranked[c] for c in docs.columns if c not in (block, position)]
+    return ranked.join(plan, hit).select(*kept, plan["__block"].alias(block), (plan["start"] + ranked["__rank"] % plan["block_rows"]).alias(position))

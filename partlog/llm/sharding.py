@@ -14,6 +14,8 @@ from partlog.llm.ranks import number_rows
 
 SLOTS = 4096
 RECORD_OVERHEAD = 16
+#: Positions of the corpus that are sorted together when shards follow an order.
+SPAN = 4096
 
 
 def with_slots(docs: DataFrame, key: str = "doc_id", text: str = "text", slots: int = SLOTS) -> DataFrame:
@@ -84,10 +86,14 @@ def stored_map(spark: SparkSession, path: str) -> DataFrame:
     return versions.join(F.broadcast(latest), "version").select("virtual_slot", "shard")
 
 
-def place(slotted: DataFrame, slot_map: DataFrame, key: str = "doc_id") -> DataFrame:
+def place(slotted: DataFrame, slot_map: DataFrame, key: str = "doc_id", order: str | None = None) -> DataFrame:
     """Adds ``shard`` and ``slot``, the record's place in its shard: 0, 1, 2, ... without gaps.
 
-    Equal keys are told apart by size, and rows that are equal in both take neighbouring places.
+    The records of a shard follow each other by ``order``, a column of positions in the whole corpus.  Without one they go by
+    virtual slot and key; equal keys are told apart by size, and rows that are equal in both take neighbouring places.
     """
     placed = slotted.drop("shard").join(F.broadcast(slot_map), "virtual_slot")
-    return number_rows(placed, "shard", "virtual_slot", [F.col(key), F.col("size")], "slot")
+    if order is None:
+        return number_rows(placed, "shard", "virtual_slot", [F.col(key), F.col("size")], "slot")
+    spans = placed.withColumn("__span", F.floor(F.col(order) / SPAN))
+    return number_rows(spans, "shard", "__span", [F.col(order)], "slot").drop("__span")

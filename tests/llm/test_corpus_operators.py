@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from partlog.llm import chat, decontamination, language_model, mixing, neighbours, pages, quality, queries, sharding, similarity, tally, urls, words
 from partlog.llm.components import connected
 
@@ -157,6 +159,19 @@ def test_shards_are_even_and_growing_moves_slots_only_to_the_new_shard(spark, tm
     assert len(after) == sharding.SLOTS and len(moved) < len(before) / 4 and sum(after[s] == 8 for s in moved) > 0.8 * len([s for s in moved])
 
 
+def test_shards_keep_the_order_of_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SPAN", 64)
+    docs = spark.createDataFrame([(i, "word", "big" if i % 10 else "small", -i) for i in range(600)], "doc_id long, text string, source string, position long")
+    mixed = _store(corpus_pipeline.mix_sources(spark, docs, ""))
+    place = {r.doc_id: r[corpus_pipeline.PLACE] for r in mixed.collect()}
+    shards = defaultdict(list)
+    for row in corpus_pipeline.assign_shards(spark, mixed, "").orderBy("shard", "slot").collect():
+        assert row.position == -row.doc_id and row.slot == len(shards[row.shard])
+        shards[row.shard].append(place[row.doc_id])
+    assert sorted(place.values()) == list(range(600)) and len(shards) > 1
+    assert all(places == sorted(places) for places in shards.values())
+
+
 def test_url_statistics_tell_hosts_apart(spark):
     rows = [(f"http://good{i}.example.org/{i}", True) for i in range(200)] + [(f"http://bad{i}.example.net/x", False) for i in range(200)] + [(None, True), ("", None)]
     model = urls.learn(spark.createDataFrame(rows, "url string, accepted boolean"))
