@@ -3,14 +3,16 @@
 Each page becomes a stream of tags and text slots.  The streams of a host are aligned one after another: parts that follow
 each other again and again become repeated groups, parts that only some pages have become optional groups, and what is
 left in common is the page frame.  The result is one regular expression without alternatives per host, its wrapper.
-The wrapper's text slots tell which part of the frame holds the article on that host.
+Text that most pages of the host repeat at the same place stays in the wrapper as fixed text and is left out of the pages;
+text that differs there becomes a slot.  The slots tell which part of the frame holds the article on that host.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -32,6 +34,8 @@ AROUND_WORDS = set(
 HOLDERS = AROUND | set("html body main article section div ul ol dl table figure details center".split())
 BLOCKS = HOLDERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption thead tbody tfoot pre blockquote address hr summary figcaption legend title".split())
 ARTICLE = ("article", "main")
+#: Fewer pages with the same text can be copies of one article; fixed text is on so many, and on most pages of its host.
+REPEATED = 3
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
@@ -39,13 +43,15 @@ _TOKEN = re.compile(
 _WORDS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _SLOT = re.compile(r"#[^\s()]*")
+_FIXED = re.compile(r"=[0-9a-f]+:\d+")
 
 
 def blocks(html: str) -> Iterator[tuple[str, str]]:
     """(tag or slot, text): tags of blocks with no text, and each block's text with the slot it fills.
 
-    A slot is named by the elements around it; ``-`` stands for one that holds no part of an article.  A closing tag
-    closes what was left open inside it, and one that was never opened does nothing.
+    A slot is named by the elements around it; ``-`` stands for one that holds no part of an article, and ``~`` for one
+    whose class, id or role says so, which the host's wrapper confirms or not.  A closing tag closes what was left open
+    inside it, and one that was never opened does nothing.
     """
     around: list[tuple[str, str]] = []
     text: list[str] = []
@@ -76,6 +82,11 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         yield slot(), said
 
 
+def fixed(slot: str, text: str) -> str:
+    """The token of a text that stays the same: its slot, digest and length."""
+    return f"{slot}={blake2b(text.encode('utf-8', 'replace'), digest_size=8).hexdigest()}:{len(text)}"
+
+
 def fold(stream: list[str]) -> list[str]:
     """Parts of up to eight tokens that repeat at once become one ``( ... )+``."""
     for size in range(1, 9):
@@ -97,12 +108,13 @@ def fold(stream: list[str]) -> list[str]:
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper widened so that it also fits another stream or wrapper."""
+    """The wrapper widened so that it also fits another stream or wrapper; fixed texts that differ at a place become its slot."""
     out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, wrapper, stream, autojunk=False).get_opcodes():
+    shapes = [[_FIXED.sub("", token) for token in side] for side in (wrapper, stream)]
+    for kind, a, b, c, d in SequenceMatcher(None, *shapes, autojunk=False).get_opcodes():
         left, right = wrapper[a:b], stream[c:d]
         if kind == "equal":
-            out += left
+            out += [x if x == y else shape for x, y, shape in zip(left, right, shapes[0][a:b])]
         elif f"({' '.join(right)})+" == " ".join(left) or f"({' '.join(left)})+" == " ".join(right):
             out.append(max(" ".join(left), " ".join(right), key=len))
         else:
@@ -116,21 +128,55 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
 
 def article_slots(wrapper: str) -> list[str]:
     """The wrapper's slots inside an article element, or else all that no menu or the like surrounds."""
-    free = sorted({s for s in _SLOT.findall(wrapper) if "-" not in s.split("/") and not s.startswith("#-")})
+    free = sorted({s.split("=")[0] for s in _SLOT.findall(wrapper) if "-" not in s})
     return [s for s in free if any(e in re.split("[#/]", s) for e in ARTICLE)] or free
 
 
-def infer_wrappers(pages: DataFrame, host: str = "host", html: str = "html", parts: int = 32) -> DataFrame:
+def depth(texts: list[tuple[str, str]]) -> int:
+    """How many ``~`` a slot may have: the fewest with which slots hold a tenth of the text outside menus and the like."""
+    sizes = [(slot.count("~"), len(text)) for slot, text in texts if "-" not in slot]
+    return next((n for n in sorted({d for d, _ in sizes}) if 10 * sum(x for d, x in sizes if d <= n) >= sum(x for _, x in sizes)), 0)
+
+
+def frames(streams: DataFrame) -> DataFrame:
+    """``host``, ``depth`` (as for one page, over the text that changes) and ``fixed``, the texts that most streams have.
+
+    Either is null where there is no such text, and hosts without both have no row.
+    """
+    token = F.explode(F.expr("array_distinct(filter(split(stream, '\t'), t -> t LIKE '#%=%' AND NOT contains(t, '-')))"))
+    texts = streams.select("host", token.alias("token")).groupBy("host", "token").agg(F.count(F.lit(1)).alias("pages"))
+    size = F.substring_index("token", ":", -1).cast("long") * F.col("pages")
+    by_depth = texts.where(F.col("pages") < REPEATED).groupBy("host", F.expr("length(token) - length(replace(token, '~', ''))").alias("depth")).agg(F.sum(size).alias("size"))
+    depths = by_depth.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("depth", "size"))).alias("d"), F.sum("size").alias("all"))
+    reach = F.expr("filter(d, x -> 10 * aggregate(filter(d, y -> y.depth <= x.depth), 0L, (a, y) -> a + y.size) >= all)[0].depth")
+    counted = streams.groupBy(F.col("host").alias("of_host")).agg(F.count(F.lit(1)).alias("of"))
+    often = texts.where(F.col("pages") >= REPEATED).join(counted, F.expr("host <=> of_host")).where("2 * pages > of")
+    most = often.groupBy("of_host").agg(F.collect_list("token").alias("fixed"))
+    found = depths.select("host", reach.alias("depth")).join(most, F.expr("host <=> of_host"), "full")
+    return found.select(F.coalesce("host", "of_host").alias("host"), "depth", "fixed")
+
+
+def infer_wrappers(pages: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda df: df, host: str = "host", html: str = "html", parts: int = 32) -> DataFrame:
     """``host``, ``wrapper``: one wrapper for each host, a null host included.
 
     Equal streams count once.  A host's streams are aligned in ``parts`` groups first, and then the groups' wrappers, so a
-    host with most of the pages is no single task.  Null and empty pages have an empty stream.
+    host with most of the pages is no single task.  Null and empty pages have an empty stream.  ``store`` keeps the streams,
+    which are read several times.
     """
     schema = StructType([StructField("host", StringType()), StructField("wrapper", StringType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = {(h, "\t".join(fold([tag for tag, _ in blocks(page or "")]))) for h, page in zip(*(c.to_pylist() for c in batch.columns))}
+            seen = {(h, "\t".join(fixed(tag, text) if text else tag for tag, text in blocks(page or ""))) for h, page in zip(*(c.to_pylist() for c in batch.columns))}
+            yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in seen], pa.string()) for i in (0, 1)], names=["host", "stream"])
+
+    def open_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = set()
+            for h, stream, most, deep in zip(*(c.to_pylist() for c in batch.columns)):
+                kept, deep = set(most or ()), deep or 0
+                tokens = [t if t[0] != "#" or t in kept else t.split("=")[0] for t in stream.split("\t")] if stream else []
+                seen.add((h, "\t".join(fold(["#-" if t[0] == "#" and t.count("~") > deep else t for t in tokens]))))
             yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in seen], pa.string()) for i in (0, 1)], names=schema.names)
 
     def merge(table: pa.Table) -> pa.Table:
@@ -140,16 +186,31 @@ def infer_wrappers(pages: DataFrame, host: str = "host", html: str = "html", par
             wrapper = align(wrapper, stream)
         return pa.table([table.column("host")[:1].cast(pa.string()), pa.array(["\t".join(wrapper)])], names=schema.names)
 
-    streams = pages.select(F.col(host).alias("host"), F.col(html).alias("html")).mapInArrow(read, schema).distinct()
+    whole = store(pages.select(F.col(host).alias("host"), F.col(html).alias("html")).mapInArrow(read, "host string, stream string").distinct())
+    frame = frames(whole).withColumnRenamed("host", "of_host")
+    framed = whole.join(frame, F.expr("host <=> of_host"), "left").select("host", "stream", "fixed", "depth")
+    streams = framed.mapInArrow(open_slots, schema).distinct()
     part = F.pmod(F.xxhash64("wrapper"), F.lit(parts))
     return streams.groupBy("host", part).applyInArrow(lambda key, table: merge(table), schema).groupBy("host").applyInArrow(merge, schema)
 
 
+def main_text(html: str, slots: set[str], frame: set[str]) -> str:
+    """The page's text in ``slots`` without what ``frame`` has; see ``extract`` for pages that have none."""
+    said = [(slot, text) for slot, text in blocks(html) if text]
+    main = [(slot, text) for slot, text in said if slot in slots]
+    if not main:
+        deep = depth(said)
+        main = [(slot, text) for slot, text in said if "-" not in slot and slot.count("~") <= deep]
+    own = [text for slot, text in main if fixed(slot, text) not in frame] if frame else []
+    return "\n".join(own or [text for _, text in main])
+
+
 def extract(pages: DataFrame, wrappers: DataFrame, host: str = "host", html: str = "html") -> DataFrame:
     """Adds ``text`` and ``n_chars``; columns of these names are replaced, and the html is left out.
 
-    The text has every block in the article slots of the host's wrapper, in page order, one per line; a page that fills
-    none of them gives all its blocks outside menus and the like.  Null and empty pages give an empty text.
+    The text has every block in the article slots of the host's wrapper, in page order, one per line, without the wrapper's
+    fixed text.  A page that fills none of them gives all its blocks outside menus and the like, and one that has fixed text
+    alone keeps it.  Null and empty pages give an empty text.
     """
     kept = [c for c in pages.columns if c not in ("text", "n_chars", html)]
     plan = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias("__wrapper"))
@@ -157,16 +218,14 @@ def extract(pages: DataFrame, wrappers: DataFrame, host: str = "host", html: str
     schema = StructType([*(pages.schema[c] for c in kept), StructField("text", StringType()), StructField("n_chars", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[str]] = {}
+        known: dict[str, tuple[set[str], set[str]]] = {}
         for batch in batches:
             texts = []
             for page, wrapper in zip(batch.column("__html").to_pylist(), batch.column("__wrapper").to_pylist()):
                 if (wrapper or "") not in known:
                     known.clear() if len(known) > 1000 else None
-                    known[wrapper or ""] = article_slots(wrapper or "")
-                said = [(slot, text) for slot, text in blocks(page or "") if text]
-                main = [text for slot, text in said if slot in known[wrapper or ""]]
-                texts.append("\n".join(main or [text for slot, text in said if article_slots(slot)]))
+                    known[wrapper or ""] = set(article_slots(wrapper or "")), {s for s in _SLOT.findall(wrapper or "") if "=" in s}
+                texts.append(main_text(page or "", *known[wrapper or ""]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=schema.names)
 
     return joined.mapInArrow(run, schema)

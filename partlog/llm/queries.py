@@ -123,7 +123,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages", "page_id", "url", "html").withColumn("host", F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)))
-    return web.extract(pages, stored(web.infer_wrappers(pages), "wrappers")).select("page_id", "url", "text", "n_chars")
+    return web.extract(pages, stored(web.infer_wrappers(pages, lambda df: stored(df, "streams")), "wrappers")).select("page_id", "url", "text", "n_chars")
 
 
 def group_similar(spark: SparkSession, folder: str) -> DataFrame:

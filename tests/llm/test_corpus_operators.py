@@ -201,6 +201,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert "+" in pages.infer_wrappers(rows).first()["wrapper"]
 
 
+def _page_texts(spark, html):
+    rows = spark.createDataFrame([(i, "h", t) for i, t in enumerate(html)], "page_id long, host string, html string")
+    return [r.text for r in pages.extract(rows, pages.infer_wrappers(rows)).orderBy("page_id").collect()]
+
+
+def test_text_that_a_host_repeats_is_no_page_text(spark):
+    # Pages made up for the test: a notice and a menu without names, and a label that differs between pages.
+    notice = "<div>We have moved to a new address.</div><div><ul><li>Home</li><li>Shop</li></ul></div>"
+    label = ["News", "News", "News", "Sport"]
+    html = [f"<body>{notice}<div><h2>{label[i]}</h2>" + "".join(f"<p>Story {i}, part {j}.</p>" for j in range(i + 1)) + "</div></body>" for i in range(4)]
+    assert _page_texts(spark, html) == ["\n".join([label[i], *(f"Story {i}, part {j}." for j in range(i + 1))]) for i in range(4)]
+    assert _page_texts(spark, html[:1] * 3)[0].endswith("Story 0, part 0.")
+
+
 def test_classifier_learns_and_handles_odd_rows(spark):
     r = random.Random(2)
     texts = [(_text(r, 60), 1) if i % 2 else (_text(r, 60).upper().replace(" ", "!! "), 0) for i in range(120)]
