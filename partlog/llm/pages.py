@@ -34,6 +34,8 @@ AROUND_WORDS = set(
 HOLDERS = AROUND | set("html body main article section div ul ol dl table figure details center".split())
 BLOCKS = HOLDERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption thead tbody tfoot pre blockquote address hr summary figcaption legend title".split())
 ARTICLE = ("article", "main")
+#: Elements around whole pages or articles, whose class says nothing about their text.
+WHOLE = set(ARTICLE) | {"html", "body"}
 #: Fewer pages with the same text can be copies of one article; fixed text is on so many, and on most pages of its host.
 REPEATED = 3
 
@@ -77,7 +79,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                     del around[at:]
             elif name in HOLDERS and not m["more"].endswith("/"):
                 words = {w for found in _WORDS.findall(m["more"]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-                around.append((name, "-" if name in AROUND or words & AROUND_WORDS else name))
+                around.append((name, "-" if name in AROUND else "~" if name not in WHOLE and words & AROUND_WORDS else name))
     if said := _SPACE.sub(" ", unescape("".join(text))).strip(" "):
         yield slot(), said
 

@@ -215,6 +215,16 @@ def test_text_that_a_host_repeats_is_no_page_text(spark):
     assert _page_texts(spark, html[:1] * 3)[0].endswith("Story 0, part 0.")
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>{}</p></body>', '<body><main class="with-sidebar"><p>{}</p></main></body>',
+    '<body><article class="has-comments"><p>{}</p></article><div class="comments"><article><p>Nice</p></article></div></body>',
+    '<body><p>{:.3}</p><div class="page has-sidebar"><p>{}</p><div class="sidebar"><p>More</p></div></div></body>'])
+def test_a_class_does_not_hide_the_article(spark, page):
+    texts = [f"{i} is what this article is about, at some length." for i in range(4)]
+    got = _page_texts(spark, [page.replace("{:.3}", str(i)).format(t) for i, t in enumerate(texts)])
+    assert [t.split("\n")[-1] for t in got] == texts
+
+
 def test_classifier_learns_and_handles_odd_rows(spark):
     r = random.Random(2)
     texts = [(_text(r, 60), 1) if i % 2 else (_text(r, 60).upper().replace(" ", "!! "), 0) for i in range(120)]
