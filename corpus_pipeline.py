@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts all documents in the order of the mixture and adds each one's place in it, which the shards follow."""
-    schedule = stored(mixing.block_schedule(docs, mixing.natural_weights(docs)), "mixing")
+    schedule = stored(mixing.schedule(docs, mixing.natural_weights(docs)), "mixing")
     mixed = mixing.mix(docs, schedule, block="__block", position=PLACE).drop("__block")
     return mixed.repartitionByRange(PLACE).sortWithinPartitions(PLACE)
 

@@ -36,7 +36,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in a mixture whose sources are weighted by the square root of their size."""
     docs = _table(spark, folder, "documents", "doc_id", "source")
-    schedule = stored(mixing.block_schedule(docs, mixing.natural_weights(docs)), "mixing")
+    schedule = stored(mixing.schedule(docs, mixing.natural_weights(docs)), "mixing")
     return mixing.mix(docs, schedule)
 
 

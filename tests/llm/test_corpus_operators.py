@@ -136,12 +136,20 @@ def test_mixture_stays_within_one_block_of_its_weights(spark):
     rows = [(i, s) for i, s in enumerate(["x"] * 60 + ["y"] * 30 + [None] * 10)]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
     weights = spark.createDataFrame([("x", 0.5), ("y", 0.3), (None, 0.2)], "source string, weight double")
-    order = mixing.mix(docs, _store(mixing.block_schedule(docs, weights))).orderBy("position").collect()
+    order = mixing.mix(docs, _store(mixing.schedule(docs, weights))).orderBy("position").collect()
     assert [x.position for x in order] == list(range(100)) and {x.doc_id for x in order} == set(range(100))
     for n in range(1, 51):  # until the null source has run out
         taken = [x.source for x in order[:n]]
         assert all(abs(taken.count(s) - w * n) < 1 for s, w in (("x", 0.5), ("y", 0.3), (None, 0.2)))
-    assert mixing.mix(docs.limit(0), _store(mixing.block_schedule(docs.limit(0), weights))).count() == 0
+    assert mixing.mix(docs.limit(0), _store(mixing.schedule(docs.limit(0), weights))).count() == 0
+
+
+def test_a_larger_corpus_is_mixed_as_finely(spark):
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
+    weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+    order = [r.source for r in mixing.mix(docs, _store(mixing.schedule(docs, weights))).orderBy("position").select("source").collect()]
+    taken = np.cumsum([s == "a" for s in order])
+    assert len(order) == 20000 and np.abs(taken - np.arange(1, 20001) / 4).max() < 3
 
 
 def test_shards_are_even_and_growing_moves_slots_only_to_the_new_shard(spark, tmp_path):
