@@ -136,5 +136,5 @@ def group_similar(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability under a word model that has not seen the held-out seventh."""
     docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("train", ~held_out(7, 2))
-    scored = language_model.score_texts(docs, "train")
+    scored = language_model.score_texts(docs, "train", order=3)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

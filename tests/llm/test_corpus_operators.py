@@ -118,6 +118,14 @@ def test_probabilities_after_any_history_add_up_to_one(spark):
     assert language_model.score_texts(docs.limit(0), "train").count() == 0
 
 
+def test_language_scores_use_two_words_of_context(spark, tmp_path):
+    docs = _docs(spark, [(i, "a b c" if i % 2 else "x b d") for i in range(60)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pairs = language_model.score_texts(docs.withColumn("train", ~queries.held_out(7, 2)), "train", order=2)
+    short = {r.id: r.score for r in pairs.collect()}
+    assert all(r.score > short[r.doc_id] + 0.1 for r in queries.score_language(spark, str(tmp_path)).collect())
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     r = np.random.default_rng(1)
     x = r.standard_normal((300, 16)).astype(np.float32)
