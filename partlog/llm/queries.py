@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partlog.llm import chat, decontamination, language_model, mixing, neighbours, quality, sharding, similarity, urls
+from partlog.llm import chat, decontamination, language_model, mixing, neighbours, quality, repetition, sharding, similarity, toxicity, urls, whitening
 from partlog.llm import pages as web
 from partlog.sources.sinks import write_table
 from partlog.sources.tables import table_path
@@ -138,3 +138,30 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents", "doc_id", "text").withColumn("train", ~held_out(7, 2))
     scored = language_model.score_texts(docs, "train", order=3)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, by a comparison that has not seen the held-out fifth of the labels."""
+    docs, labels = _table(spark, folder, "documents", "doc_id", "text"), _table(spark, folder, "labels", "doc_id", "toxic")
+    scored = toxicity.score(docs, toxicity.learn(docs, labels.where(~held_out(5, 0))), name="score")
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the four main directions of all different vectors, with equal variance in each."""
+    vectors = whitening.whole_vectors(_table(spark, folder, "embeddings", "vec_id", "embedding")).select("vec_id", "x")
+    model = whitening.learn(stored(vectors.select("x").distinct(), "whitening"))
+    explained = F.element_at(F.array(*[F.lit(float(e)) for e in model.explained], F.lit(0.0)), F.col("component"))
+    return whitening.whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words every document has, the longest one, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return repetition.collapse_runs(docs).select("*", longest.alias("longest")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.call_function("div", 1000 * F.col("longest.length"), -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
