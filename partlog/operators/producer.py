@@ -99,9 +99,11 @@ def route(rows: DataFrame, index: Column, ends: DataFrame, topic: str, partition
     )
 
 
-def produce_plan(validated: DataFrame, ends: DataFrame, topic: str, partitions: int, clock: Column) -> DataFrame:
+def produce_plan(validated: DataFrame, ends: DataFrame, topic: str, partitions: int, clock: Column, first: int = 0) -> DataFrame:
     """New topic records for every valid request: fresh ids, generated payloads, routed after ``ends``.
 
+    ``first`` is how many records earlier calls have routed after the same ``ends``.
+
     Each run's messages take consecutive global indexes (a prefix sum of the
     requested counts in request order), so the records of all runs go
     round-robin over the partitions without colliding.
@@ -116,7 +118,7 @@ def produce_plan(validated: DataFrame, ends: DataFrame, topic: str, partitions:
         F.concat(F.lit(PAYLOAD_PREFIX), F.col("seq_number").cast("string")).alias("payload"),
         clock.alias("timestamp"),
         F.lit(SOURCE).alias("source"),
-        (F.col("_first") + F.col("seq_number")).alias("_g"),
+        (F.col("_first") + F.col("seq_number") + F.lit(first)).alias("_g"),
     )
     routed = route(encode(messages), F.col("_g"), ends, topic, partitions)
     return routed.select(
@@ -125,6 +127,20 @@ def produce_plan(validated: DataFrame, ends: DataFrame, topic: str, partitions:
     )
 
 
+def answers(validated: DataFrame, duration_ms: int) -> DataFrame:
+    """The response to each request, once the messages of all valid ones are written."""
+    ok = F.col("status") == 200
+    return validated.select(
+        "request_id",
+        "status",
+        "error",
+        "count",
+        F.when(ok, F.col("count")).alias("total_sent"),
+        F.when(ok, F.lit(0).cast("long")).alias("total_errors"),
+        F.when(ok, F.lit(duration_ms).cast("long")).alias("duration_ms"),
+    )
+
+
 def distinct_writes(outcomes: DataFrame) -> DataFrame:
     """One row per write (run_id, seq_number); repeated log rows are identical copies."""
     return outcomes.distinct()

@@ -54,10 +54,14 @@ SCHEMAS: dict[str, StructType] = {
     "topic_records": TOPIC_RECORDS,
     "consumer_logs": CONSUMER_LOGS,
     "offset_commits": OFFSET_COMMITS,
+    "elastic_commits": OFFSET_COMMITS,
     "events": EVENTS,
 }
 
 # Outputs.
+ANSWER = schema(
+    ("request_id", L), ("status", I), ("error", S), ("count", L), ("total_sent", L), ("total_errors", L), ("duration_ms", L)
+)
 RECEIPT = schema(
     ("topic", S), ("id", S), ("seq_number", L), ("partition", I), ("offset", L), ("latency_us", L)
 )

@@ -6,6 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructType
+
+from partlog.sources.workdir import move_folder, path_exists
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -28,6 +31,31 @@ def append_segment(df: DataFrame, path: str, *partition_by: str) -> str:
     return segment
 
 
+def append_step(df: DataFrame, path: str, step: int | str, *partition_by: str) -> str:
+    """Append rows to a table as its folder ``step=<step>``, whole or not at all; returns that folder.
+
+    A step that is there already stays as it is, so work repeated after a crash adds nothing.  What a crash leaves
+    behind lies in a folder that readers pass over.
+    """
+    target = os.path.join(path, f"step={step}")
+    if not path_exists(df.sparkSession, target):
+        staged = os.path.join(path, "_staged", uuid.uuid4().hex)
+        df.write.mode("errorifexists").option("compression", "snappy").partitionBy(*partition_by).parquet(staged)
+        move_folder(df.sparkSession, staged, target)
+    return target
+
+
+def numbered(schema: StructType) -> StructType:
+    """The schema of a table's rows together with the number of their ``step``, as streams of such a table need it."""
+    return StructType([*schema, *StructType().add("step", LongType())])
+
+
+def read_steps(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All steps of a table, with the number of each row's ``step``; none where nothing was written yet."""
+    schema = numbered(schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one column as a plain text log, one line per row."""
     lines.select(column).write.mode("errorifexists").text(path)

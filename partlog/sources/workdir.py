@@ -73,3 +73,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and full folder, the same text from wherever a job is started."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Creates ``path`` unless it is there, so that a stream can wait for files in it."""
+    fs, hpath = _file_system(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a finished folder its name in one step; readers see all of its files or none."""
+    fs, hsource = _file_system(spark, source)
+    htarget = _file_system(spark, target)[1]
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"cannot move {source} to {target}")
