@@ -155,3 +155,15 @@ def reconcile_logs(receipts: DataFrame, parsed: DataFrame, partitions: DataFrame
         F.coalesce("log_only", zero).alias("log_only"),
         (F.coalesce(F.col("receipts").cast("long"), zero) - F.coalesce(F.col("logged").cast("long"), zero)).alias("unlogged"),
     )
+
+
+def error_summary(logs: DataFrame) -> DataFrame:
+    """Error lines per pod, UTC hour and message, where every word part with a digit reads ``#``.
+
+    Lines that differ only in their numbers and ids count together; repeated lines count each time.
+    """
+    parts = F.split("line", "\t", -1)
+    message = F.regexp_replace(F.coalesce(F.get(parts, 3), F.lit("")), r"[\s\x0B]+\z", "")
+    blanked = F.regexp_replace(message, "[A-Za-z_-]*[0-9][A-Za-z0-9_-]*", "#")
+    errors = logs.where(F.col("logged_at").isNotNull() & (F.size(parts) >= 3) & (F.get(parts, 1) == "ERROR"))
+    return errors.groupBy("pod", utc_hour("logged_at").alias("hour"), blanked.alias("message")).agg(F.count(F.lit(1)).alias("lines"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partlog.operators.scan import DEFAULT_BUCKET, ordered_scan, previous_row, running_max
+from partlog.operators.scan import DEFAULT_BUCKET, next_at_or_after, ordered_scan, previous_row, running_max
 from partlog.functions.timeutil import MICROS_PER_HOUR, micros, utc_hour
 
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -452,3 +452,43 @@ def commit_activity_hourly(commits: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_step"), F.lit(0)).cast("long").alias("offsets_advanced"),
         F.count_if(F.col("_step") < 0).alias("rewinds"),
     )
+
+
+def time_lag(commits: DataFrame, records: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """How long the next message of each group partition has waited: now, and at worst since the first commit.
+
+    A commit holds until the next one of its partition, the last until the latest commit in the log.  Its lag is the end of that
+    time less the record time of the first record it leaves unread, or 0.  Commits are matched to records by offset, in buckets.
+    """
+    distinct = commits.select(*GROUP_KEY, "committed_at", "committed_offset").distinct()
+    order = ["committed_at", "committed_offset"]
+    chained = previous_row(distinct, GROUP_KEY, order, _hour_bucket("committed_at"), ["committed_offset"])
+    held = chained.where(F.col("prev_committed_offset").isNotNull()).select(
+        *GROUP_KEY, F.col("prev_committed_offset").alias("offset"), F.col("committed_at").alias("until"), F.lit(False).alias("last"))
+    report = commits.agg(F.max("committed_at").alias("until"))
+    last = distinct.groupBy(*GROUP_KEY).agg(F.max(F.struct(*order)).alias("c")).select(*GROUP_KEY, F.col("c.committed_offset").alias("offset"))
+    holds = held.unionByName(last.join(F.broadcast(report)).select(*GROUP_KEY, "offset", "until", F.lit(True).alias("last")))
+    positions = records.select(*TP, "offset", "timestamp").dropDuplicates([*TP, "offset"])
+    waiting = next_at_or_after(holds, positions, TP, "offset", "timestamp", "waits_from", bucket_size)
+    lag = F.greatest(F.lit(0), F.coalesce(micros("until") - micros("waits_from"), F.lit(0))).cast("long")
+    measured = holds.join(waiting, [*TP, "offset"]).withColumn("lag_us", lag)
+    return measured.groupBy(*GROUP_KEY).agg(
+        F.max(F.when(F.col("last"), F.col("lag_us"))).alias("lag_us"),
+        F.max(F.struct("lag_us", (-micros("until")).alias("early"))).alias("worst"),
+    ).select(*GROUP_KEY, "lag_us", F.col("worst.lag_us").alias("max_lag_us"), F.timestamp_micros(-F.col("worst.early")).alias("max_lag_at"))
+
+
+def ownership_intervals(commits: DataFrame) -> DataFrame:
+    """Per group partition, the times during which each member owned it: runs of commits by one member, however far apart.
+
+    Repeated rows count once, and operator resets are passed over.  An interval is named by its first commit, found with a running
+    maximum over the commits at which the member changes, so no partition's history is gathered in one task.
+    """
+    order = ["committed_at", "committed_offset", "member_id", "metadata"]
+    owned = commits.where(F.col("member_id").isNotNull()).distinct()
+    chained = previous_row(owned, GROUP_KEY, order, _hour_bucket("committed_at"), ["member_id"])
+    change = F.col("prev_member_id").isNull() | (F.col("prev_member_id") != F.col("member_id"))
+    marked = running_max(chained.withColumn("_start", F.when(change, F.struct(*order[:3]))), GROUP_KEY, order, _hour_bucket("committed_at"), "_start", "_interval")
+    return marked.groupBy(*GROUP_KEY, "member_id", "_interval").agg(
+        F.min("committed_at").alias("owned_from"), F.max("committed_at").alias("owned_until"), F.count(F.lit(1)).alias("commits")
+    ).select(*GROUP_KEY, "member_id", "owned_from", "owned_until", "commits")

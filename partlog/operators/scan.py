@@ -101,3 +101,24 @@ def running_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column
     summary = summary.withColumn("_before", F.max("_bucket_max").over(across)).select(*keys, "_bucket", "_before")
     joined = rows.join(summary, [*keys, "_bucket"], "left")
     return joined.withColumn(name, F.greatest(F.col("_max_in"), F.col("_before"))).drop("_bucket", "_max_in", "_before")
+
+
+def next_at_or_after(
+    points: DataFrame, rows: DataFrame, keys: list[str], order: str, value: str, name: str, bucket_size: int = DEFAULT_BUCKET
+) -> DataFrame:
+    """Each distinct point (``keys``, ``order``) with ``name``: ``value`` of the row of the same keys with the smallest ``order`` at or above it.
+
+    Null where there is none.  Both sides are sorted together from high to low, per bucket of ``order``; a summary with one row
+    per bucket tells a bucket which row follows it.  ``rows`` must be unique in (``keys``, ``order``).
+    """
+    found = F.struct(F.lit(True).alias("is_row"), F.col(value).alias("v"))
+    asked = points.select(*keys, order).distinct().withColumn("_row", F.lit(None).cast(rows.select(found.alias("r")).schema["r"].dataType))
+    both = asked.unionByName(rows.select(*keys, order, found.alias("_row")))
+    both = both.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)).cast("long"))
+    down = Window.partitionBy(*keys, "_bucket").orderBy(F.desc(order), F.desc_nulls_last("_row.is_row"))
+    inside = both.withColumn("_next", F.last("_row", ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, 0)))
+    lowest = both.groupBy(*keys, "_bucket").agg(F.min_by("_row", F.when(F.col("_row").isNotNull(), F.col(order))).alias("_lowest"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    after = lowest.select(*keys, "_bucket", F.last("_lowest", ignorenulls=True).over(above).alias("_after"))
+    joined = inside.where(F.col("_row").isNull()).join(after, [*keys, "_bucket"])
+    return joined.select(*keys, order, F.coalesce("_next", "_after")["v"].alias(name))

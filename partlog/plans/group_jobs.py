@@ -48,6 +48,19 @@ def group_lag_totals(spark: SparkSession, folder: str) -> DataFrame:
     return O.group_lag_totals(group_lag(spark, folder))
 
 
+def _all_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """The commit logs of all groups, those that are scaled up and down included."""
+    return _t(spark, folder, "offset_commits").unionByName(_t(spark, folder, "elastic_commits"))
+
+
+def group_time_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return O.time_lag(_all_commits(spark, folder), _t(spark, folder, "topic_records"))
+
+
+def partition_ownership_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return O.ownership_intervals(_all_commits(spark, folder))
+
+
 def latest_commits(spark: SparkSession, folder: str, commit_log: str | None = None) -> DataFrame:
     return O.latest_commits(_commits(spark, folder, commit_log))
 
@@ -323,7 +336,40 @@ SELECT group_id, topic, hour, sum(n)::BIGINT AS commits, count(*)::BIGINT AS par
 FROM s GROUP BY ALL
 """
 
+_ALL_COMMITS_CTE = "every AS (SELECT * FROM offset_commits UNION ALL SELECT * FROM elastic_commits)"
+
+GROUP_TIME_LAG_SQL = "WITH " + _ALL_COMMITS_CTE + """,
+d AS (SELECT DISTINCT group_id, topic, partition, committed_at, committed_offset FROM every),
+h AS (
+    SELECT *, lead(committed_at) OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, committed_offset) AS after
+    FROM d),
+r AS (SELECT DISTINCT topic, partition, "offset" AS committed_offset, "timestamp" AS ts FROM topic_records),
+l AS (
+    SELECT h.group_id, h.topic, h.partition, h.after IS NULL AS is_last,
+           epoch_us(coalesce(h.after, (SELECT max(committed_at) FROM every))) AS until,
+           greatest(0, coalesce(epoch_us(coalesce(h.after, (SELECT max(committed_at) FROM every))) - epoch_us(r.ts), 0)) AS lag
+    FROM h ASOF LEFT JOIN r ON h.topic = r.topic AND h.partition = r.partition AND h.committed_offset <= r.committed_offset)
+SELECT group_id, topic, partition, (max(lag) FILTER (WHERE is_last))::BIGINT AS lag_us, max(lag)::BIGINT AS max_lag_us,
+       make_timestamptz(-(max((lag, -until))[2])) AS max_lag_at
+FROM l GROUP BY ALL
+"""
+
+PARTITION_OWNERSHIP_INTERVALS_SQL = "WITH " + _ALL_COMMITS_CTE + """,
+d AS (SELECT DISTINCT * FROM every WHERE member_id IS NOT NULL),
+c AS (
+    SELECT *, (member_id IS DISTINCT FROM lag(member_id) OVER w)::INT AS changed FROM d
+    WINDOW w AS (PARTITION BY group_id, topic, partition ORDER BY committed_at, committed_offset, member_id, metadata)),
+i AS (
+    SELECT *, sum(changed) OVER (PARTITION BY group_id, topic, partition
+                                 ORDER BY committed_at, committed_offset, member_id, metadata ROWS UNBOUNDED PRECEDING) AS n
+    FROM c)
+SELECT group_id, topic, partition, member_id, min(committed_at) AS owned_from, max(committed_at) AS owned_until, count(*)::BIGINT AS commits
+FROM i GROUP BY group_id, topic, partition, member_id, n
+"""
+
 REFERENCE_SQL = {
+    "group_time_lag": GROUP_TIME_LAG_SQL,
+    "partition_ownership_intervals": PARTITION_OWNERSHIP_INTERVALS_SQL,
     "commit_activity_hourly": COMMIT_ACTIVITY_HOURLY_SQL,
     "group_catch_up_eta": GROUP_CATCH_UP_ETA_SQL,
     "stalled_partitions": STALLED_PARTITIONS_SQL,

@@ -31,6 +31,10 @@ def log_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return logs.log_level_counts(_logs(spark, folder))
 
 
+def consumer_log_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return logs.error_summary(_logs(spark, folder))
+
+
 def pod_throughput_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     return logs.pod_throughput(parse_receipt_log_lines(spark, folder))
 
@@ -64,7 +68,18 @@ WHERE logged_at IS NOT NULL AND regexp_extract(line, '^[^\\t]*\\t([^\\t]+)\\t',
 GROUP BY ALL
 """
 
+CONSUMER_LOG_ERROR_SUMMARY_SQL = """
+SELECT pod, to_timestamp((epoch_us(logged_at) // 3600000000) * 3600) AS hour,
+       regexp_replace(regexp_replace(coalesce(string_split(line, chr(9))[4], ''), '\\s+$', ''),
+                      '[A-Za-z_-]*[0-9][A-Za-z0-9_-]*', '#', 'g') AS message,
+       count(*)::BIGINT AS lines
+FROM consumer_logs
+WHERE logged_at IS NOT NULL AND len(string_split(line, chr(9))) >= 3 AND string_split(line, chr(9))[2] = 'ERROR'
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "consumer_log_error_summary": CONSUMER_LOG_ERROR_SUMMARY_SQL,
     "search_consumer_logs": SEARCH_CONSUMER_LOGS_SQL,
     "tail_consumer_logs": TAIL_CONSUMER_LOGS_SQL,
     "log_level_counts": LOG_LEVEL_COUNTS_SQL,

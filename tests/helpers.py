@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType, DateType, TimestampNTZType, TimestampT
 
 TABLES = [
     "topics", "group_members", "produce_requests", "delivery_outcomes", "topic_records",
-    "consumer_logs", "offset_commits", "events",
+    "consumer_logs", "offset_commits", "elastic_commits", "events",
 ]
 
 

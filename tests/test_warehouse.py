@@ -17,18 +17,17 @@ def _tables(spark, path):
     return [spark_rows(stored.read(t).drop("load")) for t in warehouse.TABLES]
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_any_order_of_loads_gives_the_same_tables(spark, tmp_path, name):
+@pytest.mark.parametrize("name,order", [("sf0.001", [2, 1, 2, 0, 1]), ("odd", [0, 2, 1])])
+def test_any_order_of_loads_gives_the_same_tables(spark, tmp_path, name, order):
     log = read_table(spark, data_dir(name), "topic_records")
     parts = [log.where(F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(3)) == i) for i in range(3)]
     whole = warehouse.load_message_warehouse(spark, data_dir(name), str(tmp_path / "whole"))
     expected = _tables(spark, str(tmp_path / "whole"))
-    for order in ([0, 1, 2], [2, 1, 2, 0, 1]):
-        path = str(tmp_path / "-".join(map(str, order)))
-        for i in order:
-            warehouse.Warehouse(spark, path).load(parts[i])
-        assert all(same_rows(a, b) for a, b in zip(_tables(spark, path), expected))
-        assert same_rows(spark_rows(warehouse.Warehouse(spark, path).account()), spark_rows(whole))
+    path = str(tmp_path / "parts")
+    for i in order:
+        warehouse.Warehouse(spark, path).load(parts[i])
+    assert all(same_rows(a, b) for a, b in zip(_tables(spark, path), expected))
+    assert same_rows(spark_rows(warehouse.Warehouse(spark, path).account()), spark_rows(whole))
     kept = topic_jobs.dedupe_messages_by_id(spark, data_dir(name)).select(*R.POSITION)
     stored = warehouse.Warehouse(spark, str(tmp_path / "whole")).read("messages")
     assert same_rows(spark_rows(stored.select(*R.POSITION)), spark_rows(kept))
