@@ -38,8 +38,28 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    # Fields that are not read may hold values of any size.  Only nesting stays bounded (at the parser's 1,000 levels), since
+    # parsed values are built recursively, and deeper ones can end the JVM.
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
 
+# The parser refuses keys of more than 50,000 characters, whatever its options; none of the fields that are read has such a name.
+LONGEST_KEY = 50_000
+
+
+def _with_short_keys(text: Column) -> Column:
+    """The JSON text with a short name in place of every key that the parser would refuse."""
+    long_key = rf'"[^"\\]{{{LONGEST_KEY},}}+"(\s*+:)'
+    return F.when(F.length(text) > LONGEST_KEY, F.regexp_replace(text, long_key, '"-"$1')).otherwise(text)
+
+
+def _single_value(text: Column, sentinel: Column, values: str = "variant") -> Column:
+    """``[<text>, {"<sentinel>": 0}]`` parsed as an array of objects with ``values`` of that type."""
+    wrapped = F.concat(F.lit("["), _with_short_keys(text), F.lit(',{"'), sentinel, F.lit('":0}]'))
+    return F.from_json(wrapped, f"array<map<string,{values}>>", STRICT_JSON_OPTIONS)
+
+
 # RFC 3339 as Go's strict parser accepts it: two-digit clock fields in range, a
 # point and 1..9 fraction digits, and a Z or +hh:mm / -hh:mm zone.
 RFC3339_PATTERN = (
@@ -58,11 +78,16 @@ def allow_nested_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+#: The message's fields.
+FIELDS = ("id", "payload", "timestamp", "source", "seq_number")
+
+
 def _present_entries(obj: Column) -> Column:
-    """Entries of a parsed object whose value is not JSON null, keys lower-cased, with JSON type."""
+    """Entries of a parsed object that are fields of a message and not JSON null, keys lower-cased, with JSON type."""
     entries = F.coalesce(F.map_entries(obj), F.array().cast("array<struct<key:string,value:variant>>"))
+    read = F.filter(entries, lambda e: F.lower(e["key"]).isin(*FIELDS))
     typed = F.transform(
-        entries,
+        read,
         lambda e: F.struct(
             F.lower(e["key"]).alias("k"),
             e["value"].alias("v"),
@@ -123,10 +148,9 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     cols = list(df.columns)
     text = F.col(value).cast("string")
     sentinel = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), sentinel, F.lit('":0}]'))
     s1 = _stage(
         df, cols,
-        _parsed=F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON_OPTIONS),
+        _parsed=_single_value(text, sentinel),
         _sentinel=sentinel,
     )
     parsed, tail = F.col("_parsed"), F.get(F.col("_parsed"), 1)
@@ -146,6 +170,10 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     def last(name: str) -> Column:
         return F.try_element_at(of(name), F.lit(-1))["v"]
 
+    def text_of(name: str) -> Column:
+        # Only strings are read as text: an array or object would be written out.
+        return F.coalesce(F.when(typed(name, "STRING"), _as_text(last(name))), F.lit(""))
+
     v = F.col(value)
     reason = (
         F.when(v.isNull(), F.lit("null value"))
@@ -161,9 +189,9 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
         s2, cols,
         _reason=reason,
         _ts=F.transform(of("timestamp"), lambda e: F.when(e["t"] == F.lit("STRING"), rfc3339_parts(_as_text(e["v"])))),
-        _id=F.coalesce(_as_text(last("id")), F.lit("")),
-        _payload=F.coalesce(_as_text(last("payload")), F.lit("")),
-        _source=F.coalesce(_as_text(last("source")), F.lit("")),
+        _id=text_of("id"),
+        _payload=text_of("payload"),
+        _source=text_of("source"),
         _seq=F.coalesce(F.try_variant_get(last("seq_number"), "$", "bigint"), F.lit(0).cast("long")),
     )
     ts_last = F.try_element_at(F.col("_ts"), F.lit(-1))
@@ -202,18 +230,15 @@ def json_type(t: Column) -> Column:
 def top_level_fields(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``fields``: distinct (field, json_type) pairs when ``value`` is exactly one JSON object, else null.
 
-    Keys are lower-cased.  Integer means a number literal without fraction or
-    exponent.  Variants store integer literals beyond 64 bits as DECIMAL(p, 0)
-    with p >= 19, while a literal such as ``1.0`` becomes a short DECIMAL(p, 0),
-    so the precision tells the two apart.
+    Keys are lower-cased.  Integer means a number literal without fraction or exponent.  Variants do not tell that of
+    literals beyond 64 bits, so objects with such numbers are parsed once more with their values as text.
     """
     cols = list(df.columns)
     text = F.col(value).cast("string")
     sentinel = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"'), sentinel, F.lit('":0}]'))
     s1 = _stage(
         df, cols,
-        _parsed=F.from_json(wrapped, "array<map<string,variant>>", STRICT_JSON_OPTIONS),
+        _parsed=_single_value(text, sentinel),
         _sentinel=sentinel,
     )
     parsed, tail = F.col("_parsed"), F.get(F.col("_parsed"), 1)
@@ -222,16 +247,24 @@ def top_level_fields(df: DataFrame, value: str = "value") -> DataFrame:
         F.lit(False),
     )
     obj = F.get(parsed, 0)
-    pairs = F.transform(
+    typed = F.transform(
         F.coalesce(F.map_entries(obj), F.array().cast("array<struct<key:string,value:variant>>")),
-        lambda e: F.struct(
-            F.lower(e["key"]).alias("field"),
-            F.when(F.schema_of_variant(e["value"]).rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("integer"))
-            .otherwise(json_type(F.schema_of_variant(e["value"])))
+        lambda e: F.struct(F.lower(e["key"]).alias("field"), F.schema_of_variant(e["value"]).alias("t")),
+    )
+    s2 = _stage(s1, [*cols, "_sentinel"], _typed=F.when(is_one & obj.isNotNull(), typed))
+    large = r"^(DOUBLE|DECIMAL\((19|[23]\d),0\))$"
+    literals = F.map_values(F.get(_single_value(text, F.col("_sentinel"), "string"), 0))
+    s3 = _stage(s2, [*cols, "_typed"], _literals=F.when(F.exists("_typed", lambda e: e["t"].rlike(large)), literals))
+    pairs = F.transform(
+        "_typed",
+        lambda e, i: F.struct(
+            e["field"].alias("field"),
+            F.when(e["t"].rlike(large), F.when(F.get("_literals", i).rlike(r"^-?\d+$"), F.lit("integer")).otherwise(F.lit("number")))
+            .otherwise(json_type(e["t"]))
             .alias("json_type"),
         ),
     )
-    return s1.select(*cols, F.when(is_one & obj.isNotNull(), F.array_distinct(pairs)).alias("fields"))
+    return s3.select(*cols, F.array_distinct(pairs).alias("fields"))
 
 
 def request_count(body: Column) -> Column:
