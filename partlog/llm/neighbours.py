@@ -95,7 +95,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block: int = QUERY
     """``query_id``, ``rank`` (from 1), ``vec_id``, ``score``: each query's ``k`` nearest rows of the index, nearest first.
 
     A query's own id is no neighbour; equal scores rank by the smaller id, and repeated rows of the index are each
-    a neighbour.  The score is the exact inner product.  Queries are read in blocks of bounded size, which are sent to all
+    a neighbour; a repeated query is answered once.  The score is the exact inner product.  Queries are read in blocks of bounded size, which are sent to all
     tasks; each task keeps ``k`` rows per query.
     """
     found = []
@@ -118,7 +118,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block: int = QUERY
         return index.mapInArrow(run, schema)
 
     ids, rows = [], []
-    for row in queries.select("vec_id", "embedding").toLocalIterator():
+    for row in queries.select("vec_id", "embedding").dropDuplicates(["vec_id"]).toLocalIterator():
         ids.append(row[0])
         rows.append(row[1])
         if len(ids) == block:

@@ -25,15 +25,17 @@ from partlog.llm.ranks import same
 #: Elements whose text is never shown as text of the page.
 HIDDEN = "script|style|template|noscript|svg|iframe|select|textarea|object|canvas|math"
 #: Elements around an article, and words in class, id or role of elements that are not part of it.
-AROUND = set("head nav header footer aside form menu dialog button fieldset".split())
+AROUND = set("head nav header footer aside menu dialog button fieldset".split())
 AROUND_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header "
     "masthead menu modal nav navbar navigation newsletter notice notification popup promo promoted related reply respond share "
     "sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that hold other blocks, elements that end a block, and where an article usually is.
-HOLDERS = AROUND | set("html body main article section div ul ol dl table figure details center".split())
+HOLDERS = AROUND | set("form html body main article section div ul ol dl table figure details center".split())
 BLOCKS = HOLDERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption thead tbody tfoot pre blockquote address hr summary figcaption legend title".split())
 ARTICLE = ("article", "main")
+#: An element that is mostly no part of the article, but around whole pages on some hosts.
+DOUBTFUL = "form"
 #: Elements around whole pages or articles, whose class says nothing about their text.
 WHOLE = set(ARTICLE) | {"html", "body"}
 #: Fewer pages with the same text can be copies of one article; fixed text is on so many, and on most pages of its host.
@@ -51,8 +53,8 @@ _FIXED = re.compile(r"=[0-9a-f]+:\d+")
 def blocks(html: str) -> Iterator[tuple[str, str]]:
     """(tag or slot, text): tags of blocks with no text, and each block's text with the slot it fills.
 
-    A slot is named by the elements around it; ``-`` stands for one that holds no part of an article, and ``~`` for one
-    whose class, id or role says so, which the host's wrapper confirms or not.  A closing tag closes what was left open
+    A slot is named by the elements around it; ``-`` stands for one that holds no part of an article, and ``~`` for a form or
+    one whose class, id or role says so, which the host's wrapper confirms or not.  A closing tag closes what was left open
     inside it, and one that was never opened does nothing.
     """
     around: list[tuple[str, str]] = []
@@ -79,7 +81,7 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
                     del around[at:]
             elif name in HOLDERS and not m["more"].endswith("/"):
                 words = {w for found in _WORDS.findall(m["more"]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-                around.append((name, "-" if name in AROUND else "~" if name not in WHOLE and words & AROUND_WORDS else name))
+                around.append((name, "-" if name in AROUND else "~" if name == DOUBTFUL or name not in WHOLE and words & AROUND_WORDS else name))
     if said := _SPACE.sub(" ", unescape("".join(text))).strip(" "):
         yield slot(), said
 
@@ -131,7 +133,11 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
 def article_slots(wrapper: str) -> list[str]:
     """The wrapper's slots inside an article element, or else all that no menu or the like surrounds."""
     free = sorted({s.split("=")[0] for s in _SLOT.findall(wrapper) if "-" not in s})
-    return [s for s in free if any(e in re.split("[#/]", s) for e in ARTICLE)] or free
+    return [s for s in free if in_article(s)] or free
+
+
+def in_article(slot: str) -> bool:
+    return any(e in re.split("[#/]", slot.split("=")[0]) for e in ARTICLE)
 
 
 def depth(texts: list[tuple[str, str]]) -> int:
@@ -211,7 +217,7 @@ def extract(pages: DataFrame, wrappers: DataFrame, host: str = "host", html: str
     """Adds ``text`` and ``n_chars``; columns of these names are replaced, and the html is left out.
 
     The text has every block in the article slots of the host's wrapper, in page order, one per line, without the wrapper's
-    fixed text.  A page that fills none of them gives all its blocks outside menus and the like, and one that has fixed text
+    fixed text.  What an article or main element holds is the article's own, however many pages repeat it, such as headings.  A page that fills none of them gives all its blocks outside menus and the like, and one that has fixed text
     alone keeps it.  Null and empty pages give an empty text.
     """
     kept = [c for c in pages.columns if c not in ("text", "n_chars", html)]
@@ -226,7 +232,7 @@ def extract(pages: DataFrame, wrappers: DataFrame, host: str = "host", html: str
             for page, wrapper in zip(batch.column("__html").to_pylist(), batch.column("__wrapper").to_pylist()):
                 if (wrapper or "") not in known:
                     known.clear() if len(known) > 1000 else None
-                    known[wrapper or ""] = set(article_slots(wrapper or "")), {s for s in _SLOT.findall(wrapper or "") if "=" in s}
+                    known[wrapper or ""] = set(article_slots(wrapper or "")), {s for s in _SLOT.findall(wrapper or "") if "=" in s and not in_article(s)}
                 texts.append(main_text(page or "", *known[wrapper or ""]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=schema.names)
 

@@ -131,7 +131,11 @@ def test_nearest_vectors_equal_brute_force(spark):
     x = r.standard_normal((300, 16)).astype(np.float32)
     x[7] = x[8]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (904, [1.0])]
-    vectors = neighbours.usable(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    rows.append(rows[40])
+    vectors = neighbours.usable(spark.createDataFrame(rows[:-1], "vec_id long, embedding array<float>"))
+    again = neighbours.usable(spark.createDataFrame(rows[-1:] * 2, "vec_id long, embedding array<float>"))
+    repeated = neighbours.search(neighbours.encode(vectors), again, k=5).collect()
+    assert [g.rank for g in repeated] == [1, 2, 3, 4, 5] and len({g.vec_id for g in repeated}) == 5
     got = neighbours.search(neighbours.encode(vectors), vectors.where("vec_id % 20 = 0"), k=5, block=4).collect()
     exact = x.astype(float) @ x.astype(float).T
     np.fill_diagonal(exact, -np.inf)
@@ -231,6 +235,18 @@ def test_text_that_a_host_repeats_is_no_page_text(spark):
     assert _page_texts(spark, html[:1] * 3)[0].endswith("Story 0, part 0.")
 
 
+def test_headings_that_all_articles_repeat_are_kept(spark):
+    page = "<body><div>Cookies help us.</div><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2><p>Boil {0} times.</p></article></body>"
+    assert _page_texts(spark, [page.format(i) for i in range(4)]) == [f"Dish {i}\nIngredients\n{i} eggs\nMethod\nBoil {i} times." for i in range(4)]
+
+
+def test_a_form_around_the_page_does_not_hide_it(spark):
+    page = "<body><form action='/'><div><p>Story {0} is long enough to be one.</p></div></form></body>"
+    assert _page_texts(spark, [page.format(i) for i in range(4)]) == [f"Story {i} is long enough to be one." for i in range(4)]
+    beside = "<body><div><p>Story {0} is long enough to be one.</p></div><form><p>Sign up {0}</p></form></body>"
+    assert _page_texts(spark, [beside.format(i) for i in range(4)]) == [f"Story {i} is long enough to be one." for i in range(4)]
+
+
 @pytest.mark.parametrize("page", [
     '<body class="no-sidebar"><p>{}</p></body>', '<body><main class="with-sidebar"><p>{}</p></main></body>',
     '<body><article class="has-comments"><p>{}</p></article><div class="comments"><article><p>Nice</p></article></div></body>',
