@@ -7,7 +7,7 @@ and further columns, which it passes on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partlog.llm import decontamination, mixing, quality, sharding, similarity
@@ -27,29 +27,42 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return scored.where(F.col("__quality") >= LOWEST_QUALITY).select(docs.columns)
 
 
+def row_key(*columns: str) -> Column:
+    """Tells rows apart by their id and text, since sources may give different documents the same id."""
+    return F.xxhash64(*columns, "text")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies, and one row of each id.
+    """Keeps one document of each group of near copies, and one row of those with the same id and text.
 
-    Only ids are grouped; documents are read once more and never gathered by group.  Documents with a null id all stay.
+    Only keys are grouped; whole documents are shuffled once, to find those that stay.
     """
-    groups = stored(similarity.similar_groups(docs, lambda df: stored(df, "similarity")), "groups")
-    copies = groups.where("id <> component").select(F.col("id").alias("doc_id"))
-    repeated = groups.where("id IS NOT NULL").groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
-    first = docs.join(copies, "doc_id", "left_anti")
-    return first.join(repeated, "doc_id", "left_anti").union(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    keyed = docs.withColumn("__row", row_key("doc_id"))
+    groups = stored(similarity.similar_groups(keyed.select("__row", "text"), lambda df: stored(df, "similarity"), key="__row"), "groups")
+    copies = groups.where("id <> component").select(F.col("id").alias("__row"))
+    return keyed.join(copies, "__row", "left_anti").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents of which a twentieth or more is benchmark text."""
-    marked = decontamination.mark_contamination(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return marked.where(~contaminated()).select(docs.columns)
+    # Columns of the documents may have the names of those that are added.
+    names = {c: f"__{i}" for i, c in enumerate(docs.columns)}
+    marked = decontamination.mark_contamination(docs.toDF(*names.values()), spark.read.parquet(table_path(folder, "benchmark")), text=names["text"])
+    return marked.where(~contaminated()).select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Puts all documents in the order of the mixture and adds each one's place in it, which the shards follow."""
-    schedule = stored(mixing.schedule(docs, mixing.natural_weights(docs)), "mixing")
-    mixed = mixing.mix(docs, schedule, block="__block", position=PLACE).drop("__block")
-    return mixed.repartitionByRange(PLACE).sortWithinPartitions(PLACE)
+    """Adds each document's place in the mixture of all sources, which the shards follow.
+
+    Places are worked out from sources and keys alone, and then given to the documents, which are shuffled once.
+    """
+    keyed = docs.withColumn("__row", row_key("doc_id", "source"))
+    narrow = keyed.select("__row", "source")
+    schedule = stored(mixing.schedule(narrow, mixing.natural_weights(narrow)), "mixing")
+    mixed = mixing.mix(narrow, schedule, key="__row").groupBy("__row").agg(F.sort_array(F.collect_list("position")).alias("__places"))
+    # Rows that are equal in all of this take their places in turn.
+    turn = F.row_number().over(Window.partitionBy("__row").orderBy("__row")) - 1
+    return keyed.withColumn("__turn", turn).join(mixed, "__row").select(*docs.columns, F.get("__places", F.col("__turn")).alias(PLACE))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
