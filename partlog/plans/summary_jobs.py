@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partlog.functions.timeutil import ZERO_TIME_MICROS, micros
 from partlog.operators import summaries as M
+from partlog.operators.spells import slow_spells
 from partlog.plans import topic_jobs
 from partlog.sources.sinks import append_segment
 from partlog.sources.tables import read_table
@@ -29,6 +30,11 @@ def timed_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return read.withColumn("latency_us", micros("received_at") - F.col("msg_us"))
 
 
+def latency_slow_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """When each topic's messages became slow, and when they recovered."""
+    return slow_spells(timed_receipts(spark, folder))
+
+
 def latency_any_period(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
     """Latency percentiles of the day and week up to each hour.  Records must not be loaded twice."""
     new = M.latency_summaries(timed_receipts(spark, folder))

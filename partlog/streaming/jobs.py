@@ -24,6 +24,7 @@ from partlog.functions.jsoncodec import allow_nested_duplicate_keys, decode_fram
 from partlog.functions.timeutil import ZERO_TIME_MICROS, micros, utc_date
 from partlog.operators import offsets as O
 from partlog.operators import records as R
+from partlog.operators.producer import validate_requests
 from partlog.schemas import RECEIPT, REJECT
 from partlog.sources.sinks import append_segment, kafka_reader_options, require_kafka
 from partlog.sources.tables import read_table, read_table_stream
@@ -287,6 +288,38 @@ def group_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+RUN_WRITES = "run_id bigint, failed boolean, started_at timestamp, finished_at timestamp"
+RUN_TOTALS = "run_id bigint, sent bigint, errors bigint, started_at timestamp, finished_at timestamp"
+RUN_REQUESTS = "run_id bigint, requested bigint"
+
+
+def run_progress_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of produce runs while they write: messages asked for, sent, failed and outstanding.
+
+    Requests and writes are streams of their own, so either may arrive first.  Each write is kept once, and every batch of
+    them updates the totals of its runs; the table read here has the latest of both.
+    """
+    allow_nested_duplicate_keys(spark)
+    use_rocksdb_state(spark)
+    base = _job_dir(spark, "run-progress", folder)
+    asked, written, totals = (os.path.join(base, name) for name in ("requests", "writes", "totals"))
+    valid = validate_requests(read_table_stream(spark, folder, "produce_requests")).where(F.col("status") == 200)
+    _file_sink(valid.select(F.col("request_id").alias("run_id"), F.col("count").alias("requested")), asked, os.path.join(base, "checkpoint-requests"))
+    outcomes = read_table_stream(spark, folder, "delivery_outcomes").dropDuplicates(["message_id"])
+    narrow = outcomes.select("run_id", F.col("error").isNotNull().alias("failed"), "started_at", "finished_at")
+    _file_sink(narrow, written, os.path.join(base, "checkpoint-writes"))
+    sums = spark.readStream.schema(RUN_WRITES).parquet(written).groupBy("run_id").agg(
+        F.count_if(~F.col("failed")).alias("sent"), F.count_if("failed").alias("errors"),
+        F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"))
+    _changelog(sums, totals, os.path.join(base, "checkpoint-totals"), ["run_id"])
+    current = read_latest(spark, totals, _struct(RUN_TOTALS), ["run_id"])
+    none = F.lit(0).cast("long")
+    sent, errors = F.coalesce("sent", none), F.coalesce("errors", none)
+    return _read_sink(spark, asked, RUN_REQUESTS).join(current, "run_id", "full").select(
+        "run_id", "requested", sent.alias("sent"), errors.alias("errors"), (F.col("requested") - sent - errors).alias("outstanding"),
+        F.call_function("div", micros("finished_at") - micros("started_at"), F.lit(1000)).alias("duration_ms"))
+
+
 def dedupe_messages_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-empty message id once, however far apart its copies arrive; empty-id records once per position.
 
