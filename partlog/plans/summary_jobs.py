@@ -13,7 +13,7 @@ from partlog.functions.timeutil import ZERO_TIME_MICROS, micros
 from partlog.operators import summaries as M
 from partlog.operators.spells import slow_spells
 from partlog.plans import topic_jobs
-from partlog.sources.sinks import append_segment
+from partlog.sources.sinks import append_segment, write_table
 from partlog.sources.tables import read_table
 from partlog.sources.workdir import fresh_dir
 
@@ -31,8 +31,11 @@ def timed_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latency_slow_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """When each topic's messages became slow, and when they recovered."""
-    return slow_spells(timed_receipts(spark, folder))
+    """When each topic's messages became slow, and when they recovered.  The decoded receipts are stored, since they are read several times."""
+    path = fresh_dir(spark, "timed-receipts")
+    receipts = timed_receipts(spark, folder).select("topic", "partition", "offset", "received_at", "latency_us")
+    write_table(receipts, path)
+    return slow_spells(spark.read.schema(receipts.schema).parquet(path))
 
 
 def latency_any_period(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
