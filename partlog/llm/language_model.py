@@ -7,7 +7,8 @@ probabilities after any history add up to 1.
 
 Counts are kept in tables partitioned by history; a history with more than a partition's share of all words is split by the
 next word.  Each part of the corpus sends its n-grams there, level by level, and gets back the totals it needs.  The tables
-number their n-grams, and the next level names histories and words by these numbers.
+number their n-grams, and the next level names histories and words by these numbers.  When all occurrences of a history are
+in one part, that part counts what follows it by itself and sends only how many n-grams it has of each count.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partlog.llm.tally import pack, pack_sorted, part, parts_of, unpack, unpack_sorted
+from partlog.llm.tally import pack, pack_sorted, part, unpack, unpack_sorted
 from partlog.llm.words import SPACED, hashed_words, mixed
 
 END = np.uint64(0x5851F42D4C957F2D)
 #: N-grams seen up to so many times are discounted.
 DISCOUNTED = 5
-_ASK = "level int, bucket int, part int, histories binary, runs binary, words binary, times binary, lower binary"
-_ANSWER = "level int, bucket int, part int, counts binary, numbers binary, totals binary, few binary, seen binary, statistics binary"
+#: Bytes of text, about, that one task holds at a time.
+PART_BYTES = 8 << 20
+_ASK = "level int, bucket int, part int, histories binary, runs binary, words binary, times binary, lower binary, own binary"
+_ANSWER = "level int, bucket int, part int, counts binary, numbers binary, totals binary, few binary, seen binary, statistics binary, more int"
 
 
 def discounts(kinds: np.ndarray) -> np.ndarray:
@@ -41,104 +44,141 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     return np.where((kept > 0) & (kept < 1) & (kinds[:DISCOUNTED] > 0) & (kinds[1:] > 0) & (common < 1), kept, 1 - 0.5 / r)
 
 
-def shares(counts: np.ndarray, totals: np.ndarray, few: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of n-grams by their counts, and what their histories leave for unseen words; all seen often leave one part of total + 1."""
+def shares(counts: np.ndarray, totals: np.ndarray, few: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Discounted counts of n-grams, what their histories divide them by, and what those leave for unseen words.
+
+    A history whose words were all seen often leaves one part of its total + 1.
+    """
     totals = np.maximum(totals, 1)
     left = ((1 - kept) * np.arange(1, DISCOUNTED + 1) * few).sum(axis=-1) / totals
     whole = left <= 0
     rate = np.concatenate([[0.0], kept, [1.0]])[np.minimum(counts, DISCOUNTED + 1)]
-    return rate * counts / np.where(whole, totals + 1, totals), np.where(whole, 1 / (totals + 1), left)
+    return rate * counts, np.where(whole, totals + 1, totals), np.where(whole, 1 / (totals + 1), left)
+
+
+def _few(counts: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    """How many n-grams each history has that were seen once, twice and so on."""
+    return np.stack([np.bincount(of[counts == r], minlength=size) for r in range(1, DISCOUNTED + 1)], axis=1)
+
+
+def _statistics(counts: np.ndarray) -> np.ndarray:
+    """All occurrences, all n-grams that occur, and those that occur 1 to 6 times."""
+    return np.array([counts.sum(), (counts > 0).sum(), *((counts == r).sum() for r in range(1, DISCOUNTED + 2))], np.int64)
 
 
 class _Part:
-    """The words of one part of the corpus, and what is known of them after some levels."""
+    """The words of one part of the corpus, and what is known of them after some levels.
+
+    Words, histories and n-grams have small numbers of their own here; ``names`` and ``histories`` hold those of the tables.
+    """
 
     def __init__(self, table: pa.Table, buckets: int):
         words, ends = hashed_words(table.column("text"), SPACED)
         texts = len(ends) - 1
         self.ends = ends + np.arange(texts + 1)
-        self.words = np.full(self.ends[-1], END)
-        self.owner = np.repeat(np.arange(texts), np.diff(self.ends))
-        inner = np.ones(len(self.words), bool)
+        tokens = np.full(self.ends[-1], END)
+        inner = np.ones(len(tokens), bool)
         inner[self.ends[1:] - 1] = False
-        self.words[inner] = words
-        self.first = np.zeros(len(self.words), bool)
+        tokens[inner] = words
+        self.names, self.words = np.unique(tokens, return_inverse=True)
+        self.first = np.zeros(len(tokens), bool)
         self.first[self.ends[:-1]] = True
-        self.train = np.asarray(table.column("train").to_pylist(), bool)[self.owner]
-        self.buckets, self.level = buckets, 0
-        self.history = np.zeros(len(self.words), np.uint64)
-        self.lower = np.ones(len(self.words))
-        self.before = np.zeros(len(self.words), np.int64)
-        self.size = 0
+        train = np.asarray(table.column("train").to_pylist(), bool)
+        self.train = np.repeat(train, np.diff(self.ends))
+        self.buckets, self.level, self.size = buckets, 0, 0
+        # Of each word after its present history: the probability, its discounted count and what that is divided by.
+        self.lower, self.discounted, self.divisor = np.ones(len(tokens)), np.zeros(len(tokens)), np.ones(len(tokens))
+        self.gather(np.zeros(len(tokens), np.int64), np.zeros(1, np.uint64), np.zeros(1, np.int64), np.ones(1, bool))
+
+    def gather(self, history: np.ndarray, histories: np.ndarray, before: np.ndarray, shared: np.ndarray) -> None:
+        """Finds the distinct n-grams of the next level, given each word's history and what is known of the histories."""
+        self.histories, self.before, self.shared = histories, before, shared
+        grams, self.gram = np.unique(history * len(self.names) + self.words, return_inverse=True)
+        self.of, self.word = np.divmod(grams, len(self.names))
+        self.own = np.bincount(self.gram, self.train, len(grams)).astype(np.int64)
+        self.below, self.share, self.base = np.empty(len(grams)), np.empty(len(grams)), np.ones(len(histories))
+        self.below[self.gram], self.share[self.gram], self.base[history] = self.lower, self.discounted, self.divisor
 
     def plan(self) -> tuple:
-        """Distinct (history, word) pairs of the next level in the order in which buckets take them."""
-        order = np.lexsort((self.words, self.history))
-        h, w = self.history[order], self.words[order]
-        fresh = np.ones(len(h), bool)
-        fresh[1:] = (h[1:] != h[:-1]) | (w[1:] != w[:-1])
-        at = np.flatnonzero(fresh)
-        pair = np.empty(len(h), np.int64)
-        pair[order] = np.cumsum(fresh) - 1
-        h, w, example = h[at], w[at], order[at]
-        lead = np.ones(len(h), bool)
-        lead[1:] = h[1:] != h[:-1]
-        number = np.cumsum(lead) - 1
+        """The n-grams whose history other parts have too, in the order in which buckets take them."""
+        asked = np.flatnonzero(self.shared[self.of])
+        of = self.of[asked]
+        lead = np.diff(of, prepend=-1) != 0
+        number, known = np.cumsum(lead) - 1, of[lead]
         # A history takes one more bucket for every bucket's share of the corpus that it is followed by.
-        split = np.minimum(self.buckets, 1 + self.before[example[lead]] * self.buckets // max(1, self.size)) if self.level else np.full(lead.sum(), self.buckets)
+        split = np.minimum(self.buckets, 1 + self.before[known] * self.buckets // max(1, self.size)) if self.level else np.full(len(known), self.buckets)
         start = np.cumsum(split) - split
-        entry_history = np.repeat(h[lead], split)
-        home = (mixed(h[lead]) % np.uint64(self.buckets)).astype(np.int64)
+        name = self.histories[known]
+        entry_history = np.repeat(name, split)
+        home = (mixed(name) % np.uint64(self.buckets)).astype(np.int64)
         entry_bucket = (np.repeat(home - start, split) + np.arange(split.sum())) % self.buckets
         arranged = np.lexsort((entry_history, entry_bucket))
         rank = np.empty(len(arranged), np.int64)
         rank[arranged] = np.arange(len(arranged))
-        entry = rank[start[number] + (w % split[number].astype(np.uint64)).astype(np.int64)]
-        sent = np.argsort(entry, kind="stable")
+        entry = rank[start[number] + (self.names[self.word[asked]] % split[number].astype(np.uint64)).astype(np.int64)]
+        sent = asked[np.argsort(entry, kind="stable")]
         runs = np.bincount(entry, minlength=len(arranged))
         cut = np.searchsorted(entry_bucket[arranged], np.arange(self.buckets + 1))
-        return pair, sent, w, example, runs, entry_history[arranged], cut, start, number, rank
+        return sent, runs, entry_history[arranged], cut, known, start, rank
 
     def ask(self, name: int) -> pa.Table:
-        pair, sent, w, example, runs, histories, cut, *_ = self.plan()
-        times = np.bincount(pair, self.train, len(w)).astype(np.uint64)[sent]
-        words, lower = w[sent], self.lower[example][sent]
+        sent, runs, histories, cut, *_ = self.plan()
+        times, words = self.own[sent], self.names[self.word[sent]]
+        lower = np.where(times > 0, self.share[sent], 0.0)
+        kept = _statistics(self.own[~self.shared[self.of]]).tobytes()
         reach = np.concatenate([[0], np.cumsum(runs)])
         rows = []
         for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])):
             x = slice(reach[i], reach[j])
             named = pack(words[x]) if self.level else pack_sorted(words[x])
-            rows.append((self.level + 1, b, name, pack_sorted(histories[i:j]), pack(runs[i:j]), named, pack(times[x]), _coded(lower[x])))
+            own = kept if b == name % self.buckets else b""
+            rows.append((self.level + 1, b, name, pack_sorted(histories[i:j]), pack(runs[i:j]), named, pack(times[x]), _coded(lower[x]), own))
         return _table(rows, _ASK)
 
     def learn(self, answers: list[dict]) -> None:
         """Takes the totals of the next level, in the order of buckets, and moves up to it."""
-        pair, sent, w, example, runs, histories, cut, start, number, rank = self.plan()
-        counts = np.empty(len(w), np.int64)
-        counts[sent] = np.concatenate([unpack(a["counts"]) for a in answers]).astype(np.int64)
+        sent, runs, _, _, known, start, rank = self.plan()
+        count, size = self.own.copy(), len(self.histories)
+        told = np.concatenate([unpack(a["counts"]) for a in answers]).astype(np.int64)
+        count[sent] = told >> 1
         statistics = sum(np.frombuffer(a["statistics"], np.int64) for a in answers)
-        totals, seen = (np.concatenate([read(a[c]) for a in answers]) for c, read in (("totals", unpack), ("seen", _decoded)))
-        few = np.concatenate([unpack(a["few"]).reshape(DISCOUNTED, -1).T for a in answers]).astype(np.int64)
-        totals, seen, few = (np.add.reduceat(x[rank], start) for x in (totals.astype(np.int64), seen, few))
-        of = number[pair]
-        count, total = counts[pair], totals[of]
-        here, left = shares(count, total, few[of], discounts(statistics[2:]))
+        totals = np.bincount(self.of, count, size).astype(np.int64)
+        seen, few = np.bincount(self.of, self.share * (count > 0), size), _few(count, self.of, size)
+        if len(known):
+            # An answer without a total means that all that follows the history in training texts is in this part.
+            entry, here = np.repeat(np.arange(len(runs)), runs), count[sent]
+            given = np.concatenate([unpack(a["totals"]) for a in answers]).astype(np.int64)
+            here_few, here_seen = _few(here, entry, len(runs)), np.bincount(entry, self.share[sent] * (here > 0), len(runs))
+            given_few = np.concatenate([unpack(a["few"]).reshape(DISCOUNTED, -1).T for a in answers]).astype(np.int64)
+            given_seen = np.concatenate([_decoded(a["seen"]) for a in answers])
+            few[known] = np.add.reduceat(np.where(given[:, None] == 0, here_few, given_few)[rank], start)
+            seen[known] = np.add.reduceat(np.where(given == 0, here_seen, given_seen)[rank], start)
+            totals[known] = np.add.reduceat(np.where(given == 0, np.bincount(entry, here, len(runs)).astype(np.int64), given)[rank], start)
+        discounted, divisor, left = shares(count, totals, few, discounts(statistics[2:]))
+        divisor = divisor[self.of]
+        here = discounted / divisor
         if self.level == 0:
             self.size, self.kinds = int(statistics[0]), int(statistics[1])
-            self.counts = count
-            self.lower = np.where(count > 0, here, left if self.size else 1.0)
-            self.texts = int(count[self.ends[1] - 1])
+            self.counts = count[self.words]
+            self.texts = int(self.counts[self.ends[1] - 1])
+            chance = np.where(count > 0, here, left[0] if self.size else 1.0)
         else:
-            back = left / np.maximum(1 - seen[of], 1e-300)
-            self.lower = np.where(total == 0, self.lower, np.where(count > 0, here, back * self.lower))
+            back = left / np.maximum(1 - seen / self.base, 1e-300)
+            chance = np.where(totals[self.of] == 0, self.below, np.where(count > 0, here, back[self.of] * self.below))
+        self.lower, self.discounted, self.divisor = chance[self.gram], discounted[self.gram], divisor[self.gram]
         self.level += 1
-        if any(a["numbers"] for a in answers):
-            numbers = np.empty(len(w), np.uint64)
+        if answers[0]["more"]:
+            numbers = np.zeros(len(count), np.uint64)
             numbers[sent] = np.concatenate([unpack_sorted(a["numbers"]) for a in answers])
-            self.words = numbers[pair] if self.level == 1 else self.words
+            if self.level == 1:
+                # Words go by their numbers from here on, so that n-grams have the same order everywhere.
+                self.names, place = np.unique(numbers, return_inverse=True)
+                self.words = place[self.words]
             # The history of a text's first word is its beginning, which has number 0.
-            self.history = np.where(self.first, np.uint64(0), np.concatenate([numbers[:1], numbers[pair][:-1]]))
-            self.before = np.where(self.first, self.texts, np.concatenate([[0], count[:-1]]))
+            history = np.where(self.first, 0, np.concatenate([[0], self.gram[:-1] + 1]))
+            shared = np.zeros(len(count) + 1, bool)
+            shared[0], shared[1:][sent] = True, told & 1
+            self.gather(history, np.concatenate([np.zeros(1, np.uint64), numbers]), np.concatenate([[self.texts], count]), shared)
 
 
 def _coded(values: np.ndarray) -> bytes:
@@ -167,24 +207,24 @@ def _count(table: pa.Table, buckets: int, order: int) -> pa.Table:
     level, bucket = asked[0]["level"], asked[0]["bucket"]
     words = np.concatenate([(unpack if level > 1 else unpack_sorted)(a["words"]) for a in asked])
     times, lower = (np.concatenate([read(a[c]) for a in asked]) for c, read in (("times", unpack), ("lower", _decoded)))
-    sorting = np.lexsort((words, history))
-    fresh = np.ones(len(sorting), bool)
-    fresh[1:] = (np.diff(history[sorting]) != 0) | (np.diff(words[sorting]) != 0)
-    pair = np.empty(len(sorting), np.int64)
-    pair[sorting] = np.cumsum(fresh) - 1
-    at = sorting[fresh]
-    count = np.bincount(pair, times, len(at)).astype(np.int64)
-    owner, size = history[at], len(distinct)
-    totals = np.bincount(owner, count, size).astype(np.uint64)
-    seen = np.bincount(owner, lower[at] * (count > 0), size)
-    few = np.stack([np.bincount(owner[count == r], minlength=size) for r in range(1, DISCOUNTED + 1)], axis=1)
-    statistics = np.array([count.sum(), (count > 0).sum(), *((count == r).sum() for r in range(1, DISCOUNTED + 2))], np.int64).tobytes()
+    names, word = np.unique(words, return_inverse=True)
+    grams, pair = np.unique(history * max(1, len(names)) + word, return_inverse=True)
+    owner, size = grams // max(1, len(names)), len(distinct)
+    count = np.bincount(pair, times, len(grams)).astype(np.int64)
+    common = np.bincount(pair, minlength=len(grams)) > 1
+    # Every part that has an n-gram in training texts sends the same share for it.
+    below = np.zeros(len(grams))
+    below[pair[times > 0]] = lower[times > 0]
+    totals, seen, few = np.bincount(owner, count, size).astype(np.uint64), np.bincount(owner, below, size), _few(count, owner, size)
+    statistics = (_statistics(count) + sum(np.frombuffer(a["own"], np.int64) for a in asked if a["own"])).tobytes()
+    kinds = np.bincount(owner, count > 0, size)
     rows, i, j = [], 0, 0
     for a, h, r in zip(asked, histories, runs):
         entries, pairs = place[i : i + len(h)], pair[j : j + r.sum()]
         i, j = i + len(h), j + r.sum()
+        partly = np.bincount(np.repeat(np.arange(len(h)), r), count[pairs] > 0, len(h)) < kinds[entries]
         numbers = pack_sorted((pairs * buckets + bucket + 1).astype(np.uint64)) if level < order else b""
-        rows.append((level, bucket, a["part"], pack(count[pairs]), numbers, pack(totals[entries]), pack(few[entries].T.ravel()), _coded(seen[entries]), statistics))
+        rows.append((level, bucket, a["part"], pack(2 * count[pairs] + common[pairs]), numbers, pack(totals[entries] * partly), pack((few[entries] * partly[:, None]).T.ravel()), _coded(seen[entries] * partly), statistics, int(level < order)))
     return _table(rows, _ANSWER)
 
 
@@ -196,15 +236,17 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     empty texts are an end alone; a null ``train`` counts as false; repeated rows are counted and scored each.  With no
     training text, everything is the unknown word, whose probability is 1.
     """
-    parts = parts_of(docs)
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    buckets = 1 + parts // 2
     dealt = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"), part(key, parts).alias("part"))
     kind = dealt.schema["id"].dataType.simpleString()
 
     def after(table: pa.Table, answers: pa.Table | None) -> _Part:
-        known = _Part(table, parts)
+        known = _Part(table, buckets)
         rows = sorted(answers.to_pylist(), key=lambda a: (a["level"], a["bucket"])) if answers is not None else []
-        for i in range(0, len(rows), parts):
-            known.learn(rows[i : i + parts])
+        for i in range(0, len(rows), buckets):
+            known.learn(rows[i : i + buckets])
         return known
 
     def ask(table: pa.Table, answers: pa.Table | None = None) -> pa.Table:
@@ -224,6 +266,6 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
         grouped = dealt.groupBy("part")
         so_far = reduce(DataFrame.union, answers).groupBy("part") if answers else None
         asked = grouped.cogroup(so_far).applyInArrow(ask, _ASK) if so_far else grouped.applyInArrow(lambda table: ask(table), _ASK)
-        answers.append(asked.groupBy("bucket").applyInArrow(lambda table: _count(table, parts, order), _ANSWER))
+        answers.append(asked.groupBy("bucket").applyInArrow(lambda table: _count(table, buckets, order), _ANSWER))
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("part").cogroup(reduce(DataFrame.union, answers).groupBy("part")).applyInArrow(score, schema)

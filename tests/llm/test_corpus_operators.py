@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +126,51 @@ def test_language_scores_use_two_words_of_context(spark, tmp_path):
     assert all(r.score > short[r.doc_id] + 0.1 for r in queries.score_language(spark, str(tmp_path)).collect())
 
 
+def _katz(train, texts, order):
+    """log10 of the probability of each text after the definition of the model, one n-gram at a time."""
+    counts, after = [Counter() for _ in range(order)], [defaultdict(dict) for _ in range(order)]
+    grams = lambda words, i, n: tuple((["<start>"] + words)[max(0, i + 1 - n) : i + 1]) if n else ()
+    for text in train:
+        words = text.split() + ["<end>"]
+        for i, word in enumerate(words):
+            for n in range(order):
+                counts[n][grams(words, i, n), word] += 1
+    for n in range(order):
+        for (history, word), count in counts[n].items():
+            after[n][history][word] = count
+    kept = [language_model.discounts(np.array([list(c.values()).count(r) for r in range(1, 7)])) for c in counts]
+
+    def chance(history, word, n):
+        followers = after[n].get(history)
+        if not followers:
+            return chance(history[1:] if len(history) == n else history, word, n - 1)
+        total = sum(followers.values())
+        rest = sum((1 - kept[n][c - 1]) * c for c in followers.values() if c <= 5) / total
+        total, rest = (total, rest) if rest > 0 else (total + 1, 1 / (total + 1))
+        if word in followers:
+            count = followers[word]
+            return (kept[n][count - 1] if count <= 5 else 1) * count / total
+        if n == 0:
+            return rest
+        shorter = history[1:] if len(history) == n else history
+        return rest * chance(shorter, word, n - 1) / (1 - sum(chance(shorter, w, n - 1) for w in followers))
+
+    split = [text.split() + ["<end>"] for text in texts]
+    return [sum(np.log10(chance(grams(words, i, order - 1), word, order - 1)) for i, word in enumerate(words)) for words in split]
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 20, 700])
+def test_language_scores_equal_the_definition(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)
+    r = random.Random(4)
+    texts = [" ".join(r.choice("abcdefgh") * r.choice([1, 1, 2]) for _ in range(r.randrange(25))) for _ in range(150)]
+    texts += texts[:20] + ["only here and only here again", "x" * 5000 + " a b"]
+    rows = [(i, text, i % 5 != 0) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    found = {x.id: x.score for x in language_model.score_texts(docs, "train", order=3).collect()}
+    assert [found[i] for i in range(len(rows))] == pytest.approx(_katz([t for _, t, known in rows if known], texts, 3), rel=1e-9)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     r = np.random.default_rng(1)
     x = r.standard_normal((300, 16)).astype(np.float32)
