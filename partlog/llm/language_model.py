@@ -26,9 +26,11 @@ from partlog.llm.words import SPACED, hashed_words, mixed
 END = np.uint64(0x5851F42D4C957F2D)
 #: N-grams seen up to so many times are discounted.
 DISCOUNTED = 5
+#: Discounts are rounded to steps of 1/4096, so that sums of discounted counts are exact and short to send.
+STEPS = 4096
 #: Bytes of text, about, that one task holds at a time.
 PART_BYTES = 8 << 20
-_ASK = "level int, bucket int, part int, histories binary, runs binary, words binary, times binary, lower binary, own binary"
+_ASK = "level int, bucket int, part int, histories binary, runs binary, words binary, places binary, times binary, lower binary, own binary"
 _ANSWER = "level int, bucket int, part int, counts binary, numbers binary, totals binary, few binary, seen binary, statistics binary, more int"
 
 
@@ -41,7 +43,8 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
     n = np.maximum(kinds[: DISCOUNTED + 1].astype(float), 1e-9)
     common = (DISCOUNTED + 1) * n[DISCOUNTED] / n[0]
     kept = ((r + 1) * n[1:] / (r * n[:-1]) - common) / (1 - common) if common != 1 else np.zeros(DISCOUNTED)
-    return np.where((kept > 0) & (kept < 1) & (kinds[:DISCOUNTED] > 0) & (kinds[1:] > 0) & (common < 1), kept, 1 - 0.5 / r)
+    kept = np.round(kept * STEPS) / STEPS
+    return np.where((kept > 0) & (kept < 1) & (kinds[:DISCOUNTED] > 0) & (kinds[1:] > 0) & (common < 1), kept, np.round((1 - 0.5 / r) * STEPS) / STEPS)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray, few: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,6 +69,16 @@ def _statistics(counts: np.ndarray) -> np.ndarray:
     return np.array([counts.sum(), (counts > 0).sum(), *((counts == r).sum() for r in range(1, DISCOUNTED + 2))], np.int64)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in rising order, and each value's place among them; sorts only what is distinct."""
+    coded = pa.array(values).dictionary_encode()
+    found = coded.dictionary.to_numpy()
+    order = np.argsort(found)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return found[order], rank[coded.indices.to_numpy()]
+
+
 class _Part:
     """The words of one part of the corpus, and what is known of them after some levels.
 
@@ -80,7 +93,7 @@ class _Part:
         inner = np.ones(len(tokens), bool)
         inner[self.ends[1:] - 1] = False
         tokens[inner] = words
-        self.names, self.words = np.unique(tokens, return_inverse=True)
+        self.names, self.words = _distinct(tokens)
         self.first = np.zeros(len(tokens), bool)
         self.first[self.ends[:-1]] = True
         train = np.asarray(table.column("train").to_pylist(), bool)
@@ -93,7 +106,7 @@ class _Part:
     def gather(self, history: np.ndarray, histories: np.ndarray, before: np.ndarray, shared: np.ndarray) -> None:
         """Finds the distinct n-grams of the next level, given each word's history and what is known of the histories."""
         self.histories, self.before, self.shared = histories, before, shared
-        grams, self.gram = np.unique(history * len(self.names) + self.words, return_inverse=True)
+        grams, self.gram = _distinct(history * len(self.names) + self.words)
         self.of, self.word = np.divmod(grams, len(self.names))
         self.own = np.bincount(self.gram, self.train, len(grams)).astype(np.int64)
         self.below, self.share, self.base = np.empty(len(grams)), np.empty(len(grams)), np.ones(len(histories))
@@ -130,9 +143,14 @@ class _Part:
         rows = []
         for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])):
             x = slice(reach[i], reach[j])
-            named = pack(words[x]) if self.level else pack_sorted(words[x])
+            distinct, place = _distinct(words[x])
+            share = lower[x]
+            if self.level == 1:
+                # After one word, the shorter history is none, so that a word has the same share after any.
+                share = np.zeros(len(distinct))
+                share[place] = self.share[sent[x]]
             own = kept if b == name % self.buckets else b""
-            rows.append((self.level + 1, b, name, pack_sorted(histories[i:j]), pack(runs[i:j]), named, pack(times[x]), _coded(lower[x]), own))
+            rows.append((self.level + 1, b, name, pack_sorted(histories[i:j]), pack(runs[i:j]), pack_sorted(distinct), pack(place) if self.level else b"", pack(times[x]), _coded(share), own))
         return _table(rows, _ASK)
 
     def learn(self, answers: list[dict]) -> None:
@@ -182,14 +200,12 @@ class _Part:
 
 
 def _coded(values: np.ndarray) -> bytes:
-    """Numbers that repeat often, as their distinct values and each one's place among them."""
-    distinct, place = np.unique(values, return_inverse=True)
-    return np.int64(len(distinct)).tobytes() + distinct.tobytes() + pack(place)
+    """Discounted counts and their sums as whole numbers of steps."""
+    return pack(np.rint(values * STEPS).astype(np.uint64))
 
 
 def _decoded(data: bytes) -> np.ndarray:
-    size = 8 + 8 * int(np.frombuffer(data, np.int64, 1)[0])
-    return np.frombuffer(data[8:size], np.float64)[unpack(data[size:]).astype(np.int64)]
+    return unpack(data) / STEPS
 
 
 def _table(rows: list[tuple], schema: str) -> pa.Table:
@@ -202,13 +218,17 @@ def _count(table: pa.Table, buckets: int, order: int) -> pa.Table:
     asked = table.to_pylist()
     histories = [unpack_sorted(a["histories"]) for a in asked]
     runs = [unpack(a["runs"]).astype(np.int64) for a in asked]
-    distinct, place = np.unique(np.concatenate(histories), return_inverse=True)
+    distinct, place = _distinct(np.concatenate(histories))
     history = np.repeat(place, np.concatenate(runs))
     level, bucket = asked[0]["level"], asked[0]["bucket"]
-    words = np.concatenate([(unpack if level > 1 else unpack_sorted)(a["words"]) for a in asked])
-    times, lower = (np.concatenate([read(a[c]) for a in asked]) for c, read in (("times", unpack), ("lower", _decoded)))
-    names, word = np.unique(words, return_inverse=True)
-    grams, pair = np.unique(history * max(1, len(names)) + word, return_inverse=True)
+    words, lower = [unpack_sorted(a["words"]) for a in asked], [_decoded(a["lower"]) for a in asked]
+    if level > 1:
+        places = [unpack(a["places"]).astype(np.int64) for a in asked]
+        words = [w[x] for w, x in zip(words, places)]
+        lower = [w[x] for w, x in zip(lower, places)] if level == 2 else lower
+    words, lower, times = np.concatenate(words), np.concatenate(lower), np.concatenate([unpack(a["times"]) for a in asked])
+    names, word = _distinct(words)
+    grams, pair = _distinct(history * max(1, len(names)) + word)
     owner, size = grams // max(1, len(names)), len(distinct)
     count = np.bincount(pair, times, len(grams)).astype(np.int64)
     common = np.bincount(pair, minlength=len(grams)) > 1
@@ -261,11 +281,14 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
             "id": table.column("id"), "train": table.column("train"), "n_tokens": np.diff(known.ends), "n_known": sums[0].astype(np.int64),
             "train_tokens": np.full(len(starts), known.size), "base_score": sums[1], "score": sums[2]})
 
+    # Every level's answers are shuffled once, to where the texts of their part are, and read again by later levels.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartition(tasks, "part")
     answers: list[DataFrame] = []
     for level in range(order):
         grouped = dealt.groupBy("part")
         so_far = reduce(DataFrame.union, answers).groupBy("part") if answers else None
         asked = grouped.cogroup(so_far).applyInArrow(ask, _ASK) if so_far else grouped.applyInArrow(lambda table: ask(table), _ASK)
-        answers.append(asked.groupBy("bucket").applyInArrow(lambda table: _count(table, buckets, order), _ANSWER))
+        answers.append(asked.groupBy("bucket").applyInArrow(lambda table: _count(table, buckets, order), _ANSWER).repartition(tasks, "part"))
     schema = f"id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("part").cogroup(reduce(DataFrame.union, answers).groupBy("part")).applyInArrow(score, schema)
