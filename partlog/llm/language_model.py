@@ -255,6 +255,8 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     ``base_score`` (each token by itself, counts plus one) and ``score`` (this model), both as log10 of the probability.  Null and
     empty texts are an end alone; a null ``train`` counts as false; repeated rows are counted and scored each.  With no
     training text, everything is the unknown word, whose probability is 1.
+
+    The texts' total size, read first in a small job, sets the number of parts.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     parts = 1 + size // PART_BYTES
