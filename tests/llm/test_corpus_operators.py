@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -171,6 +172,26 @@ def test_language_scores_equal_the_definition(spark, monkeypatch, part_bytes):
     assert [found[i] for i in range(len(rows))] == pytest.approx(_katz([t for _, t, known in rows if known], texts, 3), rel=1e-9)
 
 
+def test_language_scores_with_longer_histories_and_a_very_common_pair(spark, monkeypatch):
+    # With small parts, the words of the common pair have more than a bucket's share, so that several buckets add up their counts.
+    monkeypatch.setattr(language_model, "PART_BYTES", 400)
+    r = random.Random(7)
+    texts = [" ".join(r.choice(["of the", "of the", "a", "b", "c", f"w{r.randrange(60)}"]) for _ in range(r.randrange(14))) for _ in range(120)]
+    rows = [(i, text, i % 4 != 0) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    for order in (1, 2, 4):
+        found = {x.id: x.score for x in language_model.score_texts(docs, "train", order=order).collect()}
+        assert [found[i] for i in range(len(rows))] == pytest.approx(_katz([t for _, t, known in rows if known], texts, order), rel=1e-9)
+
+
+def test_language_scores_shuffle_no_texts(spark, capsys):
+    # Tasks that count and score hold numbers only; whole texts would take much of their memory.
+    docs = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, train boolean")
+    language_model.score_texts(docs, "train", order=3).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     r = np.random.default_rng(1)
     x = r.standard_normal((300, 16)).astype(np.float32)
