@@ -286,7 +286,8 @@ class _Bucket:
             for column, x in zip(columns, [last, *unpack(a["others"]).reshape(self.order - 1, -1)]):
                 column.append(self.place[start + x.astype(np.int64)])
         self.columns = [np.concatenate(c) for c in columns]
-        self.times = np.concatenate([unpack(a["times"]) for a in self.asked]).astype(np.int64)
+        times = [unpack(a["times"]) for a in self.asked]
+        self.sizes, self.times = [len(t) for t in times], np.concatenate(times).astype(np.int64)
         self.spread = self.wide[self.columns[0]]
 
     def keys(self, columns: list[np.ndarray], at: np.ndarray) -> np.ndarray:
@@ -373,8 +374,7 @@ class _Bucket:
             chance, base = np.where(total[history] == 0, chance, here), divisor[history]
         rows, i = [], 0
         chance = np.log10(chance)
-        for a in self.asked:
-            size = int(np.frombuffer(a["times"], np.int64, 1)[0])
+        for a, size in zip(self.asked, self.sizes):
             values, places = _distinct(chance[i : i + size])
             i += size
             rows.append((a["part"], 1, self.bucket, pack(places), pack(values.view(np.uint64)), b""))
@@ -389,7 +389,8 @@ def score_texts(docs: DataFrame, train: str, key: str = "doc_id", text: str = "t
     empty texts are an end alone; a null ``train`` counts as false; repeated rows are counted and scored each.  With no
     training text, everything is the unknown word, whose probability is 1.
 
-    The texts' total size, read first in a small job, sets the number of buckets.
+    The texts' total size, read first in a small job, sets the number of buckets.  Texts are cut into blocks as they are read, so
+    ``docs`` must give the same rows in the same order when Spark reads it again after a failure, as a stored table does.
     """
     size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     part_bytes = PART_BYTES
